@@ -1,8 +1,15 @@
-"""Exact money arithmetic in decimals and integers.
-
-Money is ``decimal(12,2)``. Sums stay exact at two places. Means and percentages are
-rounded half up (away from zero) by integer division of the exact numerator and
-denominator, so no intermediate rounding can push a value across a half cent.
+"""Exact money arithmetic in 64-bit integer cents.
+
+Money is stored as ``decimal(12,2)``. Products and sums of such decimals exceed 18
+digits, which Spark computes with arbitrary-precision objects, several times slower
+than primitive longs. Every amount is therefore turned into whole cents (exact
+for two decimal places), multiplied and summed as a long, and turned back into a
+``decimal(38,2)`` once per result row. A long holds about 9.2e16 in currency units
+per sum; with ANSI mode an overflow raises instead of wrapping.
+
+Means and percentages are rounded half up (away from zero) by integer division
+of the exact numerator and denominator, so no intermediate rounding can push a
+value across a half cent.
 """
 
 from __future__ import annotations
@@ -13,42 +20,58 @@ from pyspark.sql import types as T
 
 from ordermill.schema import MONEY_SUM
 
-_EXACT = T.DecimalType(38, 0)
 
+def cents(money: Column | str) -> Column:
+    """A two-place decimal as whole cents (long); null stays null."""
+    c = F.col(money) if isinstance(money, str) else money
+    return (c * F.lit(100)).cast("long")
 
-def line_amount(quantity: str = "quantity", unit_price: str = "unit_price") -> Column:
-    """Quantity times unit price, exact in decimal; null when either is null."""
-    return F.col(quantity) * F.col(unit_price)
 
+def line_cents(quantity: str = "quantity", unit_price: str = "unit_price") -> Column:
+    """Quantity times unit price in cents; null when either is null."""
+    return F.col(quantity).cast("long") * cents(unit_price)
 
-def money_sum(x: Column) -> Column:
-    """Exact sum of two-place amounts, as ``decimal(38,2)``; nulls skipped."""
-    return F.sum(x).cast(MONEY_SUM)
 
+def money_from_cents(total_cents: Column, result_type: T.DecimalType = MONEY_SUM) -> Column:
+    """Whole cents back to a two-place decimal."""
+    return (total_cents.cast(T.DecimalType(20, 0)) / F.lit(100)).cast(result_type)
 
-def round_money(x: Column) -> Column:
-    """Round a decimal half up to two places, as ``decimal(38,2)``."""
-    return F.round(x, 2).cast(MONEY_SUM)
+
+def sum_cents(x: Column) -> Column:
+    """Sum of cents; nulls skipped, null when there is no value."""
+    return F.sum(x)
+
+
+def line_amount_sum() -> Column:
+    """Exact sum of quantity x unit price over the group's lines, as ``decimal(38,2)``."""
+    return money_from_cents(F.sum(line_cents()))
 
 
-def ratio_half_up(numerator: Column, denominator: Column,
-                  result_type: T.DecimalType = MONEY_SUM) -> Column:
-    """``numerator / denominator`` rounded half away from zero to two places.
+def round_hundredths(numerator: Column, denominator: Column,
+                     result_type: T.DecimalType = MONEY_SUM) -> Column:
+    """``numerator / denominator`` rounded half away from zero, read as hundredths.
 
-    ``numerator`` is exact with at most two decimal places (a money total or a
-    count); ``denominator`` is a count. Null when either is null or the denominator
-    is not positive. The quotient is taken in hundredths with integer division:
-    hundredths = (2 * |100 * n| + d) div (2 * d), then the sign of n.
+    Both are integers; the result is round(n / d) / 100 as a two-place decimal,
+    computed as sign(n) * ((2|n| + d) div 2d). Null when either is null or the
+    denominator is not positive.
     """
-    n = (numerator.cast(T.DecimalType(38, 2)) * F.lit(100)).cast(_EXACT)
-    d = denominator.cast(_EXACT)
-    hundredths = F.call_function("div", (F.abs(n) * F.lit(2) + d).cast(_EXACT),
-                                 (d * F.lit(2)).cast(_EXACT))
-    signed = F.when(n < 0, -hundredths).otherwise(hundredths)
-    value = signed.cast(T.DecimalType(20, 0)) / F.lit(100)
-    return F.when(denominator > 0, value.cast(result_type))
+    n = numerator.cast("long")
+    d = denominator.cast("long")
+    units = F.call_function("div", F.abs(n) * F.lit(2) + d, d * F.lit(2))
+    signed = F.when(n < 0, -units).otherwise(units)
+    return F.when(d > 0, money_from_cents(signed, result_type))
+
+
+def mean_money(total_cents: Column, count: Column) -> Column:
+    """Mean of amounts given their total in cents and their count, half up to cents."""
+    return round_hundredths(total_cents, count)
 
 
 def percentage(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` with real division, rounded half up to two places."""
-    return ratio_half_up(part.cast(_EXACT) * F.lit(100), whole, T.DecimalType(5, 2))
+    return round_hundredths(part.cast("long") * F.lit(10000), whole, T.DecimalType(5, 2))
+
+
+def round_money(x: Column) -> Column:
+    """Round a decimal half up to two places, as ``decimal(38,2)``."""
+    return F.round(x, 2).cast(MONEY_SUM)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ordermill.functions.money import line_amount, money_sum, percentage, ratio_half_up
+from ordermill.functions.money import cents, line_amount_sum, line_cents, mean_money, money_from_cents, percentage
 from ordermill.functions.text import customer_label, email_key
 from ordermill.functions.timefmt import iso_timestamp, month_key, utc_date
 from ordermill.operators.reports import growing_table_counts, order_totals
@@ -58,22 +58,22 @@ def distinct_buyers_and_orders(orders: DataFrame) -> DataFrame:
 def order_sums(items: DataFrame) -> DataFrame:
     """Per order_id: units and exact amount of its stored lines."""
     return items.groupBy("order_id").agg(
-        F.sum("quantity").cast("long").alias("units"), money_sum(line_amount()).alias("amount"))
+        F.sum("quantity").cast("long").alias("units"), line_amount_sum().alias("amount"))
 
 
 def mean_order_value_per_status(db: Db) -> DataFrame:
     """Per status_id: distinct orders with lines and the mean of their order totals."""
-    totals = order_totals(db[ORDER_ITEMS]).select("order_id", "order_total")
+    totals = order_totals(db[ORDER_ITEMS]).select("order_id", "order_cents")
     orders = db[ORDERS].select(F.col("id").alias("order_id"), "status_id")
     return (orders.join(totals, "order_id").groupBy("status_id")
             .agg(F.count_distinct("order_id").alias("orders"),
-                 ratio_half_up(F.sum("order_total"), F.count("order_total")).alias("avg_order_value")))
+                 mean_money(F.sum("order_cents"), F.count("order_cents")).alias("avg_order_value")))
 
 
 def mean_unit_price_per_order(items: DataFrame) -> DataFrame:
     """Per order_id: mean of the non-null unit prices, rounded half up to cents."""
     return items.groupBy("order_id").agg(
-        ratio_half_up(F.sum("unit_price"), F.count("unit_price")).alias("avg_unit_price"))
+        mean_money(F.sum(cents("unit_price")), F.count("unit_price")).alias("avg_unit_price"))
 
 
 def status_shares(orders: DataFrame) -> DataFrame:
@@ -154,24 +154,25 @@ def lines_with_order(db: Db) -> DataFrame:
 def lines_with_product_and_category(db: Db) -> DataFrame:
     """Order lines with product and category names."""
     categories = F.broadcast(db[CATEGORIES].select(F.col("id").alias("category_id"), F.col("name").alias("category")))
-    products = (db[PRODUCTS].select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category_id")
-                .join(categories, "category_id"))
+    products = db[PRODUCTS].select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category_id")
     return (db[ORDER_ITEMS].select(F.col("id").alias("line_id"), "product_id")
-            .join(products, "product_id").select("line_id", "product_id", "product_name", "category"))
+            .join(products, "product_id").join(categories, "category_id")
+            .select("line_id", "product_id", "product_name", "category"))
 
 
 def orders_with_totals(db: Db) -> DataFrame:
     """Orders with their line count and exact total, through an aggregated subquery."""
     orders = db[ORDERS].select(F.col("id").alias("order_id"), "customer_id")
     return (orders.join(order_totals(db[ORDER_ITEMS]), "order_id")
-            .select("order_id", "customer_id", "line_count", "order_total"))
+            .select("order_id", "customer_id", "line_count",
+                    money_from_cents(F.col("order_cents")).alias("order_total")))
 
 
 # -- scalar columns ------------------------------------------------------------------
 
 def line_amounts(items: DataFrame) -> DataFrame:
     return items.select(F.col("id").alias("line_id"), "order_id",
-                        line_amount().cast(DecimalType(22, 2)).alias("amount"))
+                        money_from_cents(line_cents(), DecimalType(22, 2)).alias("amount"))
 
 
 def order_months(orders: DataFrame) -> DataFrame:

@@ -14,15 +14,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from ordermill.functions.money import line_amount, money_sum, ratio_half_up, round_money
+from ordermill.functions.money import line_cents, mean_money, money_from_cents, percentage
 from ordermill.functions.timefmt import month_key
 from ordermill.schema import (CANCELLED, CATEGORIES, CUSTOMERS, GROWING_TABLES, ORDER_ITEMS,
                               ORDER_STATUSES, ORDERS, PRODUCTS, SHOP_TABLES)
 
 Db = dict[str, DataFrame]
-PERCENT = DecimalType(5, 2)
 
 
 def _lookup(df: DataFrame) -> DataFrame:
@@ -31,13 +29,13 @@ def _lookup(df: DataFrame) -> DataFrame:
 
 
 def order_totals(items: DataFrame) -> DataFrame:
-    """Per order_id of the lines: line count and exact total of quantity x unit price.
+    """Per order_id of the lines: line count and exact total of quantity x unit price in cents.
 
     The total is null when no line has both values; repeated lines count again.
     """
     return items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("line_count"),
-        money_sum(line_amount()).alias("order_total"),
+        F.sum(line_cents()).alias("order_cents"),
     )
 
 
@@ -54,23 +52,29 @@ def pending_orders(db: Db, status: str = "new") -> DataFrame:
             .orderBy(F.col("order_date").asc_nulls_first(), F.col("order_id").asc()))
 
 
-def _product_categories(db: Db) -> DataFrame:
+def _with_category(df: DataFrame, db: Db) -> DataFrame:
+    """Attach product name and category name to rows keyed by product_id.
+
+    The growing product table is joined first and the fixed-size category lookup
+    after it; joining the two dimensions to each other first would make the
+    planner's size estimate of that join the product of both sizes and could push
+    it to ship the fact side instead.
+    """
     categories = _lookup(db[CATEGORIES].select(F.col("id").alias("category_id"),
                                                F.col("name").alias("category")))
-    return (db[PRODUCTS].select(F.col("id").alias("product_id"),
-                                F.col("name").alias("product_name"), "category_id")
-            .join(categories, "category_id"))
+    products = db[PRODUCTS].select(F.col("id").alias("product_id"), F.col("name").alias("product_name"),
+                                   "category_id")
+    return df.join(products, "product_id").join(categories, "category_id")
 
 
 def category_revenue(db: Db) -> DataFrame:
     """Per category: distinct orders, units sold and revenue; revenue descending."""
-    products = _product_categories(db).select("product_id", "category_id", "category")
-    lines = db[ORDER_ITEMS].select("order_id", "product_id", "quantity", line_amount().alias("amount"))
-    return (lines.join(products, "product_id")
+    lines = db[ORDER_ITEMS].select("order_id", "product_id", "quantity", line_cents().alias("amount"))
+    return (_with_category(lines, db)
             .groupBy("category_id", "category")
             .agg(F.count_distinct("order_id").alias("orders_count"),
                  F.sum("quantity").cast("long").alias("units_sold"),
-                 round_money(F.sum("amount")).alias("revenue"))
+                 money_from_cents(F.sum("amount")).alias("revenue"))
             .orderBy(F.col("revenue").desc_nulls_last(), F.col("category").asc())
             .select("category", "orders_count", "units_sold", "revenue"))
 
@@ -78,16 +82,16 @@ def category_revenue(db: Db) -> DataFrame:
 def _units_per_product(items: DataFrame) -> DataFrame:
     return items.groupBy("product_id").agg(
         F.sum("quantity").cast("long").alias("units_sold"),
-        money_sum(line_amount()).alias("revenue"))
+        F.sum(line_cents()).alias("revenue_cents"))
 
 
 def top_products(db: Db, n: int = 10) -> DataFrame:
     """The n products (by id) with the most units sold, with category and revenue."""
     sold = _units_per_product(db[ORDER_ITEMS])
-    return (sold.join(_product_categories(db), "product_id")
+    return (_with_category(sold, db)
             .orderBy(F.col("units_sold").desc_nulls_last(), F.col("product_id").asc())
             .limit(n)
-            .select("product_name", "category", "units_sold", round_money(F.col("revenue")).alias("revenue")))
+            .select("product_name", "category", "units_sold", money_from_cents(F.col("revenue_cents")).alias("revenue")))
 
 
 def loyal_customers(db: Db, min_orders: int = 10, n: int = 20) -> DataFrame:
@@ -104,14 +108,14 @@ def loyal_customers(db: Db, min_orders: int = 10, n: int = 20) -> DataFrame:
     per_customer = (orders.join(order_totals(db[ORDER_ITEMS]), "order_id")
                     .groupBy("customer_id")
                     .agg(F.count_distinct("order_id").alias("total_orders"),
-                         F.sum("order_total").alias("spent"))
+                         F.sum("order_cents").alias("spent"))
                     .where(F.col("total_orders") >= min_orders))
     customers = (db[CUSTOMERS]
                  .groupBy(F.col("id").alias("customer_id"), "name", "email", "city")
                  .agg(F.count(F.lit(1)).alias("copies")))
     return (customers.join(per_customer, "customer_id")
             .select("customer_id", "name", "email", "city", "total_orders",
-                    round_money(F.col("spent") * F.col("copies")).alias("total_spent"))
+                    money_from_cents(F.col("spent") * F.col("copies")).alias("total_spent"))
             .orderBy(F.col("total_spent").desc_nulls_last(), "customer_id", "name", "email", "city")
             .limit(n))
 
@@ -125,8 +129,7 @@ def monthly_cancellation_rate(db: Db) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("total_orders"),
                  F.count_if(F.col("is_cancelled")).alias("cancelled_orders"))
             .select("month", "total_orders", "cancelled_orders",
-                    ratio_half_up(F.col("cancelled_orders") * 100, F.col("total_orders"),
-                                  PERCENT).alias("cancel_rate_pct"))
+                    percentage(F.col("cancelled_orders"), F.col("total_orders")).alias("cancel_rate_pct"))
             .orderBy(F.col("month").asc_nulls_first()))
 
 
@@ -138,11 +141,11 @@ def country_order_value(db: Db) -> DataFrame:
     stored k times for one country weighs the id's order totals k times in the mean.
     """
     per_customer = (db[ORDERS].select(F.col("id").alias("order_id"), "customer_id")
-                    .join(order_totals(db[ORDER_ITEMS]).select("order_id", "order_total"), "order_id")
+                    .join(order_totals(db[ORDER_ITEMS]).select("order_id", "order_cents"), "order_id")
                     .groupBy("customer_id")
                     .agg(F.count_distinct("order_id").alias("orders"),
-                         F.sum("order_total").alias("total"),
-                         F.count("order_total").alias("totals")))
+                         F.sum("order_cents").alias("total"),
+                         F.count("order_cents").alias("totals")))
     customers = (db[CUSTOMERS].groupBy(F.col("id").alias("customer_id"), "country")
                  .agg(F.count(F.lit(1)).alias("copies")))
     return (customers.join(per_customer, "customer_id")
@@ -152,7 +155,7 @@ def country_order_value(db: Db) -> DataFrame:
                  F.sum(F.col("total") * F.col("copies")).alias("total"),
                  F.sum(F.col("totals") * F.col("copies")).alias("totals"))
             .select("country", "customers_count", "orders_count",
-                    ratio_half_up(F.col("total"), F.col("totals")).alias("avg_order_value"))
+                    mean_money(F.col("total"), F.col("totals")).alias("avg_order_value"))
             .orderBy(F.col("orders_count").desc(), F.col("country").asc_nulls_first()))
 
 

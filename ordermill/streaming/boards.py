@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.money import line_amount, ratio_half_up, round_money
+from ordermill.functions.money import line_cents, money_from_cents, percentage
 from ordermill.functions.timefmt import month_key
-from ordermill.schema import CANCELLED, MONEY_SUM, ORDER_ITEMS, ORDERS, SCHEMAS
-from pyspark.sql.types import DecimalType
+from ordermill.schema import CANCELLED, ORDER_ITEMS, ORDERS, SCHEMAS
 
 
 def _overwrite_board(board: str):
@@ -38,7 +37,7 @@ def run_product_sales(spark: SparkSession, lines_source: str, board: str, checkp
     totals = lines.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").cast("long").alias("units"),
-        F.sum(line_amount()).cast(MONEY_SUM).alias("revenue"))
+        F.sum(line_cents()).alias("revenue_cents"))
     _run(totals, board, checkpoint)
 
 
@@ -46,7 +45,7 @@ def product_sales(spark: SparkSession, board: str, products: DataFrame) -> DataF
     """The board with product names; null name for a product missing from the catalogue."""
     names = products.select(F.col("id").alias("product_id"), "name").dropDuplicates(["product_id"])
     return (spark.read.parquet(board).join(names, "product_id", "left")
-            .select("product_id", "name", "lines", "units", round_money(F.col("revenue")).alias("revenue")))
+            .select("product_id", "name", "lines", "units", money_from_cents(F.col("revenue_cents")).alias("revenue")))
 
 
 def run_monthly_cancellations(spark: SparkSession, orders_source: str, statuses: DataFrame, board: str,
@@ -72,6 +71,5 @@ def run_monthly_cancellations(spark: SparkSession, orders_source: str, statuses:
 def monthly_cancellations(spark: SparkSession, board: str) -> DataFrame:
     return (spark.read.parquet(board)
             .select("month", "total_orders", "cancelled_orders",
-                    ratio_half_up(F.col("cancelled_orders") * 100, F.col("total_orders"),
-                                  DecimalType(5, 2)).alias("cancel_rate_pct"))
+                    percentage(F.col("cancelled_orders"), F.col("total_orders")).alias("cancel_rate_pct"))
             .orderBy(F.col("month").asc_nulls_first()))
