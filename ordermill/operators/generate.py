@@ -71,13 +71,13 @@ def order_status(seed: int, key: Column | str) -> Column:
 
 
 def generate_customers(ids: DataFrame, seed: int = SEED) -> DataFrame:
-    """A customer row per distinct ``id``: names, a unique lower-case email, home or abroad, registration time."""
+    """A customer row per ``id`` (ids distinct): names, a unique lower-case email, home or abroad, registration time."""
     key = F.col("id")
     first = draws.pick_vocabulary(draw(seed, "first_name", key), FIRST_NAMES)
     last = draws.pick_vocabulary(draw(seed, "last_name", key), LAST_NAMES)
     domain = draws.pick_vocabulary(draw(seed, "domain", key), EMAIL_DOMAINS)
     _, city, country = home_or_abroad(seed, key)
-    return ids.select("id").distinct().select(
+    return ids.select(
         key.alias("id"),
         F.concat_ws(" ", first, last).alias("name"),
         F.lower(F.concat(first, F.lit("."), last, F.lit("."), key.cast("string"), F.lit("@"), domain)).alias("email"),
@@ -88,13 +88,13 @@ def generate_customers(ids: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def generate_products(ids: DataFrame, seed: int = SEED) -> DataFrame:
-    """A catalogue row per distinct ``id``: a three-word name, a uniform category 1-12, a skewed price."""
+    """A catalogue row per ``id`` (ids distinct): a three-word name, a uniform category 1-12, a skewed price."""
     key = F.col("id")
     name = F.concat_ws(" ",
                        draws.pick_vocabulary(draw(seed, "adjective", key), PRODUCT_ADJECTIVES),
                        draws.pick_vocabulary(draw(seed, "material", key), PRODUCT_MATERIALS),
                        draws.pick_vocabulary(draw(seed, "noun", key), PRODUCT_NOUNS))
-    return ids.select("id").distinct().select(
+    return ids.select(
         key.alias("id"), name.alias("name"),
         draws.uniform_int(draw(seed, "category", key), 1, N_CATEGORIES).alias("category_id"),
         product_price(seed, key).alias("price"),
@@ -108,42 +108,69 @@ def positions(ids: DataFrame, id_col: str = "id") -> tuple[DataFrame, int]:
     return numbered, distinct.count()
 
 
-def generate_orders(order_ids: DataFrame, customer_ids: DataFrame, seed: int = SEED) -> DataFrame:
-    """An order row per distinct ``id``: a uniform existing customer, a weighted status, a uniform day."""
-    customers, n_customers = positions(customer_ids)
+def generate_orders(order_ids: DataFrame, customer_ids: DataFrame | None, seed: int = SEED,
+                    customer_count: int | None = None) -> DataFrame:
+    """An order row per ``id`` (ids distinct): a uniform existing customer, a weighted status, a uniform day.
+
+    With ``customer_count`` the customer ids are taken to be exactly 1..count and
+    the draw is the id itself; otherwise the distinct ``customer_ids`` are numbered
+    and the drawn position is joined back to its id.
+    """
     key = F.col("id")
-    orders = order_ids.select("id").distinct().select(
+    status = order_status(seed, key).cast("long").alias("status_id")
+    day = draws.uniform_day(draw(seed, "order_date", key), SPAN_START_DAY, SPAN_DAYS).alias("order_date")
+    if customer_count is not None:
+        customer = draws.uniform_int(draw(seed, "customer", key), 1, max(customer_count, 1))
+        return order_ids.select(key.alias("id"), customer.alias("customer_id"), status, day)
+    customers, n_customers = positions(customer_ids)
+    orders = order_ids.select(
         key.alias("id"),
         draws.uniform_int(draw(seed, "customer", key), 1, max(n_customers, 1)).alias("position"),
-        order_status(seed, key).cast("long").alias("status_id"),
-        draws.uniform_day(draw(seed, "order_date", key), SPAN_START_DAY, SPAN_DAYS).alias("order_date"),
-    )
+        status, day)
     return (orders.join(customers, "position")
             .select("id", F.col("ref_id").alias("customer_id"), "status_id", "order_date"))
 
 
+def explode_lines(ranged_orders: DataFrame, seed: int = SEED) -> DataFrame:
+    """Two to four numbered lines per order of a range-partitioned, sorted order-id column.
+
+    Lines are exploded inside each partition, so they are already in (order, line)
+    order and get dense ids without shuffling the lines themselves.
+    """
+    count = draws.uniform_int(draw(seed, "line_count", "order_id"), LINES_MIN, LINES_MAX).cast("int")
+    lines = ranged_orders.select("order_id", F.explode(F.sequence(F.lit(1), count)).alias("line_no"))
+    lines = number_sorted(lines, "id")
+    return lines.select(
+        "id", "order_id", "line_no",
+        draws.uniform_int(draw(seed, "quantity", "order_id", "line_no"), QUANTITY_MIN, QUANTITY_MAX)
+        .cast("int").alias("quantity"))
+
+
 def generate_order_items(order_ids: DataFrame, products: DataFrame, seed: int = SEED) -> DataFrame:
-    """Two to four lines per distinct order id, ids dense in (order id, line number) order.
+    """Two to four lines per order id (ids distinct), ids dense in (order id, line number) order.
 
-    Only the order ids are range-partitioned and sorted; lines are exploded within
-    each partition, so their order is already (order, line) and numbering needs no
-    shuffle of the lines themselves. Products are resolved by a uniform position
-    among their distinct ids; the unit price is that product's price.
+    Only the order ids are range-partitioned and sorted. Products are resolved by a
+    uniform position among their distinct ids; the unit price is that product's price.
     """
     numbered_products, n_products = positions(products)
     prices = (products.select(F.col("id").alias("ref_id"), "price").dropDuplicates(["ref_id"])
               .join(numbered_products, "ref_id"))
-    orders = order_ids.select(F.col("id").alias("order_id")).distinct()
-    count = draws.uniform_int(draw(seed, "line_count", "order_id"), LINES_MIN, LINES_MAX).cast("int")
-    lines = (range_sorted(orders, ["order_id"])
-             .select("order_id", F.explode(F.sequence(F.lit(1), count)).alias("line_no")))
-    lines = number_sorted(lines, "id")
-    lines = lines.select(
-        "id", "order_id",
-        draws.uniform_int(draw(seed, "product", "order_id", "line_no"), 1, max(n_products, 1)).alias("position"),
-        draws.uniform_int(draw(seed, "quantity", "order_id", "line_no"), QUANTITY_MIN, QUANTITY_MAX)
-        .cast("int").alias("quantity"),
-    )
+    ranged = range_sorted(order_ids.select(F.col("id").alias("order_id")), ["order_id"])
+    lines = explode_lines(ranged, seed).select(
+        "id", "order_id", "quantity",
+        draws.uniform_int(draw(seed, "product", "order_id", "line_no"), 1, max(n_products, 1)).alias("position"))
     return (lines.join(prices, "position")
             .select("id", "order_id", F.col("ref_id").alias("product_id"), "quantity",
                     F.col("price").alias("unit_price")))
+
+
+def generate_dense_order_items(ranged_orders: DataFrame, product_count: int, seed: int = SEED) -> DataFrame:
+    """Lines for orders whose products are exactly ids 1..product_count generated with ``seed``.
+
+    The product id is the drawn position and the unit price is recomputed from the
+    product's own price draw, so no join with the catalogue is needed.
+    """
+    lines = explode_lines(ranged_orders, seed)
+    product = draws.uniform_int(draw(seed, "product", "order_id", "line_no"), 1, max(product_count, 1))
+    return lines.select("id", "order_id", product.alias("product_id"), "quantity",
+                        product_price(seed, product).alias("unit_price"))

@@ -61,7 +61,7 @@ def generate_products(spark: SparkSession, root: str, seed: int = SEED) -> DataF
 
 
 def generate_orders(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
-    return gen.generate_orders(_ids(spark, root, ORDERS), _ids(spark, root, CUSTOMERS), seed)
+    return gen.generate_orders(_ids(spark, root, ORDERS), scan_table(spark, root, CUSTOMERS, ["id"]), seed)
 
 
 def generate_order_items(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:

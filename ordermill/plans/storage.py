@@ -184,11 +184,12 @@ def seed_dataset(spark: SparkSession, inputs: dict[str, DataFrame], target: str,
     write_lookups(spark, inputs, target)
     for table in (ORDER_STATUSES, CATEGORIES):
         counts[table] = inputs[table].count()
-    customers = gen.generate_customers(inputs[CUSTOMERS].select("id"), seed)
+    customers = gen.generate_customers(inputs[CUSTOMERS].select("id").distinct(), seed)
     counts[CUSTOMERS] = snapshot.write_counted(customers, table_path(target, CUSTOMERS))
-    products = gen.generate_products(inputs[PRODUCTS].select("id"), seed)
+    products = gen.generate_products(inputs[PRODUCTS].select("id").distinct(), seed)
     _, counts[PRODUCTS] = layout.save_laid_out(spark, PRODUCTS, products, target, buckets, suffix)
-    orders = gen.generate_orders(inputs[ORDERS].select("id"), scan_table(spark, target, CUSTOMERS, ["id"]), seed)
+    orders = gen.generate_orders(inputs[ORDERS].select("id").distinct(), scan_table(spark, target, CUSTOMERS, ["id"]),
+                                 seed)
     _, counts[ORDERS] = layout.save_laid_out(spark, ORDERS, orders, target, buckets, suffix)
     lines = gen.generate_order_items(scan_table(spark, target, ORDERS, ["id"]),
                                      scan_table(spark, target, PRODUCTS, ["id", "price"]), seed)
@@ -211,6 +212,62 @@ def seed_dataset(spark: SparkSession, inputs: dict[str, DataFrame], target: str,
     return result, timings
 
 
+# Row counts of a generated database at scale 1.
+SCALE_ONE = {CUSTOMERS: 150_000, PRODUCTS: 8_000, ORDERS: 700_000}
+
+
+def literal_lookups(spark: SparkSession) -> dict[str, DataFrame]:
+    """The fixed lookups built from their literal lists; the id is the list position from 1."""
+    from ordermill.functions.vocab import CATEGORY_NAMES
+
+    return {ORDER_STATUSES: spark.createDataFrame(list(enumerate(STATUS_NAMES, start=1)), SCHEMAS[ORDER_STATUSES]),
+            CATEGORIES: spark.createDataFrame(list(enumerate(CATEGORY_NAMES, start=1)), SCHEMAS[CATEGORIES])}
+
+
+def generate_shop_dataset(spark: SparkSession, target: str, scale: float = 1.0, seed: int = gen.SEED,
+                          partitions: int | None = None, buckets: int | None = None
+                          ) -> tuple[DataFrame, dict[str, float]]:
+    """Generate a complete database of ``scale`` times the standard size into ``target``.
+
+    Ids are dense ranges from ``spark.range``, already split into ascending
+    contiguous partitions, so customers, products and orders need no shuffle, order
+    lines are numbered without one, and their product prices are recomputed from
+    the products' own draws instead of joined. The growing tables are written in
+    their access layout, then foreign keys are checked and statistics computed.
+    """
+    timings: dict[str, float] = {}
+    started = time.perf_counter()
+    parts = partitions or max(spark.sparkContext.defaultParallelism, 1)
+    n = {t: max(int(round(c * scale)), 1) for t, c in SCALE_ONE.items()}
+    suffix = uuid.uuid4().hex[:10]
+    counts: dict[str, int] = {}
+    lookups = literal_lookups(spark)
+    for table in (ORDER_STATUSES, CATEGORIES):
+        counts[table] = snapshot.write_counted(lookups[table], table_path(target, table))
+    ids = {t: spark.range(1, c + 1, numPartitions=parts) for t, c in n.items()}
+    counts[CUSTOMERS] = snapshot.write_counted(gen.generate_customers(ids[CUSTOMERS], seed),
+                                               table_path(target, CUSTOMERS))
+    _, counts[PRODUCTS] = layout.save_laid_out(spark, PRODUCTS, gen.generate_products(ids[PRODUCTS], seed),
+                                               target, buckets, suffix)
+    orders = gen.generate_orders(ids[ORDERS], None, seed, customer_count=n[CUSTOMERS])
+    _, counts[ORDERS] = layout.save_laid_out(spark, ORDERS, orders, target, buckets, suffix)
+    lines = gen.generate_dense_order_items(ids[ORDERS].select(F.col("id").alias("order_id")), n[PRODUCTS], seed)
+    _, counts[ORDER_ITEMS] = layout.save_laid_out(spark, ORDER_ITEMS, lines, target, buckets, suffix)
+    timings["generate_load_layout"] = time.perf_counter() - started
+
+    t = time.perf_counter()
+    orphans = integrity.check_foreign_keys(load_shop(spark, target)).count()
+    if orphans:
+        raise integrity.IntegrityError(f"{orphans} orphan rows after loading")
+    timings["verify"] = time.perf_counter() - t
+    t = time.perf_counter()
+    layout.register_and_analyze(spark, target, SHOP_TABLES)
+    timings["statistics"] = time.perf_counter() - t
+    timings["total"] = time.perf_counter() - started
+    order = [ORDER_STATUSES, CATEGORIES, CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS]
+    return _rows_df(spark, [(tb, counts[tb]) for tb in order], "table_name string, row_count bigint"), timings
+
+
 def seed_shop_dataset(spark: SparkSession, root: str, target: str | None = None,
                       seed: int = gen.SEED) -> DataFrame:
     """Seed a synthetic database keyed by the stored tables' ids; prints phase timings."""
