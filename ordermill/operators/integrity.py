@@ -28,26 +28,23 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _unique_values(db: Db) -> DataFrame:
-    """Every non-null value of every column declared unique, as (table, column, text)."""
-    parts = []
-    for table in SHOP_TABLES:
-        cols = [c for t, c in unique_checks() if t == table]
-        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                          for c in cols])
-        parts.append(db[table].select(F.lit(table).alias("table_name"), F.inline(pairs)))
-    return _stack(parts).where(F.col("value").isNotNull())
+def _duplicates(db: Db, table: str, column: str) -> DataFrame:
+    """Non-null values of one column stored in more than one row, with their row count.
 
+    Grouped in the column's own type (ids as longs) with map-side partial counts, so
+    even a value held by a large share of rows is counted before the shuffle; only
+    the duplicates are turned into text.
+    """
+    return (db[table].where(F.col(column).isNotNull())
+            .groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
+            .where(F.col("row_count") > 1)
+            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                    F.col(column).cast("string").alias("value"), "row_count"))
 
-def check_unique(db: Db) -> DataFrame:
-    """Values stored in more than one row of a unique column, with their row count.
 
-    All unique columns of all tables are stacked and counted in one aggregation,
-    with map-side partial counts.
-    """
-    return (_unique_values(db).groupBy("table_name", "column_name", "value")
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .where(F.col("row_count") > 1))
+def check_unique(db: Db) -> DataFrame:
+    """Values stored in more than one row of a column declared unique, with their row count."""
+    return _stack([_duplicates(db, t, c) for t, c in unique_checks()])
 
 
 def check_not_null(db: Db, tables: list[str] = SHOP_TABLES) -> DataFrame:
@@ -85,15 +82,10 @@ def violation_counts(db: Db) -> DataFrame:
     unique: distinct non-null values stored in more than one row; not_null: rows
     with a null; foreign_key: child rows with a non-null key matching no parent.
     """
-    checked = (_unique_values(db).groupBy("table_name", "column_name", "value")
-               .agg(F.count(F.lit(1)).alias("n"))
-               .groupBy("table_name", "column_name")
-               .agg(F.count_if(F.col("n") > 1).alias("violations")))
-    all_unique = db[CATEGORIES].sparkSession.createDataFrame(
-        unique_checks(), "table_name string, column_name string")
-    unique = (all_unique.join(checked, ["table_name", "column_name"], "left")
-              .select(F.lit("unique").alias("rule"), "table_name", "column_name",
-                      F.coalesce("violations", F.lit(0)).cast("long").alias("violations")))
+    unique = _stack([_duplicates(db, t, c).agg(F.count(F.lit(1)).alias("violations"))
+                     .select(F.lit("unique").alias("rule"), F.lit(t).alias("table_name"),
+                             F.lit(c).alias("column_name"), "violations")
+                     for t, c in unique_checks()])
     not_null = check_not_null(db).select(F.lit("not_null").alias("rule"), "table_name", "column_name",
                                          F.col("null_count").alias("violations"))
     fk_parts = []

@@ -82,10 +82,10 @@ def _as_text(col: str, dtype: str):
 def column_statistics(df: DataFrame, table: str) -> DataFrame:
     """Exact per-column statistics of one table.
 
-    row_count and null_count come from one pass with map-side partial aggregation.
-    min/max are taken in the column's own type (strings compare by code point) and
-    then written as text. distinct_count stacks (column, value-as-text) pairs and
-    counts groups, which stays exact and avoids one distinct aggregation per column.
+    row_count, null_count, min and max come from one pass with map-side partial
+    aggregation; min/max are taken in the column's own type (strings compare by
+    code point) and then written as text. distinct_count is an exact distinct per
+    column in its own type, each with partial de-duplication before its shuffle.
     """
     fields = [(f.name, f.dataType.simpleString()) for f in SCHEMAS[table].fields]
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -101,11 +101,13 @@ def column_statistics(df: DataFrame, table: str) -> DataFrame:
     summary = per_column[0]
     for p in per_column[1:]:
         summary = summary.unionByName(p)
-    pairs = F.array(*[F.struct(F.lit(name).alias("column_name"), _as_text(name, dtype).alias("value"))
-                      for name, dtype in fields])
-    distinct = (df.select(F.inline(pairs)).where(F.col("value").isNotNull())
-                .distinct()
-                .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
+    per_column_distinct = [df.select(name).where(F.col(name).isNotNull()).distinct()
+                           .agg(F.count(F.lit(1)).alias("distinct_count"))
+                           .select(F.lit(name).alias("column_name"), "distinct_count")
+                           for name, _ in fields]
+    distinct = per_column_distinct[0]
+    for p in per_column_distinct[1:]:
+        distinct = distinct.unionByName(p)
     return (summary.join(distinct, "column_name", "left")
             .select(F.lit(table).alias("table_name"), "column_name", "row_count", "null_count",
                     F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"),
