@@ -103,12 +103,16 @@ def loyal_customers(db: Db, min_orders: int = 10, n: int = 20) -> DataFrame:
     """
     kept = _lookup(db[ORDER_STATUSES].where(F.col("name") != CANCELLED)
                    .select(F.col("id").alias("status_id")))
+    # One row per (order id, customer id) with its stored copies: distinct orders
+    # per customer become a plain count, and the grouping on the order id already
+    # places rows for the join with the per-order totals.
     orders = (db[ORDERS].join(kept, "status_id")
-              .select(F.col("id").alias("order_id"), "customer_id"))
+              .groupBy(F.col("id").alias("order_id"), "customer_id")
+              .agg(F.count(F.lit(1)).alias("order_copies")))
     per_customer = (orders.join(order_totals(db[ORDER_ITEMS]), "order_id")
                     .groupBy("customer_id")
-                    .agg(F.count_distinct("order_id").alias("total_orders"),
-                         F.sum("order_cents").alias("spent"))
+                    .agg(F.count(F.lit(1)).alias("total_orders"),
+                         F.sum(F.col("order_cents") * F.col("order_copies")).alias("spent"))
                     .where(F.col("total_orders") >= min_orders))
     customers = (db[CUSTOMERS]
                  .groupBy(F.col("id").alias("customer_id"), "name", "email", "city")

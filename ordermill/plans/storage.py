@@ -34,7 +34,7 @@ def _rows_df(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 def check_statuses(statuses: DataFrame) -> None:
     """Fail unless the status lookup is exactly the fixed five, ids 1 to 5 in order."""
-    got = sorted((r.id, r.name) for r in statuses.collect())
+    got = sorted((r.id, r.name) for r in statuses.limit(len(STATUS_NAMES) + 1).collect())
     want = list(enumerate(STATUS_NAMES, start=1))
     if got != want:
         raise ValueError(f"order statuses differ from the fixed list: {got}")
@@ -107,8 +107,13 @@ def bulk_load_order_lines(spark: SparkSession, root: str, target: str | None = N
     target = target or fresh_dir(spark, "bulk-load")
     load_id = load_id or uuid.uuid4().hex[:12]
     staging = f"{target}/_staging-{load_id}"
-    loaded, total = loading.bulk_append(spark, scan_table(spark, root, ORDER_ITEMS),
-                                        table_path(target, ORDER_ITEMS), load_id, staging, batch_rows)
+    lines = scan_table(spark, root, ORDER_ITEMS)
+    columns = lines.columns
+    # Storage position orders the rows: unique, stable when a task is recomputed.
+    positioned = lines.select("*", F.col("_metadata.file_path").alias("_file"),
+                              F.col("_metadata.row_index").alias("_pos"))
+    loaded, total = loading.bulk_append(spark, positioned, table_path(target, ORDER_ITEMS), load_id, staging,
+                                        batch_rows, order_by=["_file", "_pos"], columns=columns)
     return _rows_df(spark, [(loaded, total)], "loaded_rows bigint, total_rows bigint")
 
 

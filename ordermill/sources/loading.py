@@ -15,12 +15,15 @@ _SUCCESS = "_SUCCESS"
 
 
 def bulk_append(spark: SparkSession, rows: DataFrame, target: str, load_id: str, staging: str,
-                batch_rows: int = 5000, max_commits: int = 64) -> tuple[int, int]:
+                batch_rows: int = 5000, max_commits: int = 64, order_by: list[str] | None = None,
+                columns: list[str] | None = None) -> tuple[int, int]:
     """Append ``rows`` to the table folder ``target`` in whole batches of ``batch_rows``.
 
-    Rows are numbered densely over all their columns (so identical rows are
-    interchangeable and the numbering is repeatable) and staged once; row k belongs
-    to batch (k - 1) div ``batch_rows``. Consecutive batches are committed together,
+    Rows are numbered densely in ``order_by`` order (by default all columns, so
+    identical rows are interchangeable and the numbering is repeatable) and staged
+    once; row k belongs to batch (k - 1) div ``batch_rows``. A unique ``order_by``
+    such as the storage position also lets the range partitioning split a row
+    that is stored a huge number of times. ``columns`` are the ones appended. Consecutive batches are committed together,
     at most ``max_commits`` commits per load, each as one Spark write into its own
     sub-folder ``load_chunk=<load_id>-<n>``; a commit is complete when its
     ``_SUCCESS`` marker exists. A rerun with the same ``load_id`` skips complete
@@ -31,9 +34,9 @@ def bulk_append(spark: SparkSession, rows: DataFrame, target: str, load_id: str,
     Readers of the target select the table's own columns; the sub-folder name is
     not part of the rows.
     """
-    cols = rows.columns
+    cols = columns or rows.columns
     if not fs.exists(spark, f"{staging}/{_SUCCESS}"):
-        numbered = assign_ids(rows, cols, "_row")
+        numbered = assign_ids(rows, order_by or cols, "_row")
         numbered = numbered.withColumn("_batch", F.call_function("div", F.col("_row") - 1, F.lit(batch_rows)))
         numbered.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
