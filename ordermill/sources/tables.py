@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.schema import SCHEMAS, SHOP_TABLES
 
@@ -32,6 +33,24 @@ def scan_table(spark: SparkSession, root: str, table: str,
     return df
 
 
+def conform_table(df: DataFrame, table: str, defaults: dict[str, object] | None = None) -> DataFrame:
+    """Put rows into a table's declared columns and types.
+
+    Present columns are converted with ``try_cast`` (a value that does not convert
+    becomes null for the not-null check to report, never an error); an absent
+    column takes its declared default when ``defaults`` names one, else null.
+    Extra columns are dropped.
+    """
+    defaults = defaults or {}
+    out = []
+    for field in SCHEMAS[table].fields:
+        if field.name in df.columns:
+            out.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+        else:
+            out.append(F.lit(defaults.get(field.name)).cast(field.dataType).alias(field.name))
+    return df.select(*out)
+
+
 def load_shop(spark: SparkSession, root: str,
               tables: Iterable[str] = SHOP_TABLES) -> dict[str, DataFrame]:
     """The shop database as a dict of lazily scanned DataFrames."""

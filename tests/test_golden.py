@@ -160,3 +160,22 @@ def test_null_foreign_key_is_not_an_orphan(spark):
     row[1] = None
     data[ORDERS][0] = tuple(row)
     assert gate(spark, data) == {("not_null", ORDERS, "customer_id"): 1}
+
+
+def test_cascade_delete_of_one_order_removes_only_its_lines(db):
+    removed, remaining = integrity.cascade_delete_orders(db, lambda df: F.col("id") == 3)
+    assert sorted(rows(removed)) == sorted([(ORDERS, 3), (ORDER_ITEMS, 4), (ORDER_ITEMS, 5)])
+    assert remaining[CUSTOMERS].count() == 4 and remaining[ORDERS].count() == 6
+
+
+def test_conform_table_casts_and_fills(spark):
+    from ordermill.sources.tables import conform_table
+    # Made-up raw rows with text values, one of them unparseable.
+    raw = spark.createDataFrame([("7", "3", "2", "2024-02-29", "x"), ("8", "oops", "2", "2024-02-30", "y")],
+                                "id string, customer_id string, status_id string, order_date string, extra string")
+    got = rows(conform_table(raw, ORDERS))
+    assert [r[:3] for r in got] == [(7, 3, 2), (8, None, 2)]
+    assert got[0][3].isoformat() == "2024-02-29" and got[1][3] is None
+    feed = spark.createDataFrame([(1, "Ann")], "id bigint, name string")
+    filled = rows(conform_table(feed, CUSTOMERS, {"country": "Estonia"}))
+    assert filled == [(1, "Ann", None, None, "Estonia", None)]
