@@ -68,13 +68,22 @@ def _with_category(df: DataFrame, db: Db) -> DataFrame:
 
 
 def category_revenue(db: Db) -> DataFrame:
-    """Per category: distinct orders, units sold and revenue; revenue descending."""
+    """Per category: distinct orders, units sold and revenue; revenue descending.
+
+    The heavy aggregation groups on the numeric category id (the distinct count
+    first groups on (category id, order id), both longs); names are attached to
+    the one-row-per-category result by an inner join, which also drops lines of
+    products without a valid category.
+    """
+    products = db[PRODUCTS].select(F.col("id").alias("product_id"), "category_id")
     lines = db[ORDER_ITEMS].select("order_id", "product_id", "quantity", line_cents().alias("amount"))
-    return (_with_category(lines, db)
-            .groupBy("category_id", "category")
-            .agg(F.count_distinct("order_id").alias("orders_count"),
-                 F.sum("quantity").cast("long").alias("units_sold"),
-                 money_from_cents(F.sum("amount")).alias("revenue"))
+    per_category = (lines.join(products, "product_id")
+                    .groupBy("category_id")
+                    .agg(F.count_distinct("order_id").alias("orders_count"),
+                         F.sum("quantity").cast("long").alias("units_sold"),
+                         money_from_cents(F.sum("amount")).alias("revenue")))
+    categories = _lookup(db[CATEGORIES].select(F.col("id").alias("category_id"), F.col("name").alias("category")))
+    return (per_category.join(categories, "category_id")
             .orderBy(F.col("revenue").desc_nulls_last(), F.col("category").asc())
             .select("category", "orders_count", "units_sold", "revenue"))
 
