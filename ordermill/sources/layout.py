@@ -8,7 +8,7 @@ Spark tables have one layout each, so access paths map to layouts:
   groups by their min/max statistics;
 * Parquet bloom filters on orders.customer_id and order_items.product_id let point
   lookups skip row groups;
-* products are range-partitioned and sorted by category.
+* products are range-partitioned and sorted by category, then id.
 
 Bucketing is catalog metadata, so bucketed tables are saved as external catalog
 tables at an explicit path, under a name unique to the run.
@@ -43,7 +43,9 @@ def save_laid_out(spark: SparkSession, table: str, df: DataFrame, target: str,
     suffix = suffix or uuid.uuid4().hex[:10]
     rows = df.select(*SCHEMAS[table].fieldNames())
     if table == PRODUCTS:
-        rows = rows.repartitionByRange(n, "category_id").sortWithinPartitions("category_id", "id")
+        # (category_id, id) keeps the sort by category but stays splittable: a dozen
+        # categories alone could fill only a dozen partitions.
+        rows = rows.repartitionByRange(n, "category_id", "id").sortWithinPartitions("category_id", "id")
     elif table == ORDERS:
         rows = rows.repartition(n, "id")
     else:
