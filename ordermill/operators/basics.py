@@ -11,7 +11,7 @@ from ordermill.functions.money import cents, line_amount_sum, line_cents, mean_m
 from ordermill.functions.text import customer_label, email_key
 from ordermill.functions.timefmt import iso_timestamp, month_key, utc_date
 from ordermill.operators.reports import growing_table_counts, order_totals
-from ordermill.schema import (CANCELLED_STATUS_ID, CATEGORIES, CUSTOMERS, ORDER_ITEMS,
+from ordermill.schema import (CANCELLED_STATUS_ID, CATEGORIES, ORDER_ITEMS,
                               ORDER_STATUSES, ORDERS, PRODUCTS)
 
 Db = dict[str, DataFrame]
