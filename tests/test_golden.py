@@ -179,3 +179,21 @@ def test_conform_table_casts_and_fills(spark):
     feed = spark.createDataFrame([(1, "Ann")], "id bigint, name string")
     filled = rows(conform_table(feed, CUSTOMERS, {"country": "Estonia"}))
     assert filled == [(1, "Ann", None, None, "Estonia", None)]
+
+
+def test_validation_quarantines_through_foreign_keys(spark, scratch_dir):
+    from ordermill.plans import storage
+
+    data = with_customer((5, "Eve", "ann@example.com", "Tartu", "Estonia", golden_rows()[CUSTOMERS][0][5]))
+    data[ORDERS] = data[ORDERS] + [data[ORDERS][3]]
+    summary = {r.table_name: (r.kept_rows, r.quarantined_rows, r.repeats_dropped)
+               for r in storage.validate_tables(spark, as_db(spark, data), f"{scratch_dir}/clean",
+                                                f"{scratch_dir}/bad").collect()}
+    assert summary[CUSTOMERS] == (3, 2, 0)
+    assert summary[ORDERS] == (4, 3, 1)
+    assert summary[ORDER_ITEMS] == (4, 4, 0)
+    bad = spark.read.parquet(f"{scratch_dir}/bad/{CUSTOMERS}.parquet").collect()
+    assert sorted(r.id for r in bad) == [1, 5] and all(r.broken_rules == ["unique:email"] for r in bad)
+    lines = spark.read.parquet(f"{scratch_dir}/bad/{ORDER_ITEMS}.parquet").collect()
+    assert sorted(r.id for r in lines) == [1, 2, 3, 7]
+    assert all(r.broken_rules == ["foreign_key:order_id"] for r in lines)
