@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import decimal
+import os
 
 import duckdb
 
@@ -11,10 +12,16 @@ from ordermill.schema import CUSTOMER_FEED, SHOP_TABLES
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with one view per stored table, stored as one file or a folder of parts."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in SHOP_TABLES + [CUSTOMER_FEED]:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+        path = f"{folder}/{t}.parquet"
+        if os.path.isdir(path):
+            path = f"{path}/*.parquet"
+        elif not os.path.exists(path):
+            continue
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
