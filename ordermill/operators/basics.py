@@ -10,6 +10,7 @@ from pyspark.sql.types import DecimalType
 from ordermill.functions.money import cents, line_amount_sum, line_cents, mean_money, money_from_cents, percentage
 from ordermill.functions.text import customer_label, email_key
 from ordermill.functions.timefmt import iso_timestamp, month_key, utc_date
+from ordermill.operators.joins import skew_join
 from ordermill.operators.reports import growing_table_counts, order_totals
 from ordermill.schema import (CANCELLED_STATUS_ID, CATEGORIES, ORDER_ITEMS,
                               ORDER_STATUSES, ORDERS, PRODUCTS)
@@ -155,8 +156,8 @@ def lines_with_product_and_category(db: Db) -> DataFrame:
     """Order lines with product and category names."""
     categories = F.broadcast(db[CATEGORIES].select(F.col("id").alias("category_id"), F.col("name").alias("category")))
     products = db[PRODUCTS].select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category_id")
-    return (db[ORDER_ITEMS].select(F.col("id").alias("line_id"), "product_id")
-            .join(products, "product_id").join(categories, "category_id")
+    lines = db[ORDER_ITEMS].select(F.col("id").alias("line_id"), "product_id")
+    return (skew_join(lines, products, "product_id").join(categories, "category_id")
             .select("line_id", "product_id", "product_name", "category"))
 
 

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.joins import hot_keys, skew_join
 from ordermill.schema import (CATEGORIES, CUSTOMERS, DEFAULT_COUNTRY, FOREIGN_KEYS, ORDER_ITEMS,
                               ORDER_STATUSES, ORDERS, PRODUCTS, SCHEMAS, SHOP_TABLES, unique_checks)
 
@@ -65,12 +66,36 @@ def apply_defaults(df: DataFrame, column: str = "country", default: str = DEFAUL
     return df.withColumn(column, F.lit(default))
 
 
+# Parents that are fixed-size lookups, broadcast whole; the rest can be large.
+LOOKUP_PARENTS = {CATEGORIES, ORDER_STATUSES}
+# Keys on which one value can hold a large share of the child rows.
+HOT_KEYS = {"customer_id", "product_id"}
+
+
+def match_parent(child: DataFrame, parent_ids: DataFrame, key: str, parent: str, how: str) -> DataFrame:
+    """Join child rows to the parent ids on ``key``, choosing the strategy by the parent's kind.
+
+    Lookups are broadcast; hot keys (customers, products) are salted; other keys
+    use Spark's own size-based choice.
+    """
+    if parent in LOOKUP_PARENTS:
+        return child.join(F.broadcast(parent_ids), key, how)
+    if key in HOT_KEYS:
+        return skew_join(child, parent_ids, key, how)
+    return child.join(parent_ids, key, how)
+
+
+def _orphans(db: Db, child: str, key: str, parent: str, columns: list[str]) -> DataFrame:
+    parent_ids = db[parent].select(F.col("id").alias(key)).distinct()
+    rows = db[child].select(*columns).where(F.col(key).isNotNull())
+    return match_parent(rows, parent_ids, key, parent, "left_anti")
+
+
 def check_foreign_keys(db: Db) -> DataFrame:
     """Child rows whose non-null key matches no parent id, across the declared keys."""
     parts = []
     for child, key, parent in FOREIGN_KEYS:
-        parent_ids = db[parent].select(F.col("id").alias(key))
-        orphans = db[child].where(F.col(key).isNotNull()).join(parent_ids, key, "left_anti")
+        orphans = _orphans(db, child, key, parent, ["id", key])
         parts.append(orphans.select(F.lit(child).alias("child_table"), F.col("id").alias("row_id"),
                                     F.lit(key).alias("fk_column"), F.lit(parent).alias("parent_table")))
     return _stack(parts)
@@ -90,8 +115,7 @@ def violation_counts(db: Db) -> DataFrame:
                                          F.col("null_count").alias("violations"))
     fk_parts = []
     for child, key, parent in FOREIGN_KEYS:
-        parent_ids = db[parent].select(F.col("id").alias(key))
-        orphans = db[child].select(key).where(F.col(key).isNotNull()).join(parent_ids, key, "left_anti")
+        orphans = _orphans(db, child, key, parent, [key])
         fk_parts.append(orphans.agg(F.count(F.lit(1)).alias("violations"))
                         .select(F.lit("foreign_key").alias("rule"), F.lit(child).alias("table_name"),
                                 F.lit(key).alias("column_name"), "violations"))
@@ -122,8 +146,9 @@ def cascade_delete(db: Db, condition: Callable[[DataFrame], Column] | None = Non
     """
     cond = condition or (lambda df: F.col("id") % 7 == 0)
     customers, orders, items = db[CUSTOMERS], db[ORDERS], db[ORDER_ITEMS]
-    doomed_ids = customers.where(cond(customers)).select(F.col("id").alias("customer_id"))
-    removed_orders = orders.join(doomed_ids, "customer_id", "left_semi")
+    doomed_ids = customers.where(cond(customers)).select(F.col("id").alias("customer_id")).distinct()
+    hot = hot_keys(orders, "customer_id")
+    removed_orders = skew_join(orders, doomed_ids, "customer_id", "left_semi", hot=hot)
     removed_order_ids = removed_orders.select(F.col("id").alias("order_id"))
     removed_lines = items.join(removed_order_ids, "order_id", "left_semi")
     removed = _stack([
@@ -133,7 +158,7 @@ def cascade_delete(db: Db, condition: Callable[[DataFrame], Column] | None = Non
     ])
     remaining = dict(db)
     remaining[CUSTOMERS] = customers.where(~F.coalesce(cond(customers), F.lit(False)))
-    remaining[ORDERS] = orders.join(doomed_ids, "customer_id", "left_anti")
+    remaining[ORDERS] = skew_join(orders, doomed_ids, "customer_id", "left_anti", hot=hot)
     remaining[ORDER_ITEMS] = items.join(removed_order_ids, "order_id", "left_anti")
     return removed, remaining
 
@@ -173,7 +198,7 @@ def delete_blockers(db: Db, parent: str = PRODUCTS,
     cond = condition or (lambda df: F.col("id") % 7 == 0)
     child, key = RESTRICTING_CHILDREN[parent]
     targets = db[parent].where(cond(db[parent])).select(F.col("id").alias(key)).distinct()
-    return (db[child].join(targets, key)
+    return (match_parent(db[child], targets, key, parent, "inner")
             .select(F.lit(parent).alias("parent_table"), F.col(key).alias("parent_id"),
                     F.lit(child).alias("child_table"), F.col("id").alias("child_id")))
 

@@ -7,7 +7,9 @@ per product before they meet another table, so the widest join sees one row per
 key instead of one per line. Lookups (five statuses, a few dozen categories) are
 fixed-size and broadcast; joins between growing tables are left to Spark, which
 broadcasts a side only when its measured size is under the broadcast threshold and
-otherwise sort-merges, with adaptive skew splitting for hot keys.
+otherwise sort-merges. Joins of lines or orders to products or customers salt
+the hot keys (``operators.joins``), since one product or buyer can carry a large
+share of all rows.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.money import line_cents, mean_money, money_from_cents, percentage
 from ordermill.functions.timefmt import month_key
+from ordermill.operators.joins import skew_join
 from ordermill.schema import (CANCELLED, CATEGORIES, CUSTOMERS, GROWING_TABLES, ORDER_ITEMS,
                               ORDER_STATUSES, ORDERS, PRODUCTS, SHOP_TABLES)
 
@@ -46,7 +49,7 @@ def pending_orders(db: Db, status: str = "new") -> DataFrame:
     orders = db[ORDERS].join(statuses, "status_id")
     customers = db[CUSTOMERS].select(F.col("id").alias("customer_id"),
                                      F.col("name").alias("customer_name"), "email", "city")
-    return (orders.join(customers, "customer_id")
+    return (skew_join(orders, customers, "customer_id")
             .select(F.col("id").alias("order_id"), "customer_name", "email", "city",
                     "order_date", "status")
             .orderBy(F.col("order_date").asc_nulls_first(), F.col("order_id").asc()))
@@ -77,7 +80,7 @@ def category_revenue(db: Db) -> DataFrame:
     """
     products = db[PRODUCTS].select(F.col("id").alias("product_id"), "category_id")
     lines = db[ORDER_ITEMS].select("order_id", "product_id", "quantity", line_cents().alias("amount"))
-    per_category = (lines.join(products, "product_id")
+    per_category = (skew_join(lines, products, "product_id")
                     .groupBy("category_id")
                     .agg(F.count_distinct("order_id").alias("orders_count"),
                          F.sum("quantity").cast("long").alias("units_sold"),

@@ -32,3 +32,13 @@ def test_reports_exact_under_skew(spark, skewed_root, name):
     got_cols, got = spark_rows(getattr(reports, name)(spark, skewed_root))
     want_cols, want = duck_rows(duck(skewed_root), reference_sql(name))
     assert got_cols == want_cols and canonical(got) == canonical(want)
+
+
+def test_hot_product_is_salted(spark, skewed_root):
+    from ordermill.operators.joins import hot_keys
+    from ordermill.sources.tables import scan_table
+
+    lines = scan_table(spark, skewed_root, ORDER_ITEMS)
+    assert hot_keys(lines, "product_id")[0] == 3
+    plan = reports.category_revenue(spark, skewed_root)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in plan
