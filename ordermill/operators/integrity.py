@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import hot_keys, skew_join
+from ordermill.operators.joins import fits_broadcast, hot_keys, skew_join
 from ordermill.schema import (CATEGORIES, CUSTOMERS, DEFAULT_COUNTRY, FOREIGN_KEYS, ORDER_ITEMS,
                               ORDER_STATUSES, ORDERS, PRODUCTS, SCHEMAS, SHOP_TABLES, unique_checks)
 
@@ -147,7 +147,7 @@ def cascade_delete(db: Db, condition: Callable[[DataFrame], Column] | None = Non
     cond = condition or (lambda df: F.col("id") % 7 == 0)
     customers, orders, items = db[CUSTOMERS], db[ORDERS], db[ORDER_ITEMS]
     doomed_ids = customers.where(cond(customers)).select(F.col("id").alias("customer_id")).distinct()
-    hot = hot_keys(orders, "customer_id")
+    hot = [] if fits_broadcast(doomed_ids) else hot_keys(orders, "customer_id")
     removed_orders = skew_join(orders, doomed_ids, "customer_id", "left_semi", hot=hot)
     removed_order_ids = removed_orders.select(F.col("id").alias("order_id"))
     removed_lines = items.join(removed_order_ids, "order_id", "left_semi")

@@ -1,7 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Spark's adaptive execution can split a skewed sort-merge join partition, but only
-when its thresholds fire. These joins salt hot keys explicitly: the hot keys of
+When the smaller side's estimated size is within the broadcast threshold it is
+broadcast, and skew cannot unbalance the join. Otherwise, since adaptive
+execution splits a skewed sort-merge partition only when its thresholds fire,
+hot keys are salted explicitly: the hot keys of
 the large side are found from a sample (at most ``max_keys`` of them, so only a
 bounded list reaches the driver), each row with a hot key gets one of ``buckets``
 salts from a hash of the row, and the matching rows of the other side are
@@ -15,6 +17,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
+_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of the optimized plan, an upper bound after filters."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else str(size.toString()))
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    """The session's broadcast threshold in bytes; -1 when broadcasting is off."""
+    text = str(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")).strip().lower()
+    digits = text.rstrip("bkmg")
+    unit = text[len(digits):] or "b"
+    return int(float(digits) * _UNITS[unit])
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    limit = broadcast_limit(df)
+    return limit > 0 and estimated_bytes(df) <= limit
 
 
 def hot_keys(df: DataFrame, key: str, share: float = 0.01, sample_rows: int = 200_000,
@@ -41,9 +63,13 @@ def skew_join(large: DataFrame, small: DataFrame, key: str, how: str = "inner",
               share: float = 0.01, hot: list | None = None) -> DataFrame:
     """Join ``large`` to ``small`` on the column ``key`` (present in both), salting hot keys.
 
-    ``small`` must have at most one row per key for the semi and anti joins to keep
-    their meaning; for inner and left joins any number of rows works.
+    A ``small`` side whose estimated size fits the broadcast threshold is broadcast
+    instead, with no hot-key search. Semi and anti joins keep their meaning with
+    any number of ``small`` rows per key, since each salted row meets every
+    replica of its key's rows only once per salt.
     """
+    if hot is None and fits_broadcast(small):
+        return large.join(F.broadcast(small), key, how)
     hot = hot_keys(large, key, share) if hot is None else hot
     if not hot:
         return large.join(small, key, how)

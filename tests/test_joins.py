@@ -20,15 +20,30 @@ def tables(spark):
     return big, small
 
 
+def test_small_side_is_broadcast_without_search(tables):
+    big, small = tables
+    plan = skew_join(big, small, "k")._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" not in plan and "broadcast" in plan.lower()
+
+
 def test_hot_key_found(tables):
     big, _ = tables
     assert hot_keys(big, "k", share=0.1) == [3]
 
 
+@pytest.fixture()
+def no_broadcast(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_plain_join(tables, how):
+def test_salted_join_equals_plain_join(tables, no_broadcast, how):
     big, small = tables
     got = skew_join(big, small, "k", how, buckets=8, share=0.1)
+    assert "_salt" in got._jdf.queryExecution().optimizedPlan().toString()
     want = big.join(small, "k", how)
     assert sorted(got.columns) == sorted(want.columns)
     cols = want.columns

@@ -40,5 +40,14 @@ def test_hot_product_is_salted(spark, skewed_root):
 
     lines = scan_table(spark, skewed_root, ORDER_ITEMS)
     assert hot_keys(lines, "product_id")[0] == 3
-    plan = reports.category_revenue(spark, skewed_root)._jdf.queryExecution().optimizedPlan().toString()
-    assert "_salt" in plan
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # A catalogue too large to broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = reports.category_revenue(spark, skewed_root)
+        assert "_salt" in df._jdf.queryExecution().optimizedPlan().toString()
+        got_cols, got = spark_rows(df)
+        want_cols, want = duck_rows(duck(skewed_root), reference_sql("category_revenue"))
+        assert canonical(got) == canonical(want)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
