@@ -86,7 +86,8 @@ def match_parent(child: DataFrame, parent_ids: DataFrame, key: str, parent: str,
 
 
 def _orphans(db: Db, child: str, key: str, parent: str, columns: list[str]) -> DataFrame:
-    parent_ids = db[parent].select(F.col("id").alias(key)).distinct()
+    # An anti join needs no distinct parent ids: a repeated id still matches.
+    parent_ids = db[parent].select(F.col("id").alias(key))
     rows = db[child].select(*columns).where(F.col(key).isNotNull())
     return match_parent(rows, parent_ids, key, parent, "left_anti")
 
@@ -146,7 +147,7 @@ def cascade_delete(db: Db, condition: Callable[[DataFrame], Column] | None = Non
     """
     cond = condition or (lambda df: F.col("id") % 7 == 0)
     customers, orders, items = db[CUSTOMERS], db[ORDERS], db[ORDER_ITEMS]
-    doomed_ids = customers.where(cond(customers)).select(F.col("id").alias("customer_id")).distinct()
+    doomed_ids = customers.where(cond(customers)).select(F.col("id").alias("customer_id"))
     hot = [] if fits_broadcast(doomed_ids) else hot_keys(orders, "customer_id")
     removed_orders = skew_join(orders, doomed_ids, "customer_id", "left_semi", hot=hot)
     removed_order_ids = removed_orders.select(F.col("id").alias("order_id"))

@@ -38,8 +38,8 @@ def judge(table: str, rows: DataFrame, kept_parent_ids: dict[str, DataFrame]) ->
     for i, (child, key, parent) in enumerate(FOREIGN_KEYS):
         if child != table:
             continue
-        parents = (kept_parent_ids[parent].select(F.col("id").alias(key)).distinct()
-                   .withColumn(f"_fk{i}", F.lit(True)))
+        # Kept parent ids are unique: a repeated id would have been quarantined.
+        parents = kept_parent_ids[parent].select(F.col("id").alias(key)).withColumn(f"_fk{i}", F.lit(True))
         judged = match_parent(judged, parents, key, parent, "left")
         flags.append(F.when(F.col(key).isNotNull() & F.col(f"_fk{i}").isNull(), F.lit(f"foreign_key:{key}")))
     return judged.select(*cols, COPIES_COLUMN, F.array_compact(F.array(*flags)).alias(RULES_COLUMN))
