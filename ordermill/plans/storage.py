@@ -6,6 +6,7 @@ folder under the session's shared working folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -19,7 +20,7 @@ from ordermill.operators.reports import REPORTS
 from ordermill.schema import (CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDER_STATUSES, ORDERS, PRODUCTS,
                               SCHEMAS, SHOP_TABLES, STATUS_NAMES)
 from ordermill.session import fresh_dir
-from ordermill.sources import layout, loading, snapshot
+from ordermill.sources import fs, layout, loading, snapshot
 from ordermill.sources.tables import load_shop, scan_table, table_path
 
 LOOKUP_TABLES = {ORDER_STATUSES: "order_statuses", CATEGORIES: "categories"}
@@ -275,8 +276,16 @@ def generate_shop_dataset(spark: SparkSession, target: str, scale: float = 1.0,
 
 def seed_shop_dataset(spark: SparkSession, root: str, target: str | None = None,
                       seed: int = gen.SEED) -> DataFrame:
-    """Seed a synthetic database keyed by the stored tables' ids; prints phase timings."""
+    """Seed a synthetic database keyed by the stored tables' ids.
+
+    Row counts and the seconds of each phase are printed and stored beside the
+    tables in ``_load_report.json``.
+    """
     inputs = load_shop(spark, root, [ORDER_STATUSES, CATEGORIES, CUSTOMERS, PRODUCTS, ORDERS])
-    result, timings = seed_dataset(spark, inputs, target or fresh_dir(spark, "seeded"), seed)
+    target = target or fresh_dir(spark, "seeded")
+    result, timings = seed_dataset(spark, inputs, target, seed)
+    report = {"row_counts": {r.table_name: r.row_count for r in result.collect()},
+              "seconds": {k: round(v, 3) for k, v in timings.items()}}
+    fs.write_text(spark, f"{target}/_load_report.json", json.dumps(report, indent=2))
     print("seed_shop_dataset timings (s): " + ", ".join(f"{k}={v:.2f}" for k, v in timings.items()))
     return result

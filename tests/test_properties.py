@@ -56,3 +56,44 @@ def test_current_profile_takes_the_last_stored_correction(spark, scratch_dir):
     got = {r.id: (r.name, r.email, r.city) for r in storage.current_customer_profile(spark, scratch_dir).collect()}
     assert got == {1: ("Ann", "ann@example.com", "Tartu"), 2: ("Bo Lind", "BO@example.com", "Tallinn"),
                    3: ("Cy", "cy@example.com", "Oslo")}
+
+
+def python_instant(text):
+    """Plain-Python reading of the accepted instant formats; None when not accepted."""
+    import re
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?",
+                     text.strip(" "))
+    if not m:
+        return None
+    y, mo, d, h, mi, sec, frac, zone = m.groups()
+    try:
+        tz = dt.timezone.utc
+        if zone and zone != "Z":
+            sign = 1 if zone[0] == "+" else -1
+            tz = dt.timezone(sign * dt.timedelta(hours=int(zone[1:3]), minutes=int(zone[4:6])))
+        value = dt.datetime(int(y), int(mo), int(d), int(h), int(mi), int(sec),
+                            int((frac or "0").ljust(6, "0")), tz)
+    except ValueError:
+        return None
+    return int(value.timestamp() * 1_000_000)
+
+
+digits = st.integers(0, 99).map(lambda n: f"{n:02d}")
+texts = st.builds(
+    lambda y, mo, d, sep, h, mi, s, frac, zone, pad: f"{pad}{y:04d}-{mo}-{d}{sep}{h}:{mi}:{s}{frac}{zone}{pad}",
+    st.integers(1900, 2100), digits, digits, st.sampled_from(["T", " ", "/"]), digits, digits, digits,
+    st.sampled_from(["", ".1", ".123", ".123456", ".1234567"]),
+    st.sampled_from(["", "Z", "+03:00", "-05:30", "+14:00", "+3:00"]), st.sampled_from(["", " "]))
+
+
+@SLOW
+@given(st.lists(texts, min_size=1, max_size=30))
+def test_parse_instant_matches_plain_python(spark, values):
+    from ordermill.functions.text import parse_instant
+
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r.us for r in df.select(F.unix_micros(parse_instant(F.col("s"))).alias("us")).collect()]
+    assert got == [python_instant(v) for v in values]
