@@ -243,8 +243,11 @@ def generate_shop_dataset(spark: SparkSession, target: str, scale: float = 1.0,
     """
     timings: dict[str, float] = {}
     started = time.perf_counter()
-    parts = partitions or max(spark.sparkContext.defaultParallelism, 1)
     n = {t: max(int(round(c * scale)), 1) for t, c in SCALE_ONE.items()}
+    # About a million orders (three million lines) per generating task, and about
+    # four million lines per bucket file, whatever the scale.
+    parts = partitions or max(spark.sparkContext.defaultParallelism, -(-n[ORDERS] // 1_000_000))
+    buckets = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-3 * n[ORDERS] // 4_000_000))
     suffix = uuid.uuid4().hex[:10]
     counts: dict[str, int] = {}
     lookups = literal_lookups(spark)
