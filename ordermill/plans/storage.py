@@ -7,6 +7,7 @@ folder under the session's shared working folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import json
+import logging
 import time
 import uuid
 
@@ -23,6 +24,7 @@ from ordermill.session import fresh_dir
 from ordermill.sources import fs, layout, loading, snapshot
 from ordermill.sources.tables import load_shop, scan_table, table_path
 
+LOG = logging.getLogger("ordermill")
 LOOKUP_TABLES = {ORDER_STATUSES: "order_statuses", CATEGORIES: "categories"}
 
 
@@ -281,7 +283,7 @@ def seed_shop_dataset(spark: SparkSession, root: str, target: str | None = None,
                       seed: int = gen.SEED) -> DataFrame:
     """Seed a synthetic database keyed by the stored tables' ids.
 
-    Row counts and the seconds of each phase are printed and stored beside the
+    Row counts and the seconds of each phase are logged and stored beside the
     tables in ``_load_report.json``.
     """
     inputs = load_shop(spark, root, [ORDER_STATUSES, CATEGORIES, CUSTOMERS, PRODUCTS, ORDERS])
@@ -290,5 +292,5 @@ def seed_shop_dataset(spark: SparkSession, root: str, target: str | None = None,
     report = {"row_counts": {r.table_name: r.row_count for r in result.collect()},
               "seconds": {k: round(v, 3) for k, v in timings.items()}}
     fs.write_text(spark, f"{target}/_load_report.json", json.dumps(report, indent=2))
-    print("seed_shop_dataset timings (s): " + ", ".join(f"{k}={v:.2f}" for k, v in timings.items()))
+    LOG.info("seeded %s: %s", target, json.dumps(report))
     return result
