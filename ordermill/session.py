@@ -20,6 +20,22 @@ DEFAULT_CONF = {
 }
 
 
+# Suggested settings for very large inputs (tens of terabytes, hundreds of executors):
+# many initial shuffle partitions that adaptive execution coalesces to ~256 MB each,
+# 512 MB scan splits, skew splitting above 512 MB, and the broadcast threshold kept
+# modest because Parquet sizes understate in-memory sizes.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.sources.fileCompressionFactor": "3.0",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "ordermill",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the library defaults; ``conf`` overrides them."""
