@@ -32,7 +32,6 @@ CLUSTER_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.sources.fileCompressionFactor": "3.0",
-    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
