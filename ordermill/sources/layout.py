@@ -84,36 +84,30 @@ def _as_text(col: str, dtype: str):
 def column_statistics(df: DataFrame, table: str) -> DataFrame:
     """Exact per-column statistics of one table.
 
-    row_count, null_count, min and max come from one pass with map-side partial
-    aggregation; min/max are taken in the column's own type (strings compare by
-    code point) and then written as text. distinct_count is an exact distinct per
-    column in its own type, each with partial de-duplication before its shuffle.
+    Row count, null counts, min and max come from one plain aggregation; min/max
+    are taken in the column's own type (strings compare by code point) and then
+    written as text. Exact distinct counts of all columns come from one
+    distinct-only aggregation, which Spark runs by expanding each row once per
+    column and de-duplicating (column, value) pairs map-side before the shuffle.
+    The two one-row results are joined per column.
     """
     fields = [(f.name, f.dataType.simpleString()) for f in SCHEMAS[table].fields]
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for name, dtype in fields:
+    for name, _ in fields:
         aggs += [F.count_if(F.col(name).isNull()).alias(f"{name}__nulls"),
                  F.min(name).alias(f"{name}__min"), F.max(name).alias(f"{name}__max")]
-    natives = df.agg(*aggs)
-    per_column = [natives.select(F.lit(name).alias("column_name"), F.col("_rows").alias("row_count"),
-                                 F.col(f"{name}__nulls").alias("null_count"),
-                                 _as_text(f"{name}__min", dtype).alias("min_value"),
-                                 _as_text(f"{name}__max", dtype).alias("max_value"))
-                  for name, dtype in fields]
-    summary = per_column[0]
-    for p in per_column[1:]:
-        summary = summary.unionByName(p)
-    per_column_distinct = [df.select(name).where(F.col(name).isNotNull()).distinct()
-                           .agg(F.count(F.lit(1)).alias("distinct_count"))
-                           .select(F.lit(name).alias("column_name"), "distinct_count")
-                           for name, _ in fields]
-    distinct = per_column_distinct[0]
-    for p in per_column_distinct[1:]:
-        distinct = distinct.unionByName(p)
-    return (summary.join(distinct, "column_name", "left")
+    per_column = F.array(*[F.struct(F.lit(name).alias("column_name"), F.col("_rows").alias("row_count"),
+                                    F.col(f"{name}__nulls").alias("null_count"),
+                                    _as_text(f"{name}__min", dtype).alias("min_value"),
+                                    _as_text(f"{name}__max", dtype).alias("max_value"))
+                           for name, dtype in fields])
+    summary = df.agg(*aggs).select(F.inline(per_column))
+    names = [name for name, _ in fields]
+    distinct = (df.agg(*[F.count_distinct(name).alias(name) for name in names])
+                .unpivot([], names, "column_name", "distinct_count"))
+    return (summary.join(distinct, "column_name")
             .select(F.lit(table).alias("table_name"), "column_name", "row_count", "null_count",
-                    F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"),
-                    "min_value", "max_value"))
+                    "distinct_count", "min_value", "max_value"))
 
 
 def register_and_analyze(spark: SparkSession, root: str, tables: list[str]) -> dict[str, str]:
