@@ -4,8 +4,10 @@ Spark tables have one layout each, so access paths map to layouts:
 
 * orders and their lines are bucketed on the order id with the same bucket count,
   so joining them reads matching buckets side by side with no shuffle;
-* orders are sorted by order date inside each bucket, so date ranges skip row
-  groups by their min/max statistics;
+* orders are partitioned by status (a handful of values), so a status filter,
+  or a join with a filtered status lookup, prunes whole folders; inside each
+  bucket they are sorted by order date, so date ranges skip row groups by their
+  min/max statistics;
 * Parquet bloom filters on orders.customer_id and order_items.product_id let point
   lookups skip row groups;
 * products are range-partitioned and sorted by category, then id.
@@ -53,7 +55,7 @@ def save_laid_out(spark: SparkSession, table: str, df: DataFrame, target: str,
     obs = Observation(f"{table}_{suffix}")
     writer = rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format("parquet")
     if table == ORDERS:
-        writer = (writer.bucketBy(n, "id").sortBy("order_date")
+        writer = (writer.partitionBy("status_id").bucketBy(n, "id").sortBy("order_date")
                   .option("parquet.bloom.filter.enabled#customer_id", "true"))
     elif table == ORDER_ITEMS:
         writer = (writer.bucketBy(n, "order_id").sortBy("order_id")

@@ -24,13 +24,14 @@ def scan_table(spark: SparkSession, root: str, table: str,
                columns: Iterable[str] | None = None) -> DataFrame:
     """Read a stored table with its declared schema, whole or by selected columns.
 
-    The schema is given, never inferred; the column selection is pushed into the
+    The schema is given, never inferred, and columns come back in declared order
+    even from a folder partitioned by one of them; folder-derived columns that are
+    not part of the table are dropped. The column selection is pushed into the
     Parquet scan, so unselected columns are not read.
     """
-    df = spark.read.schema(SCHEMAS[table]).parquet(table_path(root, table))
-    if columns is not None:
-        df = df.select(*columns)
-    return df
+    schema = SCHEMAS[table]
+    df = spark.read.schema(schema).parquet(table_path(root, table))
+    return df.select(*(schema.fieldNames() if columns is None else columns))
 
 
 def conform_table(df: DataFrame, table: str, defaults: dict[str, object] | None = None) -> DataFrame:

@@ -149,3 +149,12 @@ def test_analyze_matches_direct_counts(spark):
     assert s.null_count == orders.where(F.col("customer_id").isNull()).count()
     assert s.distinct_count == orders.select("customer_id").dropna().distinct().count()
     assert len(stats) == sum(len(SCHEMAS[t].fields) for t in SHOP_TABLES)
+
+
+def test_status_filter_prunes_order_partitions(spark, scratch_dir):
+    db = load_shop(spark, ODD, layout.LAYOUT_TABLES)
+    layout.optimize_layout(spark, db, scratch_dir, buckets=2)
+    new_orders = scan_table(spark, scratch_dir, ORDERS).where(F.col("status_id") == 1)
+    plan = new_orders._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(status_id" in plan and "(status_id#" in plan
+    assert new_orders.count() == db[ORDERS].where(F.col("status_id") == 1).count()
