@@ -82,6 +82,22 @@ def transfer_shop_snapshot(spark: SparkSession, root: str, target: str | None =
     return snapshot.transfer(spark, load_shop(spark, root), temporary, target or fresh_dir(spark, "transfer"))
 
 
+def load_if_clean(spark: SparkSession, db: dict[str, DataFrame], target: str) -> list[tuple[str, str, str, int]]:
+    """Write the six tables to ``target`` only when no declared rule is broken.
+
+    Every per-rule count is computed and logged before deciding; any violation
+    raises ``IntegrityError`` before a single table is written.
+    """
+    rows = [(r.rule, r.table_name, r.column_name, int(r.violations))
+            for r in integrity.violation_counts(db).collect()]
+    for rule, table, column, n in rows:
+        LOG.info("integrity %s %s.%s: %d", rule, table, column, n)
+    integrity.enforce(_rows_df(spark, rows, "rule string, table_name string, column_name string, violations bigint"))
+    for table in SHOP_TABLES:
+        snapshot.write_counted(db[table], table_path(target, table))
+    return rows
+
+
 # -- layout and statistics ---------------------------------------------------------------
 
 def optimize_layout(spark: SparkSession, root: str, target: str | None = None,

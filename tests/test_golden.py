@@ -197,3 +197,16 @@ def test_validation_quarantines_through_foreign_keys(spark, scratch_dir):
     lines = spark.read.parquet(f"{scratch_dir}/bad/{ORDER_ITEMS}.parquet").collect()
     assert sorted(r.id for r in lines) == [1, 2, 3, 7]
     assert all(r.broken_rules == ["foreign_key:order_id"] for r in lines)
+
+
+def test_gated_load_writes_only_clean_databases(spark, scratch_dir):
+    import os
+
+    from ordermill.plans import storage
+
+    storage.load_if_clean(spark, as_db(spark, golden_rows()), f"{scratch_dir}/ok")
+    assert os.path.isdir(f"{scratch_dir}/ok/{ORDER_ITEMS}.parquet")
+    dirty = with_customer((1, "Ann2", "ann2@example.com", "Tartu", "Estonia", golden_rows()[CUSTOMERS][0][5]))
+    with pytest.raises(integrity.IntegrityError):
+        storage.load_if_clean(spark, as_db(spark, dirty), f"{scratch_dir}/bad")
+    assert not os.path.exists(f"{scratch_dir}/bad")
