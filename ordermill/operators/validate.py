@@ -1,6 +1,6 @@
 """Conforming raw shop tables to the declared rules, with a quarantine.
 
-Tables are judged parents first. Exact repeats are kept once; then a row is
+Tables are assessed parents first. Exact repeats are kept once; then a row is
 quarantined when it has a null, when another remaining row of its table shares
 its id or a unique value (all such rows go), or when a foreign key matches no kept
 parent row. Every rule is a grouped aggregation joined back to the rows, never a
@@ -19,7 +19,7 @@ RULES_COLUMN = "broken_rules"
 COPIES_COLUMN = "_copies"
 
 
-def judge(table: str, rows: DataFrame, kept_parent_ids: dict[str, DataFrame]) -> DataFrame:
+def assess(table: str, rows: DataFrame, kept_parent_ids: dict[str, DataFrame]) -> DataFrame:
     """Distinct rows of ``table`` with their stored copy count and the rules each breaks.
 
     ``kept_parent_ids`` maps a parent table to the ids of its kept rows.
@@ -27,27 +27,27 @@ def judge(table: str, rows: DataFrame, kept_parent_ids: dict[str, DataFrame]) ->
     cols = SCHEMAS[table].fieldNames()
     distinct = rows.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES_COLUMN))
     flags: list[Column] = [F.when(F.greatest(*[F.col(c).isNull() for c in cols]), F.lit("not_null"))]
-    judged = distinct
+    assessed = distinct
     for i, (t, col) in enumerate(unique_checks()):
         if t != table:
             continue
         shared = (distinct.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
                   .where(F.col("_n") > 1).select(col, F.lit(True).alias(f"_dup{i}")))
-        judged = judged.join(shared, col, "left")
+        assessed = assessed.join(shared, col, "left")
         flags.append(F.when(F.col(f"_dup{i}"), F.lit(f"unique:{col}")))
     for i, (child, key, parent) in enumerate(FOREIGN_KEYS):
         if child != table:
             continue
         # Kept parent ids are unique: a repeated id would have been quarantined.
         parents = kept_parent_ids[parent].select(F.col("id").alias(key)).withColumn(f"_fk{i}", F.lit(True))
-        judged = match_parent(judged, parents, key, parent, "left")
+        assessed = match_parent(assessed, parents, key, parent, "left")
         flags.append(F.when(F.col(key).isNotNull() & F.col(f"_fk{i}").isNull(), F.lit(f"foreign_key:{key}")))
-    return judged.select(*cols, COPIES_COLUMN, F.array_compact(F.array(*flags)).alias(RULES_COLUMN))
+    return assessed.select(*cols, COPIES_COLUMN, F.array_compact(F.array(*flags)).alias(RULES_COLUMN))
 
 
-def kept(judged: DataFrame, table: str) -> DataFrame:
-    return judged.where(F.size(RULES_COLUMN) == 0).select(*SCHEMAS[table].fieldNames())
+def kept(assessed: DataFrame, table: str) -> DataFrame:
+    return assessed.where(F.size(RULES_COLUMN) == 0).select(*SCHEMAS[table].fieldNames())
 
 
-def quarantined(judged: DataFrame, table: str) -> DataFrame:
-    return judged.where(F.size(RULES_COLUMN) > 0).select(*SCHEMAS[table].fieldNames(), COPIES_COLUMN, RULES_COLUMN)
+def quarantined(assessed: DataFrame, table: str) -> DataFrame:
+    return assessed.where(F.size(RULES_COLUMN) > 0).select(*SCHEMAS[table].fieldNames(), COPIES_COLUMN, RULES_COLUMN)

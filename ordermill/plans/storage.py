@@ -158,18 +158,18 @@ def _row_and_repeat_counts() -> list:
 
 def validate_tables(spark: SparkSession, db: dict[str, DataFrame], clean_root: str,
                     quarantine_root: str) -> DataFrame:
-    """Judge tables parents first; write clean and quarantined rows; return per-table counts."""
+    """Assess tables parents first; write clean and quarantined rows; return per-table counts."""
     rows = []
     kept_ids: dict[str, DataFrame] = {}
     for table in SHOP_TABLES:
-        judged = validate.judge(table, db[table], kept_ids).persist(StorageLevel.MEMORY_AND_DISK)
+        assessed = validate.assess(table, db[table], kept_ids).persist(StorageLevel.MEMORY_AND_DISK)
         kept_obs = Observation(f"kept_{table}_{uuid.uuid4().hex[:6]}")
         bad_obs = Observation(f"bad_{table}_{uuid.uuid4().hex[:6]}")
-        (judged.where(F.size(validate.RULES_COLUMN) == 0).observe(kept_obs, *_row_and_repeat_counts())
+        (assessed.where(F.size(validate.RULES_COLUMN) == 0).observe(kept_obs, *_row_and_repeat_counts())
          .select(*SCHEMAS[table].fieldNames()).write.mode("overwrite").parquet(table_path(clean_root, table)))
-        (validate.quarantined(judged, table).observe(bad_obs, *_row_and_repeat_counts())
+        (validate.quarantined(assessed, table).observe(bad_obs, *_row_and_repeat_counts())
          .write.mode("overwrite").parquet(table_path(quarantine_root, table)))
-        judged.unpersist()
+        assessed.unpersist()
         k, b = kept_obs.get, bad_obs.get
         rows.append((table, int(k["rows"]), int(b["rows"]), int(k["extra"]) + int(b["extra"])))
         kept_ids[table] = scan_table(spark, clean_root, table, ["id"])

@@ -22,7 +22,7 @@ def _earlier(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | Non
     return spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
 
 
-def judge_signups(feed: DataFrame, known_emails: DataFrame, start_after: int) -> tuple[DataFrame, DataFrame]:
+def screen_signups(feed: DataFrame, known_emails: DataFrame, start_after: int) -> tuple[DataFrame, DataFrame]:
     """Split a batch of distinct, unseen sign-ups into accepted customers and rejects.
 
     Name, email and city are trimmed. A sign-up is rejected when one of them is
@@ -36,8 +36,8 @@ def judge_signups(feed: DataFrame, known_emails: DataFrame, start_after: int) ->
     missing = F.greatest(*[F.coalesce(F.col(c), F.lit("")) == "" for c in ["name", "email", "city"]])
     reason = (F.when(missing, F.lit("missing_field"))
               .when(F.col("created_at").isNull(), F.lit("bad_created_at")))
-    judged = conformed.withColumn("reason", reason)
-    valid = judged.where(F.col("reason").isNull())
+    assessed = conformed.withColumn("reason", reason)
+    valid = assessed.where(F.col("reason").isNull())
     taken = known_emails.select(F.col("email").alias("_email")).distinct()
     valid = (valid.join(taken, valid.email == taken._email, "left")
              .withColumn("reason", F.when(F.col("_email").isNotNull(), F.lit("email_taken"))).drop("_email"))
@@ -48,7 +48,7 @@ def judge_signups(feed: DataFrame, known_emails: DataFrame, start_after: int) ->
                                               F.when(F.col("seq") != F.col("_first"), F.lit("email_repeated"))))
              .drop("_first"))
     accepted = valid.where(F.col("reason").isNull()).drop("reason")
-    rejected = judged.where(F.col("reason").isNotNull()).unionByName(valid.where(F.col("reason").isNotNull()))
+    rejected = assessed.where(F.col("reason").isNotNull()).unionByName(valid.where(F.col("reason").isNotNull()))
     accepted = assign_ids(accepted, ["seq"], "id", start_after)
     return accepted.select("seq", *CUSTOMER_COLUMNS), rejected
 
@@ -57,7 +57,7 @@ def ingest(spark: SparkSession, feed_source: str, customers: DataFrame, target:
            files_per_batch: int | None = None) -> DataFrame:
     """Ingest every sign-up that has arrived so far and return all accepted customers.
 
-    Each micro-batch drops repeated seqs and seqs seen in earlier batches, judges
+    Each micro-batch drops repeated seqs and seqs seen in earlier batches, assesses
     the rest against existing and earlier accepted emails, numbers the accepted
     ones after the highest id so far, and writes accepted and rejected rows to
     folders named by the batch id. Overwriting its own folders makes a replayed
@@ -77,7 +77,7 @@ def ingest(spark: SparkSession, feed_source: str, customers: DataFrame, target:
         if earlier_ok is not None:
             known_emails = known_emails.unionByName(earlier_ok.select("email"))
             highest = max(highest, earlier_ok.agg(F.max("id")).first()[0] or 0)
-        accepted, rejected = judge_signups(fresh, known_emails, int(highest))
+        accepted, rejected = screen_signups(fresh, known_emails, int(highest))
         accepted.write.mode("overwrite").parquet(f"{accepted_dir}/batch_id={batch_id}")
         rejected.write.mode("overwrite").parquet(f"{rejected_dir}/batch_id={batch_id}")
 
