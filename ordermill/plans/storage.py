@@ -22,6 +22,7 @@ from ordermill.schema import (CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDER_STATUSES
                               SCHEMAS, SHOP_TABLES, STATUS_NAMES)
 from ordermill.session import fresh_dir
 from ordermill.sources import fs, layout, loading, snapshot
+from ordermill.sources.parallel import run_together
 from ordermill.sources.tables import load_shop, scan_table, table_path
 
 LOG = logging.getLogger("ordermill")
@@ -64,8 +65,8 @@ def rebuild_shop_dataset(spark: SparkSession, root: str, target: str | None = No
     """Replace the tables under ``target`` with the stored ones; reruns never double rows."""
     target = target or fresh_dir(spark, "rebuild")
     db = load_shop(spark, root)
-    rows = [(t, snapshot.write_counted(db[t], table_path(target, t))) for t in SHOP_TABLES]
-    return _rows_df(spark, rows, "table_name string, row_count bigint")
+    counts = run_together([lambda t=t: snapshot.write_counted(db[t], table_path(target, t)) for t in SHOP_TABLES])
+    return _rows_df(spark, list(zip(SHOP_TABLES, counts)), "table_name string, row_count bigint")
 
 
 def export_shop_snapshot(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -156,24 +157,42 @@ def _row_and_repeat_counts() -> list:
             F.coalesce(F.sum(F.col(validate.COPIES_COLUMN) - 1), F.lit(0)).alias("extra")]
 
 
+# Tables whose parents are all assessed in an earlier level; tables of one level
+# are assessed together.
+VALIDATION_LEVELS = [[CATEGORIES, ORDER_STATUSES, CUSTOMERS], [PRODUCTS, ORDERS], [ORDER_ITEMS]]
+
+
+def _assess_and_write(spark: SparkSession, table: str, rows: DataFrame, kept_ids: dict[str, DataFrame],
+                      clean_root: str, quarantine_root: str) -> tuple[str, int, int, int]:
+    assessed = validate.assess(table, rows, kept_ids).persist(StorageLevel.MEMORY_AND_DISK)
+    kept_obs = Observation(f"kept_{table}_{uuid.uuid4().hex[:6]}")
+    bad_obs = Observation(f"bad_{table}_{uuid.uuid4().hex[:6]}")
+    (assessed.where(F.size(validate.RULES_COLUMN) == 0).observe(kept_obs, *_row_and_repeat_counts())
+     .select(*SCHEMAS[table].fieldNames()).write.mode("overwrite").parquet(table_path(clean_root, table)))
+    (validate.quarantined(assessed, table).observe(bad_obs, *_row_and_repeat_counts())
+     .write.mode("overwrite").parquet(table_path(quarantine_root, table)))
+    assessed.unpersist()
+    k, b = kept_obs.get, bad_obs.get
+    return table, int(k["rows"]), int(b["rows"]), int(k["extra"]) + int(b["extra"])
+
+
 def validate_tables(spark: SparkSession, db: dict[str, DataFrame], clean_root: str,
                     quarantine_root: str) -> DataFrame:
-    """Assess tables parents first; write clean and quarantined rows; return per-table counts."""
-    rows = []
+    """Assess tables parents first; write clean and quarantined rows; return per-table counts.
+
+    Each level's tables are assessed together; a child reads the ids of its
+    parents' kept rows back from the written clean tables.
+    """
+    results: dict[str, tuple[str, int, int, int]] = {}
     kept_ids: dict[str, DataFrame] = {}
-    for table in SHOP_TABLES:
-        assessed = validate.assess(table, db[table], kept_ids).persist(StorageLevel.MEMORY_AND_DISK)
-        kept_obs = Observation(f"kept_{table}_{uuid.uuid4().hex[:6]}")
-        bad_obs = Observation(f"bad_{table}_{uuid.uuid4().hex[:6]}")
-        (assessed.where(F.size(validate.RULES_COLUMN) == 0).observe(kept_obs, *_row_and_repeat_counts())
-         .select(*SCHEMAS[table].fieldNames()).write.mode("overwrite").parquet(table_path(clean_root, table)))
-        (validate.quarantined(assessed, table).observe(bad_obs, *_row_and_repeat_counts())
-         .write.mode("overwrite").parquet(table_path(quarantine_root, table)))
-        assessed.unpersist()
-        k, b = kept_obs.get, bad_obs.get
-        rows.append((table, int(k["rows"]), int(b["rows"]), int(k["extra"]) + int(b["extra"])))
-        kept_ids[table] = scan_table(spark, clean_root, table, ["id"])
-    return _rows_df(spark, rows, "table_name string, kept_rows bigint, quarantined_rows bigint, repeats_dropped bigint")
+    for level in VALIDATION_LEVELS:
+        done = run_together([lambda t=t: _assess_and_write(spark, t, db[t], kept_ids, clean_root, quarantine_root)
+                             for t in level])
+        for row in done:
+            results[row[0]] = row
+            kept_ids[row[0]] = scan_table(spark, clean_root, row[0], ["id"])
+    return _rows_df(spark, [results[t] for t in SHOP_TABLES],
+                    "table_name string, kept_rows bigint, quarantined_rows bigint, repeats_dropped bigint")
 
 
 def validate_shop_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -187,8 +206,9 @@ def shop_report_suite(spark: SparkSession, root: str, target: str | None = None)
     """Run the seven business reports and write each as its own result table."""
     target = target or fresh_dir(spark, "reports")
     db = load_shop(spark, root)
-    rows = [(name, snapshot.write_counted(fn(db), f"{target}/{name}")) for name, fn in REPORTS.items()]
-    return _rows_df(spark, rows, "report string, row_count bigint")
+    names = list(REPORTS)
+    counts = run_together([lambda n=n: snapshot.write_counted(REPORTS[n](db), f"{target}/{n}") for n in names])
+    return _rows_df(spark, list(zip(names, counts)), "report string, row_count bigint")
 
 
 def seed_dataset(spark: SparkSession, inputs: dict[str, DataFrame], target: str,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.schema import SCHEMAS, SHOP_TABLES, ddl
 from ordermill.sources import fs
+from ordermill.sources.parallel import run_together
 from ordermill.sources.tables import scan_table, table_path
 
 MANIFEST = "manifest"
@@ -38,10 +39,9 @@ def export_snapshot(spark: SparkSession, db: dict[str, DataFrame], target: str,
     """
     if fs.exists(spark, f"{target}/{MANIFEST}"):
         raise SnapshotError(f"{target} already holds a complete snapshot")
-    rows = []
-    for table in tables:
-        n = write_counted(db[table].select(*SCHEMAS[table].fieldNames()), table_path(target, table))
-        rows.append((table, n, ddl(table)))
+    counts = run_together([lambda t=t: write_counted(db[t].select(*SCHEMAS[t].fieldNames()), table_path(target, t))
+                           for t in tables])
+    rows = [(t, n, ddl(t)) for t, n in zip(tables, counts)]
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("overwrite").json(f"{target}/{MANIFEST}")
     return read_manifest(spark, target)
@@ -103,9 +103,8 @@ def transfer(spark: SparkSession, source: dict[str, DataFrame], temporary: str,
     """
     export_snapshot(spark, source, temporary, tables)
     restored = restore_snapshot(spark, temporary)
-    counts = {}
-    for t in tables:
-        counts[t] = write_counted(restored[t], table_path(target, t))
+    written = run_together([lambda t=t: write_counted(restored[t], table_path(target, t)) for t in tables])
+    counts = dict(zip(tables, written))
     moved = {t: scan_table(spark, target, t) for t in tables}
     rows = []
     for t in tables:
