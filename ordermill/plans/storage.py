@@ -276,8 +276,9 @@ def generate_shop_dataset(spark: SparkSession, target: str, scale: float = 1.0,
     Ids are dense ranges from ``spark.range``, already split into ascending
     contiguous partitions, so customers, products and orders need no shuffle, order
     lines are numbered without one, and their product prices are recomputed from
-    the products' own draws instead of joined. The growing tables are written in
-    their access layout, then foreign keys are checked and statistics computed.
+    the products' own draws instead of joined. No table reads another, so all six
+    are written at once, the growing ones in their access layout; then foreign
+    keys are checked on the written tables and statistics computed.
     """
     timings: dict[str, float] = {}
     started = time.perf_counter()
@@ -287,19 +288,22 @@ def generate_shop_dataset(spark: SparkSession, target: str, scale: float = 1.0,
     parts = partitions or max(spark.sparkContext.defaultParallelism, -(-n[ORDERS] // 1_000_000))
     buckets = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-3 * n[ORDERS] // 4_000_000))
     suffix = uuid.uuid4().hex[:10]
-    counts: dict[str, int] = {}
     lookups = literal_lookups(spark)
-    for table in (ORDER_STATUSES, CATEGORIES):
-        counts[table] = snapshot.write_counted(lookups[table], table_path(target, table))
     ids = {t: spark.range(1, c + 1, numPartitions=parts) for t, c in n.items()}
-    counts[CUSTOMERS] = snapshot.write_counted(gen.generate_customers(ids[CUSTOMERS], seed),
-                                               table_path(target, CUSTOMERS))
-    _, counts[PRODUCTS] = layout.save_laid_out(spark, PRODUCTS, gen.generate_products(ids[PRODUCTS], seed),
-                                               target, buckets, suffix)
     orders = gen.generate_orders(ids[ORDERS], None, seed, customer_count=n[CUSTOMERS])
-    _, counts[ORDERS] = layout.save_laid_out(spark, ORDERS, orders, target, buckets, suffix)
     lines = gen.generate_dense_order_items(ids[ORDERS].select(F.col("id").alias("order_id")), n[PRODUCTS], seed)
-    _, counts[ORDER_ITEMS] = layout.save_laid_out(spark, ORDER_ITEMS, lines, target, buckets, suffix)
+    # With dense ids no table reads another, so all six are written together.
+    writes = {
+        ORDER_STATUSES: lambda: snapshot.write_counted(lookups[ORDER_STATUSES], table_path(target, ORDER_STATUSES)),
+        CATEGORIES: lambda: snapshot.write_counted(lookups[CATEGORIES], table_path(target, CATEGORIES)),
+        CUSTOMERS: lambda: snapshot.write_counted(gen.generate_customers(ids[CUSTOMERS], seed),
+                                                  table_path(target, CUSTOMERS)),
+        PRODUCTS: lambda: layout.save_laid_out(spark, PRODUCTS, gen.generate_products(ids[PRODUCTS], seed),
+                                               target, buckets, suffix)[1],
+        ORDERS: lambda: layout.save_laid_out(spark, ORDERS, orders, target, buckets, suffix)[1],
+        ORDER_ITEMS: lambda: layout.save_laid_out(spark, ORDER_ITEMS, lines, target, buckets, suffix)[1],
+    }
+    counts = dict(zip(writes, run_together(list(writes.values()))))
     timings["generate_load_layout"] = time.perf_counter() - started
 
     t = time.perf_counter()

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.timefmt import utc_text_micros
 from ordermill.schema import ORDER_ITEMS, ORDERS, PRODUCTS, SCHEMAS
+from ordermill.sources.parallel import run_together
 from ordermill.sources.tables import table_path
 
 LAYOUT_TABLES = [PRODUCTS, ORDERS, ORDER_ITEMS]
@@ -119,10 +120,9 @@ def register_and_analyze(spark: SparkSession, root: str, tables: list[str]) -> d
     distinct estimates where the optimizer reads them for join planning.
     """
     suffix = uuid.uuid4().hex[:10]
-    names = {}
-    for table in tables:
-        name = f"{table}_stats_{suffix}"
+    names = {table: f"{table}_stats_{suffix}" for table in tables}
+    for table, name in names.items():
         spark.catalog.createTable(name, path=table_path(root, table), source="parquet", schema=SCHEMAS[table])
-        spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
-        names[table] = name
+    run_together([lambda n=n: spark.sql(f"ANALYZE TABLE {n} COMPUTE STATISTICS FOR ALL COLUMNS")
+                  for n in names.values()])
     return names
