@@ -115,3 +115,24 @@ def test_seed_dataset_writes_six_tables_without_orphans(spark, scratch_dir):
     again = {r.table_name: r.row_count for r in storage.seed_shop_dataset(spark, root, scratch_dir).collect()}
     assert again == result
     assert load_shop(spark, scratch_dir)[ORDER_ITEMS].count() == result[ORDER_ITEMS]
+
+
+def test_generated_database_at_a_scale(spark, scratch_dir):
+    result, timings = storage.generate_shop_dataset(spark, f"{scratch_dir}/a", 0.01, partitions=3)
+    counts = {r.table_name: r.row_count for r in result.collect()}
+    assert counts == {**counts, "shop_order_statuses": 5, "shop_categories": 12, CUSTOMERS: 1500,
+                      PRODUCTS: 80, ORDERS: 7000}
+    assert abs(counts[ORDER_ITEMS] - 21000) <= 4 * 0.8165 * math.sqrt(7000)
+    db = load_shop(spark, f"{scratch_dir}/a")
+    assert check_foreign_keys(db).count() == 0
+    lines = db[ORDER_ITEMS]
+    assert lines.agg(F.min("id"), F.max("id"), F.count_distinct("id")).first() == (1, counts[ORDER_ITEMS],
+                                                                                    counts[ORDER_ITEMS])
+    prices = db[PRODUCTS].select(F.col("id").alias("product_id"), "price")
+    assert lines.join(prices, "product_id").where(F.col("price") != F.col("unit_price")).count() == 0
+    assert set(timings) >= {"generate_load_layout", "verify", "statistics", "total"}
+    # Another partitioning gives the same rows.
+    storage.generate_shop_dataset(spark, f"{scratch_dir}/b", 0.01, partitions=5)
+    again = load_shop(spark, f"{scratch_dir}/b")
+    for t in (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS):
+        assert again[t].exceptAll(db[t]).count() == 0 and db[t].exceptAll(again[t]).count() == 0
