@@ -215,9 +215,10 @@ def seed_dataset(spark: SparkSession, inputs: dict[str, DataFrame], target: str,
                  seed: int = gen.SEED, buckets: int | None = None) -> tuple[DataFrame, dict[str, float]]:
     """Generate, load, lay out, verify and analyse a shop database keyed by the inputs' ids.
 
-    Tables are written parents first, each replacing an earlier copy, and the
-    growing ones go straight into their access layout (``sources.layout``): each
-    table is written once. After loading, foreign keys are checked on the written
+    Tables are written parents first (lookups, customers and products together,
+    then orders, then lines), each replacing an earlier copy, and the growing ones
+    go straight into their access layout (``sources.layout``): each table is
+    written once. After loading, foreign keys are checked on the written
     tables and any orphan fails the job; then catalog statistics are computed.
     Returns per-table row counts and the elapsed seconds of each phase.
     """
@@ -225,13 +226,18 @@ def seed_dataset(spark: SparkSession, inputs: dict[str, DataFrame], target: str,
     started = time.perf_counter()
     suffix = uuid.uuid4().hex[:10]
     counts: dict[str, int] = {}
-    write_lookups(spark, inputs, target)
-    for table in (ORDER_STATUSES, CATEGORIES):
-        counts[table] = inputs[table].count()
     customers = gen.generate_customers(inputs[CUSTOMERS].select("id").distinct(), seed)
-    counts[CUSTOMERS] = snapshot.write_counted(customers, table_path(target, CUSTOMERS))
     products = gen.generate_products(inputs[PRODUCTS].select("id").distinct(), seed)
-    _, counts[PRODUCTS] = layout.save_laid_out(spark, PRODUCTS, products, target, buckets, suffix)
+    # Lookups, customers and products depend on no other table: written together,
+    # before the orders and lines that refer to them.
+    first = run_together([
+        lambda: write_lookups(spark, inputs, target).groupBy("lookup").count().collect(),
+        lambda: snapshot.write_counted(customers, table_path(target, CUSTOMERS)),
+        lambda: layout.save_laid_out(spark, PRODUCTS, products, target, buckets, suffix)[1],
+    ])
+    sizes = {r.lookup: r["count"] for r in first[0]}
+    counts[ORDER_STATUSES], counts[CATEGORIES] = sizes.get("order_statuses", 0), sizes.get("categories", 0)
+    counts[CUSTOMERS], counts[PRODUCTS] = first[1], first[2]
     orders = gen.generate_orders(inputs[ORDERS].select("id").distinct(), scan_table(spark, target, CUSTOMERS, ["id"]),
                                  seed)
     _, counts[ORDERS] = layout.save_laid_out(spark, ORDERS, orders, target, buckets, suffix)
