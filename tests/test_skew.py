@@ -51,3 +51,21 @@ def test_hot_product_is_salted(spark, skewed_root):
         assert canonical(got) == canonical(want)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("name", ["pending_orders", "category_revenue", "join_multiway", "check_foreign_keys",
+                                  "integrity_gate", "cascade_delete", "restricted_delete", "validate_shop_tables"])
+def test_salted_paths_match_sql_without_broadcasts(spark, name):
+    from ordermill.plans import basics, integrity, storage
+
+    job = next(getattr(m, name) for m in (reports, basics, integrity, storage) if hasattr(m, name))
+    root = data_dir("odd")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Dimensions too large to broadcast: every product and customer join salts its hot keys.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got_cols, got = spark_rows(job(spark, root))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    want_cols, want = duck_rows(duck(root), reference_sql(name))
+    assert got_cols == want_cols and canonical(got) == canonical(want)
