@@ -13,8 +13,9 @@ result equals the plain join for inner, left, left-semi and left-anti joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SALT = "_salt"
 _UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
@@ -39,23 +40,41 @@ def fits_broadcast(df: DataFrame) -> bool:
     return limit > 0 and estimated_bytes(df) <= limit
 
 
+def _width(dtype: T.DataType) -> int:
+    """Rough bytes per value, for turning a size estimate into a row count."""
+    if isinstance(dtype, (T.IntegerType, T.DateType, T.FloatType)):
+        return 4
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        return 20
+    if isinstance(dtype, T.BooleanType):
+        return 1
+    return 8
+
+
 def hot_keys(df: DataFrame, key: str, share: float = 0.01, sample_rows: int = 200_000,
              max_keys: int = 100, seed: int = 17) -> list:
     """Non-null keys holding at least ``share`` of the rows, estimated from a sample.
 
-    Two single-column passes: a count, then a grouped count over a seeded sample of
-    about ``sample_rows`` rows. Returns at most ``max_keys`` keys, most frequent first.
+    One pass over the key column: the sampling fraction comes from Catalyst's size
+    estimate (about ``sample_rows`` rows, more when the estimate is low; a count
+    when the plan has no estimate), and the
+    threshold from the sample's own size, summed over its distinct keys, which
+    are bounded by the sample. Returns at most ``max_keys`` keys, most frequent
+    first.
     """
-    total = df.count()
-    if total == 0:
-        return []
-    fraction = min(1.0, sample_rows / total)
+    row_bytes = max(1, sum(_width(f.dataType) for f in df.schema.fields))
+    size = estimated_bytes(df)
+    # An unknown size (Spark's default estimate is enormous) falls back to a count.
+    estimated_rows = df.count() if size >= 1 << 55 else max(1, size // row_bytes)
+    fraction = min(1.0, sample_rows / estimated_rows)
     sampled = df.select(key).where(F.col(key).isNotNull())
     if fraction < 1.0:
         sampled = sampled.sample(fraction=fraction, seed=seed)
-    need = max(2, int(share * total * fraction))
-    rows = (sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") >= need).orderBy(F.col("_n").desc()).limit(max_keys).collect())
+    per_key = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    sample_size = F.sum("_n").over(Window.partitionBy())
+    rows = (per_key.select(key, "_n", sample_size.alias("_total"))
+            .where((F.col("_n") >= F.col("_total") * F.lit(share)) & (F.col("_n") >= 2))
+            .orderBy(F.col("_n").desc()).limit(max_keys).collect())
     return [r[key] for r in rows]
 
 
