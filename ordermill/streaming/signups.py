@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.operators.joins import skew_join
 from ordermill.operators.keys import assign_ids
 from ordermill.operators.signups import conform_signups
 from ordermill.schema import CUSTOMER_FEED, SCHEMAS
@@ -38,12 +39,13 @@ def screen_signups(feed: DataFrame, known_emails: DataFrame, start_after: int) -
               .when(F.col("created_at").isNull(), F.lit("bad_created_at")))
     assessed = conformed.withColumn("reason", reason)
     valid = assessed.where(F.col("reason").isNull())
-    taken = known_emails.select(F.col("email").alias("_email")).distinct()
-    valid = (valid.join(taken, valid.email == taken._email, "left")
-             .withColumn("reason", F.when(F.col("_email").isNotNull(), F.lit("email_taken"))).drop("_email"))
+    taken = (known_emails.where(F.col("email").isNotNull()).select("email").distinct()
+             .withColumn("_taken", F.lit(True)))
+    valid = (skew_join(valid, taken, "email", "left")
+             .withColumn("reason", F.when(F.col("_taken"), F.lit("email_taken"))).drop("_taken"))
     first_seq = (valid.where(F.col("reason").isNull()).groupBy("email")
                  .agg(F.min("seq").alias("_first")))
-    valid = (valid.join(first_seq, "email", "left")
+    valid = (skew_join(valid, first_seq, "email", "left")
              .withColumn("reason", F.coalesce(F.col("reason"),
                                               F.when(F.col("seq") != F.col("_first"), F.lit("email_repeated"))))
              .drop("_first"))
