@@ -65,7 +65,7 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01, sample_rows: int = 20
     row_bytes = max(1, sum(_width(f.dataType) for f in df.schema.fields))
     size = estimated_bytes(df)
     # An unknown size (Spark's default estimate is enormous) falls back to a count.
-    estimated_rows = df.count() if size >= 1 << 55 else max(1, size // row_bytes)
+    estimated_rows = max(1, df.count() if size >= 1 << 55 else size // row_bytes)
     fraction = min(1.0, sample_rows / estimated_rows)
     sampled = df.select(key).where(F.col(key).isNotNull())
     if fraction < 1.0:

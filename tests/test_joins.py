@@ -48,3 +48,10 @@ def test_salted_join_equals_plain_join(tables, no_broadcast, how):
     assert sorted(got.columns) == sorted(want.columns)
     cols = want.columns
     assert canonical(got.select(*cols).collect()) == canonical(want.collect())
+
+
+def test_empty_large_side_has_no_hot_keys(spark):
+    # Only a null key, and no size estimate for the plan: the fallback count is not zero-safe by accident.
+    empty = spark.createDataFrame([], "row long, k long").unionByName(
+        spark.createDataFrame([(1, None)], "row long, k long"))
+    assert hot_keys(empty, "k") == []
