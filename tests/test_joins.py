@@ -51,7 +51,7 @@ def test_salted_join_equals_plain_join(tables, no_broadcast, how):
 
 
 def test_empty_large_side_has_no_hot_keys(spark):
-    # Only a null key, and no size estimate for the plan: the fallback count is not zero-safe by accident.
+    # A key column holding only nulls, in a plan without a size estimate.
     empty = spark.createDataFrame([], "row long, k long").unionByName(
         spark.createDataFrame([(1, None)], "row long, k long"))
     assert hot_keys(empty, "k") == []
