@@ -55,3 +55,19 @@ def test_matches_reference_sql(spark, name, folder):
     if name in ORDERED:
         # Full order where the sort key is unique; for ties, compare the sorted sets.
         assert len(got) == len(want)
+
+
+@pytest.mark.parametrize("name", ["iso_timestamp", "timestamp_to_date", "month_key", "conform_schema",
+                                  "analyze_tables", "monthly_cancellation_rate", "ingest_customer_signups",
+                                  "current_customer_profile"])
+def test_time_results_ignore_session_zone(spark, name):
+    root = data_dir("odd")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got_cols, got = spark_rows(job(name)(spark, root))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    want_cols, want = duck_rows(duck(root), reference_sql(name))
+    assert got_cols == want_cols
+    assert canonical(got) == canonical(want)
