@@ -25,7 +25,8 @@ def spark():
         "spark.driver.memory": "4g",
     })
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
