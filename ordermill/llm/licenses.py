@@ -58,21 +58,25 @@ def _respell(text: Column) -> Column:
                   EQUIVALENT_SPELLINGS.items(), text)
 
 
-def canonical_text(text: Column) -> Column:
+def _words(plain: Column) -> Column:
     """The canonical form of a whole text: lower-case words with single spaces between them."""
-    return F.trim(_respell(F.regexp_replace(F.replace(_plain(text), F.lit("\n"), F.lit(" ")), "  +", " ")))
+    return F.trim(_respell(F.regexp_replace(F.replace(plain, F.lit("\n"), F.lit(" ")), "  +", " ")))
 
 
-def canonical_digest(text: Column) -> Column:
-    """SHA-256 of the canonical form; null when no word is left."""
-    words = canonical_text(text)
-    return F.when(words != "", F.sha2(words, 256))
+def _digest(words: Column) -> Column:
+    """SHA-256 of canonical words; null when no word is left."""
+    return F.sha2(F.nullif(words, F.lit("")), 256)
+
 
+def _line_digests(plain: Column) -> Column:
+    """The digests of a text's lines, each once."""
+    lines = F.transform(F.split(_respell(plain), "\n"), F.trim)
+    return F.array_distinct(F.transform(F.filter(lines, lambda line: line != ""), lambda line: F.unhex(F.sha2(line, 256))))
 
-def line_digests(text: Column) -> Column:
-    """The canonical digests of a text's lines, each once."""
-    lines = F.transform(F.split(_respell(_plain(text)), "\n"), F.trim)
-    return F.array_distinct(F.transform(F.filter(lines, lambda line: line != ""), lambda line: F.sha2(line, 256)))
+
+def canonical_digest(text: Column) -> Column:
+    """SHA-256 of the canonical form of a whole text; null when it has no word."""
+    return _digest(_words(_plain(text)))
 
 
 def known_digests(known: DataFrame) -> DataFrame:
@@ -100,11 +104,13 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     digest and no licence. Rows that repeat are answered alike.
     """
     known = known_digests(known if known is not None else packaged_licenses(docs.sparkSession))
-    scanned = docs.select("doc_id", canonical_digest(F.col("text")).alias("digest"),
-                          F.coalesce(line_digests(F.col("text")), F.array().cast("array<string>")).alias("lines"))
-    scanned = stored(scanned.withColumn("row", F.xxhash64("doc_id", "digest", "lines")), "digests")
-    found = (scanned.select("doc_id", "row", F.explode("lines").alias("digest")).distinct()
-             .join(known, "digest").groupBy("row").agg(F.sort_array(F.collect_set("license")).alias("notices")))
+    plain = docs.select("doc_id", _plain(F.col("text")).alias("plain"))
+    scanned = stored(plain.select("doc_id", _digest(_words(F.col("plain"))).alias("digest"),
+                                  _line_digests(F.col("plain")).alias("lines"))
+                     .withColumn("row", F.xxhash64("doc_id", "digest")), "digests")
+    found = (scanned.select("row", F.explode("lines").alias("line"))
+             .join(known.select(F.unhex("digest").alias("line"), "license"), "line")
+             .groupBy("row").agg(F.sort_array(F.collect_set("license")).alias("notices")))
     return (scanned.join(known, "digest", "left").join(found, "row", "left")
             .select("doc_id", "digest", "license",
                     F.coalesce("notices", F.array().cast("array<string>")).alias("notices")))

@@ -110,6 +110,20 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copie
                          (F.col("whole") + F.col("extra")).alias("copies"))
 
 
+def mix_documents(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` as the mix takes them: each as often as ``mix_sources`` says, numbered in ``copy`` from 1.
+
+    Rows that share doc_id, source and text give their copies to one of them.
+    """
+    keys = ["_doc", "_source", "_hash"]
+    mixed = (mix_sources(docs, **options).groupBy(F.col("doc_id").alias("_doc"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"))
+             .agg(F.sum("copies").cast("int").alias("_copies")).where("_copies > 0"))
+    whole = docs.select(F.struct(*docs.columns).alias("_whole"), F.col("doc_id").alias("_d"), F.col("source").alias("_s"), F.xxhash64("text").alias("_h"))
+    same = F.col("_d").eqNullSafe(F.col("_doc")) & F.col("_s").eqNullSafe(F.col("_source")) & (F.col("_h") == F.col("_hash"))
+    return (whole.join(mixed, same).dropDuplicates(keys)
+            .select("_whole.*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy")))
+
+
 def mixed_words(spark: SparkSession, root: str) -> DataFrame:
     """For each document, the words that the mix takes from it, repeats counted."""
     mixed = mix_sources(read_table(spark, root, "documents"))
