@@ -13,7 +13,6 @@ of its band, not with all others, and similarities are computed from the whole t
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -90,72 +89,89 @@ def dart_signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray,
     return winner.reshape(sets, size)
 
 
-def _band_hashes(texts: list[bytes]) -> np.ndarray:
+def _band_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Number of shingles and band hashes of each text."""
     owner, shingles = shingle_hashes(texts)
     _, at, count = np.unique(mixed(shingles) + owner.astype(np.uint64) * U(0x9E3779B97F4A7C15), return_index=True, return_counts=True)
     signature = dart_signatures(owner[at], shingles[at], count.astype(float), len(texts), BANDS * ROWS)
     bands = np.zeros((len(texts), BANDS), dtype=np.uint64)
     for i in range(ROWS):
         bands = mixed(bands + signature[:, i::ROWS] + U(1) + np.arange(BANDS, dtype=np.uint64))
-    return bands.view(np.int64)
+    return np.bincount(owner, minlength=len(texts)), bands.view(np.int64)
 
 
 def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for first, texts in pieces(t.lower().encode() for t in batch["text"]):
             part = batch.iloc[first:first + len(texts)][["doc_id", "digest"]].copy()
-            part["bands"] = list(_band_hashes(texts))
+            part["shingles"], bands = _band_hashes(texts)
+            part["bands"] = list(bands)
             yield part
 
 
-def weighted_jaccard(left: str, right: str) -> float:
-    """Similarity of two texts as multisets of five-word shingles."""
-    owner, shingles = shingle_hashes([left.lower().encode(), right.lower().encode()])
-    a, b = (Counter(shingles[owner == i].tolist()) for i in (0, 1))
-    either = (a | b).total()
-    return (a & b).total() / either if either else 1.0
+def _numbered(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The owner of each shingle, and a hash of owner, shingle and which repeat of it that is."""
+    owner, shingles = shingle_hashes([t.lower().encode() for t in texts])
+    keys = mixed(shingles + mixed(owner.astype(np.uint64)))
+    order = np.argsort(keys)
+    keys, owner = keys[order], owner[order]
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    repeat = np.arange(len(keys)) - np.repeat(first, np.diff(first, append=len(keys)))
+    return owner, keys + mixed(repeat.astype(np.uint64))
+
+
+def weighted_jaccard(left: list[str], right: list[str]) -> np.ndarray:
+    """Similarity of each text of ``left`` to that at the same place of ``right``, as multisets of shingles."""
+    (owner, keys), (other, others) = _numbered(left), _numbered(right)
+    n = len(left)
+    shared = np.bincount(owner[np.isin(keys, others)], minlength=n)
+    either = np.bincount(owner, minlength=n) + np.bincount(other, minlength=n) - shared
+    return np.where(either > 0, shared / np.maximum(either, 1), 1.0)
 
 
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        batch["similar"] = [weighted_jaccard(x, y) >= SIMILARITY for x, y in zip(batch["text"], batch["leader_text"], strict=True)]
-        yield batch[["digest", "leader", "similar"]]
+        for first, texts in pieces((x + y).encode() for x, y in zip(batch["text"], batch["leader_text"], strict=True)):
+            part = batch.iloc[first:first + len(texts)]
+            found = part[["digest", "leader"]][weighted_jaccard(list(part["text"]), list(part["leader_text"])) >= SIMILARITY]
+            yield found.rename(columns={"digest": "a", "leader": "b"})
 
 
 def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs of text digests (a, b) that are similar; ``nodes`` has digest and bands.
+    """Pairs of text digests (a, b) that are similar; ``nodes`` has digest, shingles and bands.
 
-    The leader of a bucket is the text with the most company over all its buckets: among
-    edits of one original that is the original, which is closer to each edit than they are
-    to one another. A second leader is drawn by hash, another one in each bucket. Texts
-    like the leader are done; the others meet again among themselves until none is left.
+    Each round compares the texts of a bucket with its leaders. Texts like a leader are
+    done there; the others meet again with twice as many leaders, until each has met all
+    that are left. The leader is the text with the most company over all its buckets: among
+    edits of one original that is the original or the one nearest to it, which is closer to
+    most edits than they are to one another.
     """
-    buckets = nodes.select("digest", F.posexplode("bands").alias("band", "value"))
-    buckets = buckets.select("digest", F.xxhash64("band", "value").alias("bucket"))
+    buckets = nodes.select("digest", "shingles", F.posexplode("bands").alias("band", "value"))
+    buckets = buckets.select("digest", "shingles", F.xxhash64("band", "value").alias("bucket"))
     sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     buckets = stored(buckets.join(sizes, "bucket"), "buckets")
     company = buckets.groupBy("digest").agg(F.sum("size").alias("company"))
     texts = stored(texts.join(company.select("digest"), "digest", "left_semi").dropDuplicates(["digest"]), "texts")
     others = texts.select(F.col("digest").alias("leader"), F.col("text").alias("leader_text"))
-    buckets = buckets.drop("size").join(company, "digest")
-    tried = None
-    while True:
-        leaders = (buckets.groupBy("bucket").agg(F.max_by("digest", F.struct("company", "digest")).alias("leader"),
-                                                 F.max_by("digest", F.xxhash64("bucket", "digest")).alias("second"), F.count(F.lit(1)).alias("size"))
-                   .where("size > 1").drop("size"))
-        buckets = stored(buckets.join(leaders, "bucket"), "buckets")
-        if tried is not None and buckets.isEmpty():
-            return tried.where("similar").select(F.col("digest").alias("a"), F.col("leader").alias("b"))
-        pairs = (buckets.select("digest", F.explode(F.array("leader", "second")).alias("leader")).where("digest != leader")
-                 .select(F.greatest("digest", "leader").alias("digest"), F.least("digest", "leader").alias("leader")).distinct())
-        if tried is not None:
-            pairs = pairs.join(tried, ["digest", "leader"], "left_anti")
-        compared = stored(pairs.join(texts, "digest").join(others, "leader")
-                          .mapInPandas(_similar, "digest string, leader string, similar boolean"), "compared")
-        tried = compared if tried is None else tried.union(compared)
-        alike = tried.where("similar").select("digest", "leader")
-        alike = alike.union(alike.select("leader", "digest"))
-        buckets = (buckets.where("digest != leader").join(alike, ["digest", "leader"], "left_anti").select("digest", "bucket", "company"))
+    buckets = stored(buckets.drop("size").join(company, "digest"), "buckets")
+    near = F.least("shingles", "leader_shingles") >= SIMILARITY * F.greatest("shingles", "leader_shingles")
+    tried, links, leaders_each = None, None, 1
+    while tried is None or not buckets.isEmpty():
+        crowd = F.pmod(F.xxhash64("digest"), F.lit(leaders_each)).alias("crowd")
+        leaders = stored(buckets.groupBy("bucket", crowd).agg(F.max_by(F.struct("digest", "shingles"), F.struct("company", "digest")).alias("top"))
+                         .select("bucket", F.col("top.digest").alias("leader"), F.col("top.shingles").alias("leader_shingles")), "leaders")
+        met = buckets.join(leaders, "bucket").where((F.col("digest") != F.col("leader")) & near)
+        pairs = met.select(F.greatest("digest", "leader").alias("digest"), F.least("digest", "leader").alias("leader")).distinct()
+        pairs = stored(pairs if tried is None else pairs.join(tried, ["digest", "leader"], "left_anti"), "pairs")
+        alike = stored(pairs.join(texts, "digest").join(others, "leader").mapInPandas(_similar, "a string, b string"), "alike")
+        tried = pairs if tried is None else tried.union(pairs)
+        links = alike if links is None else links.union(alike)
+        either = links.union(links.select("b", "a")).toDF("digest", "leader")
+        done = met.join(either, ["digest", "leader"], "left_semi").select("bucket", "digest").union(leaders.select("bucket", "leader"))
+        left = buckets.join(done, ["bucket", "digest"], "left_anti")
+        crowded = left.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
+        buckets, leaders_each = stored(left.join(crowded, "bucket"), "buckets"), leaders_each * 2
+    return links
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -172,9 +188,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     digest = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.md5("text"))
     docs = docs.select("doc_id", "text", digest.alias("digest"))
     worded = docs.where("digest is not null")
-    signed = stored(worded.mapInPandas(_signed, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, digest string, bands array<bigint>"), "signed")
-    nodes = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "nodes")
-    links = _links(nodes.select("digest", "bands"), worded.select("digest", "text"))
+    signed = stored(worded.mapInPandas(_signed, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, digest string, shingles long, bands array<bigint>"), "signed")
+    nodes = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles"), F.first("bands").alias("bands")), "nodes")
+    links = _links(nodes.drop("doc_id"), worded.select("digest", "text"))
     names = nodes.select("digest", "doc_id")
     linked = components(links).withColumnRenamed("node", "digest")
     names = stored(names.join(linked, "digest", "left").withColumn("root", F.coalesce("root", "digest")), "names")
