@@ -28,7 +28,8 @@ from ordermill.llm.common import read_table, stored
 DEPTH = 7  # bytes of context
 ROOT = 2  # nearest bytes that choose a tree
 END = "\n"  # stands for the end of a text; no word holds it
-CHOICES = 300_000  # distinct bytes in context in one task, about
+WORDS = 100_000  # distinct words whose bytes make up a task, about
+FREQUENT = 50_000  # words whose codes are broadcast; all others are joined
 
 
 def _tokens(text: Column) -> Column:
@@ -121,12 +122,22 @@ def code_lengths(keys: np.ndarray, counts: np.ndarray, codes: np.ndarray, length
     return total
 
 
+def _byte_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        owner, keys = _bytes_in_context([w.encode() for w in batch["word"]])
+        counts = np.bincount((keys & np.uint64(255)).astype(np.int64), weights=batch["seen"].to_numpy(dtype=float)[owner], minlength=256)
+        yield pd.DataFrame({"byte": np.arange(256), "seen": counts.astype(np.int64)})
+
+
 def _training_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         owner, keys = _bytes_in_context([w.encode() for w in batch["word"]])
-        distinct, at = np.unique(keys, return_inverse=True)
-        counts = np.bincount(at, weights=batch["seen"].to_numpy(dtype=float)[owner])
-        yield pd.DataFrame({"key": distinct.view(np.int64), "seen": counts.astype(np.int64)})
+        yield _summed(keys, batch["seen"].to_numpy()[owner])
+
+
+def _summed(keys: np.ndarray, seen: np.ndarray) -> pd.DataFrame:
+    distinct, at = np.unique(keys, return_inverse=True)
+    return pd.DataFrame({"key": distinct.view(np.int64), "seen": np.bincount(at, weights=seen).astype(np.int64)})
 
 
 def _word_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,6 +148,7 @@ def _word_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _coder(codes: np.ndarray, lengths: np.ndarray):
     def code(trees: pd.DataFrame) -> pd.DataFrame:
+        trees = _summed(trees["key"].to_numpy().view(np.uint64), trees["seen"].to_numpy())
         keys = trees["key"].to_numpy().view(np.uint64)
         return pd.DataFrame({"key": trees["key"], "cost": code_lengths(keys, trees["seen"].to_numpy(dtype=float), codes, lengths)})
     return code
@@ -147,13 +159,11 @@ def score_words(words: DataFrame) -> DataFrame:
 
     ``token`` identifies the word, ``seen`` counts it in the training texts and may be 0.
     """
-    choices = stored(words.select("word", "seen").mapInPandas(_training_bytes, "key long, seen long")
-                     .groupBy("key").agg(F.sum("seen").alias("seen")), "choices")
-    frequent = choices.groupBy(F.col("key").bitwiseAND(255).alias("byte")).agg(F.sum("seen")).collect()  # 256 rows at most
-    codes = binary_codes(dict(map(tuple, frequent)))
-    deals = max(1, ceil(choices.count() / CHOICES))
+    frequent = words.mapInPandas(_byte_counts, "byte int, seen long").groupBy("byte").agg(F.sum("seen")).collect()  # 256 rows
+    deals = max(1, ceil(words.count() / WORDS))
     deal = F.pmod(F.xxhash64(F.shiftrightunsigned("key", 8 * (DEPTH + 1 - ROOT))), F.lit(deals))
-    coded = choices.groupBy(deal.alias("deal")).applyInPandas(_coder(*codes), "key long, cost double")
+    coded = (words.select("word", "seen").mapInPandas(_training_bytes, "key long, seen long").groupBy(deal.alias("deal"))
+             .applyInPandas(_coder(*binary_codes(dict(map(tuple, frequent)))), "key long, cost double"))
     costs = (words.select("word", "token").mapInPandas(_word_bytes, "token long, key long")
              .join(coded, "key").groupBy("token").agg(F.sum("cost").alias("cost")))
     return words.select("token", "seen").join(costs, "token")
@@ -175,19 +185,25 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     words = stored(tokens.groupBy("word").agg(F.count_if(~F.col("held_out")).alias("seen")).withColumn("token", F.xxhash64("word")), "words")
     seen, distinct = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0)).first()
     scored = stored(score_words(words), "scores")
-    times = F.col("times")
-    counted = (tokens.select("doc_id", "text_hash", "held_out", F.xxhash64("word").alias("token"), (F.col("word") == END).alias("end"))
-               .groupBy("doc_id", "text_hash", "held_out", "token", "end").agg(F.count(F.lit(1)).alias("times")))
+    frequent = F.broadcast(stored(scored.orderBy(F.col("seen").desc(), "token").limit(FREQUENT), "frequent"))
     base = F.log10((F.col("seen") + 1) / F.lit(float(seen + distinct + 1)))
+    sums = [F.sum(c).alias(c) for c in ("n", "ends", "known", "base", "cost")]
+    # Each text becomes one row for all its frequent words, and one for each other word.
+    parts = (tokens.select("doc_id", "text_hash", "held_out", F.xxhash64("word").alias("token"), (F.col("word") == END).cast("long").alias("ends"))
+             .join(frequent, "token", "left")
+             .select("doc_id", "text_hash", "held_out", F.when(F.col("cost").isNull(), F.col("token")).alias("rare"), F.lit(1).alias("n"), "ends",
+                     (F.col("seen") > 0).cast("long").alias("known"), base.alias("base"), "cost")
+             .groupBy("doc_id", "text_hash", "held_out", "rare").agg(*sums))
+    parts = stored(parts, "parts")
+    rare = (parts.where("rare is not null").drop("known", "base", "cost").join(scored.withColumnRenamed("token", "rare"), "rare")
+            .select("doc_id", "text_hash", "held_out", "n", "ends", F.when(F.col("seen") > 0, F.col("n")).otherwise(0).alias("known"),
+                    (F.col("n") * base).alias("base"), (F.col("n") * F.col("cost")).alias("cost")))
+    texts = parts.where("rare is null").drop("rare").unionByName(rare).groupBy("doc_id", "text_hash", "held_out").agg(*sums)
     # A row has one end, so the ends tell how many rows share a doc_id and text.
-    sums = (counted.join(scored, "token").groupBy("doc_id", "text_hash", "held_out")
-            .agg(F.sum(F.when(F.col("end"), times).otherwise(0)).alias("rows"), F.sum("times").alias("n"),
-                 F.sum(F.when(F.col("seen") > 0, times).otherwise(0)).alias("known"),
-                 F.sum(times * base).alias("base"), F.sum(times * F.col("cost")).alias("cost")))
-    return (sums.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
-            .select("doc_id", "held_out", F.expr("n div rows").alias("n_tokens"), F.expr("known div rows").alias("n_known"),
-                    F.lit(seen).cast("long").alias("train_tokens"), (F.col("base") / F.col("rows")).alias("base_score"),
-                    (F.col("cost") / F.col("rows")).alias("score")))
+    return (texts.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "ends")))
+            .select("doc_id", "held_out", F.expr("n div ends").alias("n_tokens"), F.expr("known div ends").alias("n_known"),
+                    F.lit(seen).cast("long").alias("train_tokens"), (F.col("base") / F.col("ends")).alias("base_score"),
+                    (F.col("cost") / F.col("ends")).alias("score")))
 
 
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
