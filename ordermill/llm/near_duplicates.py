@@ -7,8 +7,8 @@ stays. Two texts share it with a probability equal to their weighted Jaccard sim
 A text only needs the darts thrown up to a time at which about k log k of them have
 fallen, so the cost hardly depends on the signature's size.
 
-Texts that agree on a band of coordinates are candidates. Each is compared with a leader
-of its band, not with all others, and similarities are computed from the whole texts.
+Texts that agree on a band of coordinates are candidates. Each is compared with leaders of
+its bands, not with all others, and similarities are computed from the whole texts.
 """
 
 from __future__ import annotations
@@ -140,9 +140,9 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of text digests (a, b) that are similar; ``nodes`` has digest, shingles and bands.
 
-    Each round compares the texts of a bucket with its leaders. Texts like a leader are
-    done there; the others meet again with twice as many leaders, until each has met all
-    that are left. The leader is the text with the most company over all its buckets: among
+    Each round compares the texts of a bucket with its leaders. A text like any leader of
+    its buckets is linked and done; the others meet again with twice as many leaders, until
+    each is linked or has met all that are left. The leader is the text with the most company over all its buckets: among
     edits of one original that is the original or the one nearest to it, which is closer to
     most edits than they are to one another.
     """
@@ -166,9 +166,9 @@ def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
         alike = stored(pairs.join(texts, "digest").join(others, "leader").mapInPandas(_similar, "a string, b string"), "alike")
         tried = pairs if tried is None else tried.union(pairs)
         links = alike if links is None else links.union(alike)
-        either = links.union(links.select("b", "a")).toDF("digest", "leader")
-        done = met.join(either, ["digest", "leader"], "left_semi").select("bucket", "digest").union(leaders.select("bucket", "leader"))
-        left = buckets.join(done, ["bucket", "digest"], "left_anti")
+        linked = alike.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
+        left = (buckets.join(linked, "digest", "left_anti")
+                .join(leaders.select("bucket", F.col("leader").alias("digest")), ["bucket", "digest"], "left_anti"))
         crowded = left.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
         buckets, leaders_each = stored(left.join(crowded, "bucket"), "buckets"), leaders_each * 2
     return links
