@@ -74,19 +74,25 @@ def suffix_order(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
     Ranks of prefixes double in length until all differ. Equal suffixes stand by place.
     """
-    at, rank = np.arange(len(data)), data.astype(np.int64)
-    reach, longest = 1, int((ends - at).max(initial=0))
+    at, rank = np.arange(len(data)), np.zeros(len(data), dtype=np.int64)
+    reach, longest = 6, int((ends - at).max(initial=0))
+    for i in range(reach):  # nine bits for each byte: 0 after the end
+        inside = at + i < ends
+        rank <<= 9
+        rank[inside] |= data[at[inside] + i].astype(np.int64) + 1
+    order = np.argsort(rank)
+    rank[order] = np.cumsum(np.diff(rank[order], prepend=-1) != 0) - 1
     while True:
         follow = np.zeros(len(data), dtype=np.int64)
         inside = at + reach < ends
         follow[inside] = rank[at[inside] + reach] + 1
         key = (rank << 32) | follow
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         new = np.diff(key[order], prepend=-1) != 0
         rank[order] = np.cumsum(new) - 1
         reach *= 2
         if reach >= longest or new.all():
-            return order
+            return np.argsort((rank << 32) | at)
 
 
 def _common(data: np.ndarray, ends: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
