@@ -26,7 +26,7 @@ from ordermill.llm.hashing import U, mixed, pieces, word_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 24, 4  # a pair at similarity 0.8 misses every band once in 300,000 times
+BANDS, ROWS = 16, 3  # a pair at similarity 0.8 misses every band once in 100,000 times
 
 
 def shingle_hashes(texts: list[bytes], width: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +141,7 @@ def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of text digests (a, b) that are similar; ``nodes`` has digest, shingles and bands.
 
     Each round compares the texts of a bucket with its leaders. A text like any leader of
-    its buckets is linked and done; the others meet again with twice as many leaders, until
+    its buckets is linked and done; the others meet again with four times as many leaders, until
     each is linked or has met all that are left. The leader is the text with the most company over all its buckets: among
     edits of one original that is the original or the one nearest to it, which is closer to
     most edits than they are to one another.
@@ -170,7 +170,7 @@ def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
         left = (buckets.join(linked, "digest", "left_anti")
                 .join(leaders.select("bucket", F.col("leader").alias("digest")), ["bucket", "digest"], "left_anti"))
         crowded = left.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
-        buckets, leaders_each = stored(left.join(crowded, "bucket"), "buckets"), leaders_each * 2
+        buckets, leaders_each = stored(left.join(crowded, "bucket"), "buckets"), leaders_each * 4
     return links
 
 
