@@ -8,8 +8,9 @@ one row per partition, and a running total over that small table gives each
 partition's first number. Only the per-partition table is broadcast; its size is
 the partition count, not the data size.
 
-Numbering is deterministic when the sort key is unique, so a recomputed partition
-(after a lost executor) gets the same numbers.
+Range partitioning draws its bounds from a sample, and another evaluation may draw others.
+The tagged rows are therefore checkpointed once, and both the counts and the numbers come
+from those files, also after an executor is lost.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.session import work_root
+
 _POS_MASK = (1 << 33) - 1
 
 
@@ -41,6 +44,8 @@ def number_sorted(ranged: DataFrame, id_col: str, start_after: int | Column = 0)
     tagged = (ranged.withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright(F.col("_mid"), 33))
               .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_POS_MASK))))
+    work_root(ranged.sparkSession)  # names a checkpoint folder where a local session has none
+    tagged = tagged.checkpoint()
     # One row per partition: small and bounded by the partition count.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
