@@ -196,9 +196,14 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the texts that a classifier learned from ``labels`` calls toxic."""
+    """``docs`` without the texts that a classifier learned from ``labels`` calls toxic.
+
+    All stay when the labelled texts do not suffice to fit it.
+    """
     known = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     model = fit_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+    if model.trees is None:
+        return docs
     held = docs.withColumn("_whole", F.struct(*docs.columns)).select("_whole", "text")
     return model.score(held).where("predicted = 0").select("_whole.*")
 
