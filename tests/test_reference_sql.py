@@ -35,9 +35,8 @@ def job(name):
 
 
 # Jobs whose row order is part of the result.
-ORDERED = {"pending_orders", "category_revenue", "top_products", "loyal_customers",
-           "monthly_cancellation_rate", "country_order_value", "best_sellers", "table_row_counts",
-           "union_all", "top_k", "stream_monthly_cancellations"}
+ORDERED = {"monthly_cancellation_rate", "country_order_value", "table_row_counts", "sort_rows", "union_all",
+           "top_k", "stream_monthly_cancellations"}
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -53,8 +52,7 @@ def test_matches_reference_sql(spark, name, folder):
     assert got_cols == want_cols
     assert canonical(got) == canonical(want)
     if name in ORDERED:
-        # Full order where the sort key is unique; for ties, compare the sorted sets.
-        assert len(got) == len(want)
+        assert got == want
 
 
 @pytest.mark.parametrize("name", ["iso_timestamp", "timestamp_to_date", "month_key", "conform_schema",
