@@ -27,6 +27,7 @@ from ordermill.llm.hashing import U, mixed, pieces, word_hashes
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 3  # a pair at similarity 0.8 misses every band once in 100,000 times
+STRETCH = 1 + 1 / SIMILARITY + 1e-9  # largest sum of the stretches of two similar texts
 
 
 def shingle_hashes(texts: list[bytes], width: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -109,20 +110,21 @@ def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield part
 
 
-def _numbered(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The owner of each shingle, and a hash of owner, shingle and which repeat of it that is."""
+def _numbered(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The owner of each shingle, a hash of owner, shingle and which repeat of it that is, and one without the owner."""
     owner, shingles = shingle_hashes([t.lower().encode() for t in texts])
     keys = mixed(shingles + mixed(owner.astype(np.uint64)))
     order = np.argsort(keys)
-    keys, owner = keys[order], owner[order]
+    keys, owner, shingles = keys[order], owner[order], shingles[order]
     first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
     repeat = np.arange(len(keys)) - np.repeat(first, np.diff(first, append=len(keys)))
-    return owner, keys + mixed(repeat.astype(np.uint64))
+    repeat = mixed(repeat.astype(np.uint64))
+    return owner, keys + repeat, mixed(shingles + repeat)
 
 
 def weighted_jaccard(left: list[str], right: list[str]) -> np.ndarray:
     """Similarity of each text of ``left`` to that at the same place of ``right``, as multisets of shingles."""
-    (owner, keys), (other, others) = _numbered(left), _numbered(right)
+    (owner, keys, _), (other, others, _) = _numbered(left), _numbered(right)
     n = len(left)
     shared = np.bincount(owner[np.isin(keys, others)], minlength=n)
     either = np.bincount(owner, minlength=n) + np.bincount(other, minlength=n) - shared
@@ -137,12 +139,41 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield found.rename(columns={"digest": "a", "leader": "b"})
 
 
+def _shingle_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for first, texts in pieces(t.encode() for t in batch["text"]):
+            owner, _, keys = _numbered(list(batch["text"].iloc[first:first + len(texts)]))
+            yield pd.DataFrame({"node": batch["node"].to_numpy()[first + owner], "key": keys.view(np.int64)})
+
+
+def _possible(buckets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Rows of ``buckets`` whose text can still be like another of its bucket, with the column stretch.
+
+    Shingles that no other remaining text holds cannot be shared. If a text is ``stretch``
+    times as large as the rest of its shingles, the similarity of two texts is at most
+    1 / (stretch of one + stretch of the other - 1). So edits of one original that have each
+    changed much are told apart by one count of shingles, without meeting in pairs.
+    """
+    node = F.xxhash64("digest").alias("node")
+    keys = texts.join(buckets.select("digest").distinct(), "digest").select(node, "text").mapInPandas(_shingle_keys, "node long, key long")
+    own = (keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node")).where("n = 1")
+           .groupBy("node").agg(F.count(F.lit(1)).alias("own")))
+    shared = F.col("shingles") - F.coalesce("own", F.lit(0))
+    rows = (buckets.drop("stretch").withColumn("node", node).join(own, "node", "left").where(shared > 0)
+            .withColumn("stretch", F.col("shingles") / shared).drop("node", "own"))
+    rows = stored(rows, "buckets")
+    least = rows.groupBy("bucket").agg(F.min("stretch").alias("least")).where(2 * F.col("least") <= STRETCH)
+    rows = rows.join(least, "bucket").where(F.col("stretch") + F.col("least") <= STRETCH).drop("least")
+    crowded = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
+    return rows.join(crowded, "bucket")
+
+
 def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of text digests (a, b) that are similar; ``nodes`` has digest, shingles and bands.
 
     Each round compares the texts of a bucket with its leaders. A text like any leader of
-    its buckets is linked and done; the others meet again with four times as many leaders, until
-    each is linked or has met all that are left. The leader is the text with the most company over all its buckets: among
+    its buckets is linked and done; the others meet again with sixteen times as many leaders, until
+    each is linked or has met all that it can be like. The leader is the text with the most company over all its buckets: among
     edits of one original that is the original or the one nearest to it, which is closer to
     most edits than they are to one another.
     """
@@ -153,13 +184,15 @@ def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     company = buckets.groupBy("digest").agg(F.sum("size").alias("company"))
     texts = stored(texts.join(company.select("digest"), "digest", "left_semi").dropDuplicates(["digest"]), "texts")
     others = texts.select(F.col("digest").alias("leader"), F.col("text").alias("leader_text"))
-    buckets = stored(buckets.drop("size").join(company, "digest"), "buckets")
-    near = F.least("shingles", "leader_shingles") >= SIMILARITY * F.greatest("shingles", "leader_shingles")
+    buckets = stored(buckets.drop("size").join(company, "digest").withColumn("stretch", F.lit(1.0)), "buckets")
+    near = ((F.least("shingles", "leader_shingles") >= SIMILARITY * F.greatest("shingles", "leader_shingles"))
+            & (F.col("stretch") + F.col("leader_stretch") <= STRETCH))
     tried, links, leaders_each = None, None, 1
     while tried is None or not buckets.isEmpty():
         crowd = F.pmod(F.xxhash64("digest"), F.lit(leaders_each)).alias("crowd")
-        leaders = stored(buckets.groupBy("bucket", crowd).agg(F.max_by(F.struct("digest", "shingles"), F.struct("company", "digest")).alias("top"))
-                         .select("bucket", F.col("top.digest").alias("leader"), F.col("top.shingles").alias("leader_shingles")), "leaders")
+        leaders = stored(buckets.groupBy("bucket", crowd).agg(F.max_by(F.struct("digest", "shingles", "stretch"), F.struct("company", "digest")).alias("top"))
+                         .select("bucket", F.col("top.digest").alias("leader"), F.col("top.shingles").alias("leader_shingles"),
+                                 F.col("top.stretch").alias("leader_stretch")), "leaders")
         met = buckets.join(leaders, "bucket").where((F.col("digest") != F.col("leader")) & near)
         pairs = met.select(F.greatest("digest", "leader").alias("digest"), F.least("digest", "leader").alias("leader")).distinct()
         pairs = stored(pairs if tried is None else pairs.join(tried, ["digest", "leader"], "left_anti"), "pairs")
@@ -169,8 +202,7 @@ def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
         linked = alike.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
         left = (buckets.join(linked, "digest", "left_anti")
                 .join(leaders.select("bucket", F.col("leader").alias("digest")), ["bucket", "digest"], "left_anti"))
-        crowded = left.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
-        buckets, leaders_each = stored(left.join(crowded, "bucket"), "buckets"), leaders_each * 4
+        buckets, leaders_each = stored(_possible(left, texts), "buckets"), leaders_each * 16
     return links
 
 

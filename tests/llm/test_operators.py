@@ -62,6 +62,21 @@ def test_near_duplicates_share_a_group(spark):
     assert sorted(r.doc_id for r in near_duplicates.drop_near_duplicates(table(spark, texts)).collect()) == [0, 1, 4]
 
 
+def test_edits_far_from_their_original_still_find_their_own_copies(spark):
+    base = words(200, 6).split()
+    edits = []
+    for i in range(12):
+        edit = base.copy()
+        for at in random.Random(i).sample(range(0, 200, 6), 10):
+            edit[at] = f"edit{i}"
+        edits.append(edit)
+    again = edits[3].copy()
+    again[100] = "again"
+    texts = [" ".join(t) for t in [base, *edits, again]]
+    groups = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(table(spark, texts)).collect()}
+    assert groups == {**{i: i for i in range(13)}, 13: 4}
+
+
 def test_similarity_equals_brute_force():
     draw = random.Random(1)
     left, right = ([" ".join(draw.choice("ab") for _ in range(draw.randint(0, 30))) for _ in range(200)] for _ in range(2))
