@@ -165,26 +165,25 @@ def cascade_delete(db: Db, condition: Callable[[DataFrame], Column] | None = Non
 
 
 def cascade_delete_orders(db: Db, condition: Callable[[DataFrame], Column]) -> tuple[DataFrame, Db]:
-    """Delete the orders matching ``condition`` with their lines; customers are untouched."""
+    """Delete the orders matching ``condition`` with their lines; customers are untouched.
+
+    An order is chosen by its id: if any of its stored rows matches, all of them go.
+    """
     orders, items = db[ORDERS], db[ORDER_ITEMS]
-    removed_orders = orders.where(cond_true(condition(orders)))
-    removed_ids = removed_orders.select(F.col("id").alias("order_id"))
+    chosen = orders.where(condition(orders)).select("id").distinct()
+    removed_orders = orders.join(chosen, "id", "left_semi")
+    removed_ids = chosen.withColumnRenamed("id", "order_id")
     removed_lines = items.join(removed_ids, "order_id", "left_semi")
     removed = _stack([
         removed_orders.select(F.lit(ORDERS).alias("table_name"), F.col("id").alias("row_id")),
         removed_lines.select(F.lit(ORDER_ITEMS).alias("table_name"), F.col("id").alias("row_id")),
     ])
     remaining = dict(db)
-    remaining[ORDERS] = orders.where(~cond_true(condition(orders)))
+    remaining[ORDERS] = orders.join(chosen, "id", "left_anti")
     remaining[ORDER_ITEMS] = items.join(removed_ids, "order_id", "left_anti")
     return removed, remaining
 
 
-def cond_true(c: Column) -> Column:
-    """A condition with null read as false."""
-    return F.coalesce(c, F.lit(False))
-
-
 # Children that block deleting a parent row: parent table -> (child table, key column).
 RESTRICTING_CHILDREN = {
     PRODUCTS: (ORDER_ITEMS, "product_id"),

@@ -4,7 +4,7 @@ When the smaller side's estimated size is within the broadcast threshold it is
 broadcast, and skew cannot unbalance the join. Otherwise, since adaptive
 execution splits a skewed sort-merge partition only when its thresholds fire,
 hot keys are salted explicitly: the hot keys of
-the large side are found from a sample (at most ``max_keys`` of them, so only a
+the large side are found from a sample (at most 1 / ``share`` of them, so only a
 bounded list reaches the driver), each row with a hot key gets one of ``buckets``
 salts from a hash of the row, and the matching rows of the other side are
 replicated once per salt. Cold keys keep a single salt and join as usual. The
@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 SALT = "_salt"
 _UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
@@ -40,33 +39,16 @@ def fits_broadcast(df: DataFrame) -> bool:
     return limit > 0 and estimated_bytes(df) <= limit
 
 
-def _width(dtype: T.DataType) -> int:
-    """Rough bytes per value, for turning a size estimate into a row count."""
-    if isinstance(dtype, (T.IntegerType, T.DateType, T.FloatType)):
-        return 4
-    if isinstance(dtype, (T.StringType, T.BinaryType)):
-        return 20
-    if isinstance(dtype, T.BooleanType):
-        return 1
-    return 8
-
-
 def hot_keys(df: DataFrame, key: str, share: float = 0.01, sample_rows: int = 200_000,
-             max_keys: int = 100, seed: int = 17) -> list:
+             seed: int = 17) -> list:
     """Non-null keys holding at least ``share`` of the rows, estimated from a sample.
 
-    One pass over the key column: the sampling fraction comes from Catalyst's size
-    estimate (about ``sample_rows`` rows, more when the estimate is low; a count
-    when the plan has no estimate), and the
-    threshold from the sample's own size, summed over its distinct keys, which
-    are bounded by the sample. Returns at most ``max_keys`` keys, most frequent
-    first.
+    ``df`` is a scan of a stored table, possibly with fewer or computed columns, so that
+    counting its rows only reads file footers; about ``sample_rows`` rows are then drawn.
+    The threshold comes from the sample's own size. At most 1 / ``share`` keys can reach
+    it; they are returned most frequent first.
     """
-    row_bytes = max(1, sum(_width(f.dataType) for f in df.schema.fields))
-    size = estimated_bytes(df)
-    # An unknown size (Spark's default estimate is enormous) falls back to a count.
-    estimated_rows = max(1, df.count() if size >= 1 << 55 else size // row_bytes)
-    fraction = min(1.0, sample_rows / estimated_rows)
+    fraction = min(1.0, sample_rows / max(1, df.count()))
     sampled = df.select(key).where(F.col(key).isNotNull())
     if fraction < 1.0:
         sampled = sampled.sample(fraction=fraction, seed=seed)
@@ -74,22 +56,23 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01, sample_rows: int = 20
     sample_size = F.sum("_n").over(Window.partitionBy())
     rows = (per_key.select(key, "_n", sample_size.alias("_total"))
             .where((F.col("_n") >= F.col("_total") * F.lit(share)) & (F.col("_n") >= 2))
-            .orderBy(F.col("_n").desc()).limit(max_keys).collect())
+            .orderBy(F.col("_n").desc()).collect())
     return [r[key] for r in rows]
 
 
 def skew_join(large: DataFrame, small: DataFrame, key: str, how: str = "inner", buckets: int = 32,
-              share: float = 0.01, hot: list | None = None) -> DataFrame:
+              share: float = 0.01, hot: list | None = None, scan: DataFrame | None = None) -> DataFrame:
     """Join ``large`` to ``small`` on the column ``key`` (present in both), salting hot keys.
 
     A ``small`` side whose estimated size fits the broadcast threshold is broadcast
-    instead, with no hot-key search. Semi and anti joins keep their meaning with
-    any number of ``small`` rows per key, since each salted row meets every
-    replica of its key's rows only once per salt.
+    instead, with no hot-key search. Where ``large`` is itself a join, ``scan`` names the
+    stored table its keys come from, and hot keys are sought there. Semi and anti joins
+    keep their meaning with any number of ``small`` rows per key, since each salted row
+    meets every replica of its key's rows only once per salt.
     """
     if hot is None and fits_broadcast(small):
         return large.join(F.broadcast(small), key, how)
-    hot = hot_keys(large, key, share) if hot is None else hot
+    hot = hot_keys(large if scan is None else scan, key, share) if hot is None else hot
     if not hot:
         return large.join(small, key, how)
     is_hot = F.col(key).isin(hot)

@@ -49,7 +49,7 @@ def pending_orders(db: Db, status: str = "new") -> DataFrame:
     orders = db[ORDERS].join(statuses, "status_id")
     customers = db[CUSTOMERS].select(F.col("id").alias("customer_id"),
                                      F.col("name").alias("customer_name"), "email", "city")
-    return (skew_join(orders, customers, "customer_id")
+    return (skew_join(orders, customers, "customer_id", scan=db[ORDERS].select("customer_id"))
             .select(F.col("id").alias("order_id"), "customer_name", "email", "city",
                     "order_date", "status")
             .orderBy(F.col("order_date").asc_nulls_first(), F.col("order_id").asc()))

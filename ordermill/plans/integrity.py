@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.operators import integrity
 from ordermill.operators.keys import assign_ids as number_rows
 from ordermill.operators.signups import conform_signups
-from ordermill.schema import CUSTOMER_FEED, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from ordermill.schema import CUSTOMER_FEED, CUSTOMERS, ORDER_ITEMS, ORDER_STATUSES, ORDERS, PRODUCTS
 from ordermill.session import fresh_dir
 from ordermill.sources.tables import load_shop, scan_table
 from ordermill.sources.writers import write_tables
@@ -30,7 +30,7 @@ def integrity_gate(spark: SparkSession, root: str) -> DataFrame:
     """Violation counts per rule, table and column.
 
     A load calls ``integrity.enforce`` on these rows, which fails when any count is
-    above zero; see ``plans.loading``.
+    above zero; see ``plans.storage.load_if_clean``.
     """
     return integrity.violation_counts(load_shop(spark, root))
 
@@ -67,6 +67,20 @@ def cascade_delete(spark: SparkSession, root: str, target: str | None = None) ->
     return removed
 
 
+def cascade_delete_orders(spark: SparkSession, root: str, target: str | None = None, status: str = "cancelled") -> DataFrame:
+    """Delete the orders in one status with their lines, and nothing else.
+
+    The remaining orders and lines are written as new tables under ``target`` (a
+    fresh working folder by default); the removed rows are returned.
+    """
+    db = load_shop(spark, root, [ORDERS, ORDER_ITEMS])
+    statuses = scan_table(spark, root, ORDER_STATUSES).where(F.col("name") == status)
+    ids = [r.id for r in statuses.select("id").distinct().collect()]  # a fixed lookup of five rows
+    removed, remaining = integrity.cascade_delete_orders(db, lambda orders: orders["status_id"].isin(ids))
+    write_tables(remaining, target or fresh_dir(spark, "cascade-delete-orders"), [ORDERS, ORDER_ITEMS])
+    return removed
+
+
 def restricted_delete(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Delete the products whose id is a multiple of 7 unless order lines still use them.
 

@@ -215,8 +215,8 @@ def seed_dataset(spark: SparkSession, inputs: dict[str, DataFrame], target: str,
                  seed: int = gen.SEED, buckets: int | None = None) -> tuple[DataFrame, dict[str, float]]:
     """Generate, load, lay out, verify and analyse a shop database keyed by the inputs' ids.
 
-    Tables are written parents first (lookups, customers and products together,
-    then orders, then lines), each replacing an earlier copy, and the growing ones
+    Tables are written parents first (lookups and customers, then products and
+    orders, then lines), each replacing an earlier copy, and the growing ones
     go straight into their access layout (``sources.layout``): each table is
     written once. After loading, foreign keys are checked on the written
     tables and any orphan fails the job; then catalog statistics are computed.
@@ -228,19 +228,17 @@ def seed_dataset(spark: SparkSession, inputs: dict[str, DataFrame], target: str,
     counts: dict[str, int] = {}
     customers = gen.generate_customers(inputs[CUSTOMERS].select("id").distinct(), seed)
     products = gen.generate_products(inputs[PRODUCTS].select("id").distinct(), seed)
-    # Lookups, customers and products depend on no other table: written together,
-    # before the orders and lines that refer to them.
-    first = run_together([
-        lambda: write_lookups(spark, inputs, target).groupBy("lookup").count().collect(),
+    sizes, counts[CUSTOMERS] = run_together([
+        lambda: {r.lookup: r["count"] for r in write_lookups(spark, inputs, target).groupBy("lookup").count().collect()},
         lambda: snapshot.write_counted(customers, table_path(target, CUSTOMERS)),
-        lambda: layout.save_laid_out(spark, PRODUCTS, products, target, buckets, suffix)[1],
     ])
-    sizes = {r.lookup: r["count"] for r in first[0]}
     counts[ORDER_STATUSES], counts[CATEGORIES] = sizes.get("order_statuses", 0), sizes.get("categories", 0)
-    counts[CUSTOMERS], counts[PRODUCTS] = first[1], first[2]
     orders = gen.generate_orders(inputs[ORDERS].select("id").distinct(), scan_table(spark, target, CUSTOMERS, ["id"]),
                                  seed)
-    _, counts[ORDERS] = layout.save_laid_out(spark, ORDERS, orders, target, buckets, suffix)
+    counts[PRODUCTS], counts[ORDERS] = run_together([
+        lambda: layout.save_laid_out(spark, PRODUCTS, products, target, buckets, suffix)[1],
+        lambda: layout.save_laid_out(spark, ORDERS, orders, target, buckets, suffix)[1],
+    ])
     lines = gen.generate_order_items(scan_table(spark, target, ORDERS, ["id"]),
                                      scan_table(spark, target, PRODUCTS, ["id", "price"]), seed)
     _, counts[ORDER_ITEMS] = layout.save_laid_out(spark, ORDER_ITEMS, lines, target, buckets, suffix)
@@ -282,8 +280,8 @@ def generate_shop_dataset(spark: SparkSession, target: str, scale: float = 1.0,
     Ids are dense ranges from ``spark.range``, already split into ascending
     contiguous partitions, so customers, products and orders need no shuffle, order
     lines are numbered without one, and their product prices are recomputed from
-    the products' own draws instead of joined. No table reads another, so all six
-    are written at once, the growing ones in their access layout; then foreign
+    the products' own draws instead of joined. Parents are written before the tables
+    that refer to them, the growing ones in their access layout; then foreign
     keys are checked on the written tables and statistics computed.
     """
     timings: dict[str, float] = {}
@@ -298,7 +296,6 @@ def generate_shop_dataset(spark: SparkSession, target: str, scale: float = 1.0,
     ids = {t: spark.range(1, c + 1, numPartitions=parts) for t, c in n.items()}
     orders = gen.generate_orders(ids[ORDERS], None, seed, customer_count=n[CUSTOMERS])
     lines = gen.generate_dense_order_items(ids[ORDERS].select(F.col("id").alias("order_id")), n[PRODUCTS], seed)
-    # With dense ids no table reads another, so all six are written together.
     writes = {
         ORDER_STATUSES: lambda: snapshot.write_counted(lookups[ORDER_STATUSES], table_path(target, ORDER_STATUSES)),
         CATEGORIES: lambda: snapshot.write_counted(lookups[CATEGORIES], table_path(target, CATEGORIES)),
@@ -309,7 +306,9 @@ def generate_shop_dataset(spark: SparkSession, target: str, scale: float = 1.0,
         ORDERS: lambda: layout.save_laid_out(spark, ORDERS, orders, target, buckets, suffix)[1],
         ORDER_ITEMS: lambda: layout.save_laid_out(spark, ORDER_ITEMS, lines, target, buckets, suffix)[1],
     }
-    counts = dict(zip(writes, run_together(list(writes.values()))))
+    counts = {}
+    for level in ([ORDER_STATUSES, CATEGORIES, CUSTOMERS], [PRODUCTS, ORDERS], [ORDER_ITEMS]):
+        counts |= dict(zip(level, run_together([writes[t] for t in level])))
     timings["generate_load_layout"] = time.perf_counter() - started
 
     t = time.perf_counter()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -61,6 +62,8 @@ def work_root(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir adds a per-application sub-folder; use its parent.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not re.match(r"local(\[|$)", conf.get("spark.master", "")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="ordermill-")
     spark.sparkContext.setCheckpointDir(root)
     return root

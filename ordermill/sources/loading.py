@@ -15,7 +15,7 @@ _SUCCESS = "_SUCCESS"
 
 
 def bulk_append(spark: SparkSession, rows: DataFrame, target: str, load_id: str, staging: str,
-                batch_rows: int = 5000, max_commits: int = 64, order_by: list[str] | None = None,
+                batch_rows: int = 5000, commit_batches: int = 2000, order_by: list[str] | None = None,
                 columns: list[str] | None = None) -> tuple[int, int]:
     """Append ``rows`` to the table folder ``target`` in whole batches of ``batch_rows``.
 
@@ -23,8 +23,8 @@ def bulk_append(spark: SparkSession, rows: DataFrame, target: str, load_id: str,
     identical rows are interchangeable and the numbering is repeatable) and staged
     once; row k belongs to batch (k - 1) div ``batch_rows``. A unique ``order_by``
     such as the storage position also lets the range partitioning split a row
-    that is stored a huge number of times. ``columns`` are the ones appended. Consecutive batches are committed together,
-    at most ``max_commits`` commits per load, each as one Spark write into its own
+    that is stored a huge number of times. ``columns`` are the ones appended. Always ``commit_batches``
+    consecutive batches are committed together, as one Spark write into their own
     sub-folder ``load_chunk=<load_id>-<n>``; a commit is complete when its
     ``_SUCCESS`` marker exists. A rerun with the same ``load_id`` skips complete
     commits and rewrites (overwrites) an incomplete one, so no batch is appended
@@ -42,12 +42,11 @@ def bulk_append(spark: SparkSession, rows: DataFrame, target: str, load_id: str,
     staged = spark.read.parquet(staging)
     total = int(staged.agg(F.max("_row")).first()[0] or 0)
     batches = math.ceil(total / batch_rows)
-    per_commit = max(1, math.ceil(batches / max_commits))
-    for commit in range(math.ceil(batches / per_commit)):
+    for commit in range(math.ceil(batches / commit_batches)):
         folder = f"{target}/{CHUNK_COLUMN}={load_id}-{commit:05d}"
         if fs.exists(spark, f"{folder}/{_SUCCESS}"):
             continue
-        lo, hi = commit * per_commit, (commit + 1) * per_commit
+        lo, hi = commit * commit_batches, (commit + 1) * commit_batches
         (staged.where((F.col("_batch") >= lo) & (F.col("_batch") < hi))
          .sortWithinPartitions("_row").select(*cols)
          .write.mode("overwrite").parquet(folder))

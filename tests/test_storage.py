@@ -87,18 +87,16 @@ def test_bulk_append_resumes_without_doubling(spark, scratch_dir):
     lines = scan_table(spark, ODD, ORDER_ITEMS)
     n = lines.count()
     target = f"{scratch_dir}/lines"
-    loaded, total = loading.bulk_append(spark, lines, target, "load1", f"{scratch_dir}/stage1", 5000, 8)
+    loaded, total = loading.bulk_append(spark, lines, target, "load1", f"{scratch_dir}/stage1", 500, 8)
     assert (loaded, total) == (n, n)
     chunks = sorted(p for p in os.listdir(target) if p.startswith("load_chunk="))
-    batches = -(-n // 5000)
-    per_commit = -(-batches // 8)
-    assert len(chunks) == -(-batches // per_commit)
+    assert len(chunks) == -(-n // (500 * 8)) > 1
     # A stop before the last commit finished: its folder holds no completion marker.
     os.remove(os.path.join(target, chunks[-1], "_SUCCESS"))
-    loaded, total = loading.bulk_append(spark, lines, target, "load1", f"{scratch_dir}/stage1", 5000, 8)
+    loaded, total = loading.bulk_append(spark, lines, target, "load1", f"{scratch_dir}/stage1", 500, 8)
     assert (loaded, total) == (n, n)
     # A second load appends on top of the first.
-    loaded, total = loading.bulk_append(spark, lines, target, "load2", f"{scratch_dir}/stage2", 5000, 8)
+    loaded, total = loading.bulk_append(spark, lines, target, "load2", f"{scratch_dir}/stage2", 500, 8)
     assert (loaded, total) == (n, 2 * n)
     back = spark.read.schema(SCHEMAS[ORDER_ITEMS]).parquet(target).select(*SCHEMAS[ORDER_ITEMS].fieldNames())
     assert back.exceptAll(lines.unionAll(lines)).count() == 0
