@@ -4,6 +4,9 @@ A corpus does not fit one index, so texts are cut where equal strings are cut al
 every window of the wanted length, the 32 bytes with the smallest hash are its mark.
 Neighbouring windows with one mark form a segment. Equal windows have equal marks, so
 repeats are only to be sought among the segments of a mark, and equal segments count once.
+Around its mark, a window reaches at least half its other bytes to the left or to the right.
+So segments that share a window also share one of these two sides, and segments that share
+neither with another are left out: most have no more than a common phrase as their mark.
 
 Segments that differ but share a mark go into one index: their Burrows-Wheeler transform,
 compressed into runs. Only at the ends of a run must the longest match of a suffix be
@@ -31,7 +34,7 @@ _PLACE = (1 << 22) - 1
 
 
 def _segments(texts: list[bytes], width: int) -> pd.DataFrame:
-    """Segments of texts: index of the text, at, size, mark and a hash of the content."""
+    """Segments of texts: index of the text, at, size, mark and hashes of the content and of both sides (0: not in it)."""
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
     lengths = np.array([len(t) for t in texts])
     windows = np.maximum(lengths - width + 1, 0)
@@ -39,7 +42,7 @@ def _segments(texts: list[bytes], width: int) -> pd.DataFrame:
     offset = np.cumsum(lengths) - lengths
     start = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows) + offset[owner]
     if not len(start):
-        return pd.DataFrame({"text": [], "at": [], "size": [], "mark": [], "content": []}, dtype=np.int64)
+        return pd.DataFrame({"text": [], "at": [], "size": [], "mark": [], "content": [], "left": [], "right": []}, dtype=np.int64)
     every = np.arange(len(data) - MARK + 1)
     marks = run_hashes(data, every, every + MARK)
     least, reach, span = (marks & ~U(_PLACE)) | every.astype(np.uint64), 1, width - MARK + 1
@@ -50,8 +53,11 @@ def _segments(texts: list[bytes], width: int) -> pd.DataFrame:
     first = np.flatnonzero(np.diff(place, prepend=-1))
     last = np.append(first[1:], len(place)) - 1
     begin, end = start[first], start[last] + width
+    side, middle = ceil((width - MARK) / 2), place[first]
+    left = np.where(middle - side >= begin, run_hashes(data, np.maximum(middle - side, begin), middle + MARK), U(0))
+    right = np.where(middle + MARK + side <= end, run_hashes(data, middle, np.minimum(middle + MARK + side, end)), U(0))
     return pd.DataFrame({"text": owner[first], "at": begin - offset[owner[first]], "size": end - begin, "mark": marks[place[first]].view(np.int64),
-                         "content": run_hashes(data, begin, end).view(np.int64)})
+                         "content": run_hashes(data, begin, end).view(np.int64), "left": left.view(np.int64), "right": right.view(np.int64)})
 
 
 def _cut(width: int):
@@ -65,7 +71,7 @@ def _cut(width: int):
                 row = found["text"].to_numpy() + first
                 found["digest"] = batch["digest"].to_numpy()[np.array([p[0] for p in parts])[row]]
                 found["at"] += np.array([p[1] for p in parts])[row]
-                yield found[["digest", "at", "size", "mark", "content"]]
+                yield found[["digest", "at", "size", "mark", "content", "left", "right"]]
     return cut
 
 
@@ -168,11 +174,15 @@ def repeated_spans(texts: DataFrame, width: int = 400) -> DataFrame:
 
     ``texts`` has digest (of the text) and text, neither null. Spans may overlap.
     """
-    segments = stored(texts.mapInPandas(_cut(width), "digest binary, at long, size long, mark long, content long"), "segments")
-    contents = segments.groupBy("mark", "content").agg(F.count(F.lit(1)).alias("places"), F.min(F.struct("digest", "at", "size")).alias("sample"))
+    segments = stored(texts.mapInPandas(_cut(width), "digest binary, at long, size long, mark long, content long, left long, right long"), "segments")
+    contents = segments.groupBy("mark", "content").agg(F.count(F.lit(1)).alias("places"), F.min(F.struct("digest", "at", "size")).alias("sample"),
+                                                          F.min("left").alias("left"), F.min("right").alias("right"))
     contents = stored(contents, "contents")
-    shared = contents.groupBy("mark").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    mixed_marks = contents.join(shared, "mark")
+    sides = contents.select("mark", "content", F.explode(F.array("left", "right")).alias("side")).where("side != 0")
+    met = sides.groupBy("side").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b").select("side")
+    alike = stored(sides.join(met, "side").select("mark", "content").distinct(), "alike")
+    shared = alike.groupBy("mark").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    mixed_marks = contents.join(alike, ["mark", "content"])
     wanted = mixed_marks.groupBy("sample.digest").agg(F.collect_list(F.struct("mark", "content", "sample.at", "sample.size")).alias("wanted"))
     samples = (texts.join(wanted, "digest").dropDuplicates(["digest"]).select("text", "wanted")
                .mapInPandas(_fetch, "mark long, content long, bytes binary").join(shared, "mark"))
