@@ -27,6 +27,9 @@ from ordermill.llm.hashing import U, mixed, pieces, word_hashes
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 3  # a pair at similarity 0.8 misses every band once in 100,000 times
+SKETCH = 512  # bits; two texts at similarity 0.8 differ in a tenth of them
+APART = 85  # differing bits from which a pair is not compared whole; at 0.8 that many come once in 100,000 times
+MORE_LEADERS = 1 << 16  # times as many in each further round
 STRETCH = 1 + 1 / SIMILARITY + 1e-9  # largest sum of the stretches of two similar texts
 
 
@@ -90,15 +93,20 @@ def dart_signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray,
     return winner.reshape(sets, size)
 
 
-def _band_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Number of shingles and band hashes of each text."""
+def _signatures(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Number of shingles and signature of each text."""
     owner, shingles = shingle_hashes(texts)
     _, at, count = np.unique(mixed(shingles) + owner.astype(np.uint64) * U(0x9E3779B97F4A7C15), return_index=True, return_counts=True)
-    signature = dart_signatures(owner[at], shingles[at], count.astype(float), len(texts), BANDS * ROWS)
+    return np.bincount(owner, minlength=len(texts)), dart_signatures(owner[at], shingles[at], count.astype(float), len(texts), size)
+
+
+def _band_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Number of shingles and band hashes of each text."""
+    shingles, signature = _signatures(texts, BANDS * ROWS)
     bands = np.zeros((len(texts), BANDS), dtype=np.uint64)
     for i in range(ROWS):
         bands = mixed(bands + signature[:, i::ROWS] + U(1) + np.arange(BANDS, dtype=np.uint64))
-    return np.bincount(owner, minlength=len(texts)), bands.view(np.int64)
+    return shingles, bands.view(np.int64)
 
 
 def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,6 +154,15 @@ def _shingle_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"node": batch["node"].to_numpy()[first + owner], "key": keys.view(np.int64)})
 
 
+def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One bit of each coordinate of a long signature, as an array of 64-bit values."""
+    for batch in batches:
+        for first, texts in pieces(t.lower().encode() for t in batch["text"]):
+            bits = mixed(_signatures(texts, SKETCH)[1]) >> U(63)
+            words = np.packbits(bits.astype(np.uint8), axis=1).view(np.int64)
+            yield pd.DataFrame({"digest": batch["digest"].to_numpy()[first:first + len(texts)], "sketch": list(words)})
+
+
 def _possible(buckets: DataFrame, texts: DataFrame) -> DataFrame:
     """Rows of ``buckets`` whose text can still be like another of its bucket, with the column stretch.
 
@@ -172,8 +189,9 @@ def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of text digests (a, b) that are similar; ``nodes`` has digest, shingles and bands.
 
     Each round compares the texts of a bucket with its leaders. A text like any leader of
-    its buckets is linked and done; the others meet again with sixteen times as many leaders, until
-    each is linked or has met all that it can be like. The leader is the text with the most company over all its buckets: among
+    its buckets is linked and done; the others meet again with 65,536 times as many leaders,
+    until each is linked or has met all that it can be like. These get sketches, longer
+    signatures of one bit a coordinate, so that only likely pairs are compared whole. The leader is the text with the most company over all its buckets: among
     edits of one original that is the original or the one nearest to it, which is closer to
     most edits than they are to one another.
     """
@@ -187,12 +205,13 @@ def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     buckets = stored(buckets.drop("size").join(company, "digest").withColumn("stretch", F.lit(1.0)), "buckets")
     near = ((F.least("shingles", "leader_shingles") >= SIMILARITY * F.greatest("shingles", "leader_shingles"))
             & (F.col("stretch") + F.col("leader_stretch") <= STRETCH))
-    tried, links, leaders_each = None, None, 1
+    apart = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("leader_sketch")[i])) for i in range(SKETCH // 64))
+    tried, links, leaders_each, sketch = None, None, 1, []
     while tried is None or not buckets.isEmpty():
         crowd = F.pmod(F.xxhash64("digest"), F.lit(leaders_each)).alias("crowd")
-        leaders = stored(buckets.groupBy("bucket", crowd).agg(F.max_by(F.struct("digest", "shingles", "stretch"), F.struct("company", "digest")).alias("top"))
+        leaders = stored(buckets.groupBy("bucket", crowd).agg(F.max_by(F.struct("digest", "shingles", "stretch", *sketch), F.struct("company", "digest")).alias("top"))
                          .select("bucket", F.col("top.digest").alias("leader"), F.col("top.shingles").alias("leader_shingles"),
-                                 F.col("top.stretch").alias("leader_stretch")), "leaders")
+                                 F.col("top.stretch").alias("leader_stretch"), *[F.col(f"top.{c}").alias(f"leader_{c}") for c in sketch]), "leaders")
         met = buckets.join(leaders, "bucket").where((F.col("digest") != F.col("leader")) & near)
         pairs = met.select(F.greatest("digest", "leader").alias("digest"), F.least("digest", "leader").alias("leader")).distinct()
         pairs = stored(pairs if tried is None else pairs.join(tried, ["digest", "leader"], "left_anti"), "pairs")
@@ -202,7 +221,13 @@ def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
         linked = alike.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
         left = (buckets.join(linked, "digest", "left_anti")
                 .join(leaders.select("bucket", F.col("leader").alias("digest")), ["bucket", "digest"], "left_anti"))
-        buckets, leaders_each = stored(_possible(left, texts), "buckets"), leaders_each * 16
+        buckets = _possible(left, texts)
+        if not sketch:
+            sketch, near = ["sketch"], near & (apart < APART)
+            rest = stored(buckets, "buckets")
+            sketches = texts.join(rest.select("digest").distinct(), "digest").select("digest", "text").mapInPandas(_sketched, "digest string, sketch array<bigint>")
+            buckets = rest.join(sketches, "digest")
+        buckets, leaders_each = stored(buckets, "buckets"), leaders_each * MORE_LEADERS
     return links
 
 
