@@ -7,8 +7,9 @@ stays. Two texts share it with a probability equal to their weighted Jaccard sim
 A text only needs the darts thrown up to a time at which about k log k of them have
 fallen, so the cost hardly depends on the signature's size.
 
-Texts that agree on a band of coordinates are candidates. Each is compared with leaders of
-its bands, not with all others, and similarities are computed from the whole texts.
+Texts that agree on a band of coordinates are candidates. Each is compared with the leaders
+of its bands, then with those others that no chain of similar texts connects it to yet.
+Similarities are computed from the whole texts.
 """
 
 from __future__ import annotations
@@ -29,7 +30,6 @@ SIMILARITY = 0.8
 BANDS, ROWS = 16, 3  # a pair at similarity 0.8 misses every band once in 100,000 times
 SKETCH = 512  # bits; two texts at similarity 0.8 differ in a tenth of them
 APART = 85  # differing bits from which a pair is not compared whole; at 0.8 that many come once in 100,000 times
-MORE_LEADERS = 1 << 16  # times as many in each further round
 STRETCH = 1 + 1 / SIMILARITY + 1e-9  # largest sum of the stretches of two similar texts
 
 
@@ -163,8 +163,14 @@ def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"digest": batch["digest"].to_numpy()[first:first + len(texts)], "sketch": list(words)})
 
 
-def _possible(buckets: DataFrame, texts: DataFrame) -> DataFrame:
-    """Rows of ``buckets`` whose text can still be like another of its bucket, with the column stretch.
+def _divided(rows: DataFrame) -> DataFrame:
+    """Rows of those buckets that hold texts of more than one component."""
+    buckets = rows.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select("bucket")
+    return rows.join(buckets, "bucket")
+
+
+def _possible(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Rows whose text can still be like one of another component in its bucket, with the column stretch.
 
     Shingles that no other remaining text holds cannot be shared. If a text is ``stretch``
     times as large as the rest of its shingles, the similarity of two texts is at most
@@ -172,28 +178,27 @@ def _possible(buckets: DataFrame, texts: DataFrame) -> DataFrame:
     changed much are told apart by one count of shingles, without meeting in pairs.
     """
     node = F.xxhash64("digest").alias("node")
-    keys = texts.join(buckets.select("digest").distinct(), "digest").select(node, "text").mapInPandas(_shingle_keys, "node long, key long")
+    keys = texts.join(rows.select("digest").distinct(), "digest").select(node, "text").mapInPandas(_shingle_keys, "node long, key long")
     own = (keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node")).where("n = 1")
            .groupBy("node").agg(F.count(F.lit(1)).alias("own")))
     shared = F.col("shingles") - F.coalesce("own", F.lit(0))
-    rows = (buckets.drop("stretch").withColumn("node", node).join(own, "node", "left").where(shared > 0)
+    rows = (rows.withColumn("node", node).join(own, "node", "left").where(shared > 0)
             .withColumn("stretch", F.col("shingles") / shared).drop("node", "own"))
     rows = stored(rows, "buckets")
-    least = rows.groupBy("bucket").agg(F.min("stretch").alias("least")).where(2 * F.col("least") <= STRETCH)
-    rows = rows.join(least, "bucket").where(F.col("stretch") + F.col("least") <= STRETCH).drop("least")
-    crowded = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
-    return rows.join(crowded, "bucket")
+    least = rows.groupBy("bucket").agg(F.min("stretch").alias("least"))
+    return _divided(rows.join(least, "bucket").where(F.col("stretch") + F.col("least") <= STRETCH).drop("least"))
 
 
 def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs of text digests (a, b) that are similar; ``nodes`` has digest, shingles and bands.
-
-    Each round compares the texts of a bucket with its leaders. A text like any leader of
-    its buckets is linked and done; the others meet again with 65,536 times as many leaders,
-    until each is linked or has met all that it can be like. These get sketches, longer
-    signatures of one bit a coordinate, so that only likely pairs are compared whole. The leader is the text with the most company over all its buckets: among
-    edits of one original that is the original or the one nearest to it, which is closer to
-    most edits than they are to one another.
+    """Pairs of text digests (a, b) that are similar and connect all texts that similar pairs connect.
+
+    ``nodes`` has digest, shingles and bands. First the texts of a bucket are compared with
+    its leader, the text with the most company over all its buckets: among edits of one
+    original that is the original or the one nearest to it. Most large groups are connected
+    then. A linked text can still be what connects another to the group, so it stays; only
+    pairs that are connected already need no comparison. In each bucket, the texts outside
+    its largest component then meet all texts of other components. Sketches, longer
+    signatures of one bit a coordinate, leave only likely pairs to compare whole.
     """
     buckets = nodes.select("digest", "shingles", F.posexplode("bands").alias("band", "value"))
     buckets = buckets.select("digest", "shingles", F.xxhash64("band", "value").alias("bucket"))
@@ -202,33 +207,30 @@ def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     company = buckets.groupBy("digest").agg(F.sum("size").alias("company"))
     texts = stored(texts.join(company.select("digest"), "digest", "left_semi").dropDuplicates(["digest"]), "texts")
     others = texts.select(F.col("digest").alias("leader"), F.col("text").alias("leader_text"))
-    buckets = stored(buckets.drop("size").join(company, "digest").withColumn("stretch", F.lit(1.0)), "buckets")
-    near = ((F.least("shingles", "leader_shingles") >= SIMILARITY * F.greatest("shingles", "leader_shingles"))
-            & (F.col("stretch") + F.col("leader_stretch") <= STRETCH))
+
+    def alike(met: DataFrame) -> DataFrame:
+        pairs = stored(met.select(F.greatest("digest", "leader").alias("digest"), F.least("digest", "leader").alias("leader")).distinct(), "pairs")
+        return stored(pairs.join(texts, "digest").join(others, "leader").mapInPandas(_similar, "a string, b string"), "alike")
+
+    near = F.least("shingles", "leader_shingles") >= SIMILARITY * F.greatest("shingles", "leader_shingles")
+    leaders = stored(buckets.join(company, "digest").groupBy("bucket").agg(F.max_by(F.struct("digest", "shingles"), F.struct("company", "digest")).alias("top"))
+                     .select("bucket", F.col("top.digest").alias("leader"), F.col("top.shingles").alias("leader_shingles")), "leaders")
+    links = alike(buckets.join(leaders, "bucket").where((F.col("digest") != F.col("leader")) & near))
+
+    # Each leader has met its whole bucket.
+    rows = (buckets.drop("size").join(leaders.select("bucket", F.col("leader").alias("digest")), ["bucket", "digest"], "left_anti")
+            .join(components(links).withColumnRenamed("node", "digest"), "digest", "left").withColumn("root", F.coalesce("root", "digest")))
+    rows = stored(_possible(stored(_divided(rows), "buckets"), texts), "buckets")
+    sketches = texts.join(rows.select("digest").distinct(), "digest").select("digest", "text").mapInPandas(_sketched, "digest string, sketch array<bigint>")
+    rows = stored(rows.join(sketches, "digest"), "buckets")
+    largest = (rows.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("size"))
+               .groupBy("bucket").agg(F.max_by("root", F.struct("size", "root")).alias("largest")))
+    rows = rows.join(largest, "bucket").withColumn("outside", F.col("root") != F.col("largest")).drop("largest")
+    partners = rows.select("bucket", *[F.col(c).alias(f"leader_{c}") for c in ("root", "shingles", "stretch", "sketch", "outside")], F.col("digest").alias("leader"))
     apart = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("leader_sketch")[i])) for i in range(SKETCH // 64))
-    tried, links, leaders_each, sketch = None, None, 1, []
-    while tried is None or not buckets.isEmpty():
-        crowd = F.pmod(F.xxhash64("digest"), F.lit(leaders_each)).alias("crowd")
-        leaders = stored(buckets.groupBy("bucket", crowd).agg(F.max_by(F.struct("digest", "shingles", "stretch", *sketch), F.struct("company", "digest")).alias("top"))
-                         .select("bucket", F.col("top.digest").alias("leader"), F.col("top.shingles").alias("leader_shingles"),
-                                 F.col("top.stretch").alias("leader_stretch"), *[F.col(f"top.{c}").alias(f"leader_{c}") for c in sketch]), "leaders")
-        met = buckets.join(leaders, "bucket").where((F.col("digest") != F.col("leader")) & near)
-        pairs = met.select(F.greatest("digest", "leader").alias("digest"), F.least("digest", "leader").alias("leader")).distinct()
-        pairs = stored(pairs if tried is None else pairs.join(tried, ["digest", "leader"], "left_anti"), "pairs")
-        alike = stored(pairs.join(texts, "digest").join(others, "leader").mapInPandas(_similar, "a string, b string"), "alike")
-        tried = pairs if tried is None else tried.union(pairs)
-        links = alike if links is None else links.union(alike)
-        linked = alike.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-        left = (buckets.join(linked, "digest", "left_anti")
-                .join(leaders.select("bucket", F.col("leader").alias("digest")), ["bucket", "digest"], "left_anti"))
-        buckets = _possible(left, texts)
-        if not sketch:
-            sketch, near = ["sketch"], near & (apart < APART)
-            rest = stored(buckets, "buckets")
-            sketches = texts.join(rest.select("digest").distinct(), "digest").select("digest", "text").mapInPandas(_sketched, "digest string, sketch array<bigint>")
-            buckets = rest.join(sketches, "digest")
-        buckets, leaders_each = stored(buckets, "buckets"), leaders_each * MORE_LEADERS
-    return links
+    once = ~F.col("leader_outside") | (F.col("digest") > F.col("leader"))
+    return links.union(alike(rows.where("outside").join(partners, "bucket").where(
+        (F.col("root") != F.col("leader_root")) & once & near & (F.col("stretch") + F.col("leader_stretch") <= STRETCH) & (apart < APART))))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

@@ -77,6 +77,25 @@ def test_edits_far_from_their_original_still_find_their_own_copies(spark):
     assert groups == {**{i: i for i in range(13)}, 13: 4}
 
 
+def test_groups_of_edited_edits_equal_all_pairs(spark):
+    draw = random.Random(8)
+    texts = [words(200, 8).split()]
+    for i in range(250):
+        edit = (draw.choice(texts) if i % 2 else texts[0]).copy()
+        for at in draw.sample(range(200), draw.randint(1, 8)):
+            edit[at] = f"edit{i}"
+        texts.append(edit)
+    shingles = [{tuple(t[i:i + 5]) for i in range(196)} for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(shingles):
+        for j, b in enumerate(shingles[:i]):
+            if group[i] != group[j] and len(a & b) >= 0.8 * len(a | b):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    found = near_duplicates.near_duplicate_groups(table(spark, [" ".join(t) for t in texts])).collect()
+    assert {r.doc_id: r.group_id for r in found} == dict(enumerate(group))
+
+
 def test_similarity_equals_brute_force():
     draw = random.Random(1)
     left, right = ([" ".join(draw.choice("ab") for _ in range(draw.randint(0, 30))) for _ in range(200)] for _ in range(2))
