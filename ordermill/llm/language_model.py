@@ -2,14 +2,14 @@
 
 A text is a row of words and an end. Each word is coded byte by byte and closed by a space;
 each byte is a row of binary choices, few for frequent bytes (a Huffman code). A choice has
-a context: the bytes before it in the word, nearest first. At every depth of context a
+a context: the bytes before it in the text, nearest first. At every depth of context a
 Krichevsky-Trofimov estimate gives the odds of a 1. Context-tree weighting mixes the depths
 by how well each has coded the training texts.
 
-Since the context ends where the word begins, a word costs the same wherever it stands. The
-tree is therefore built from, and asked for, distinct words only, and texts are joined with
-the codes of their words. Trees of different nearest bytes are independent, so Spark deals
-them out to tasks.
+A word costs the same wherever the same few bytes stand before it. The tree is therefore
+built from, and asked for, distinct words with the bytes before them, and texts are joined
+with the codes of these. Subtrees of different nearest bytes are independent, so Spark deals
+them out to tasks; the shortest contexts above them are small tables, mixed in afterwards.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ordermill.llm.common import read_table, stored
 
 DEPTH = 7  # bytes of context
-ROOT = 2  # nearest bytes that choose a tree
+ROOT = 2  # nearest bytes that choose a subtree
 END = "\n"  # stands for the end of a text; no word holds it
 WORDS = 100_000  # distinct words whose bytes make up a task, about
 FREQUENT = 50_000  # words whose codes are broadcast; all others are joined
@@ -38,9 +38,24 @@ def _tokens(text: Column) -> Column:
     return F.array_append(F.array_remove(F.split(lower, r"[\x20\x09-\x0D]+"), ""), F.lit(END))
 
 
-def _bytes_in_context(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _in_context(words: Column) -> Column:
+    """Rows of a word and the text before it, as far as the context reaches past the space between them."""
+    shifted = [F.concat(F.array_repeat(F.lit(""), i), words).alias(f"w{i}") for i in range(DEPTH // 2 + 1)]
+    return F.explode(F.arrays_zip(*shifted))
+
+
+def _exploded(texts: DataFrame, *columns: str) -> DataFrame:
+    """The columns, word and before for each word of ``words``."""
+    before = F.right(F.concat_ws(" ", F.lit(""), *[F.col(f"w.w{i}") for i in range(DEPTH // 2, 0, -1)]), F.lit(DEPTH - 1))
+    return (texts.select(*columns, _in_context(F.col("words")).alias("w")).where("w.w0 is not null")
+            .select(*columns, F.col("w.w0").alias("word"), before.alias("before")))
+
+
+def _bytes_in_context(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """For each byte to code, the index of its word, and a key: DEPTH bytes of context, nearest first, and the byte."""
-    data = np.frombuffer(b"".join(b" " * DEPTH + w + (b"" if w == END.encode() else b" ") for w in words), dtype=np.uint8).astype(np.uint64)
+    words = [w.encode() for w in batch["word"]]
+    before = [(b" " * DEPTH + b.encode() + b" ")[-DEPTH:] for b in batch["before"]]
+    data = np.frombuffer(b"".join(b + w + (b"" if w == END.encode() else b" ") for b, w in zip(before, words, strict=True)), dtype=np.uint8).astype(np.uint64)
     lengths = np.array([len(w) + (w != END.encode()) for w in words])
     owner = np.repeat(np.arange(len(words)), lengths)
     at = np.arange(len(owner)) + DEPTH * (owner + 1)
@@ -77,11 +92,14 @@ def binary_codes(counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(code, dtype=np.uint64), length
 
 
-def code_lengths(keys: np.ndarray, counts: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """log10 probability of each distinct byte in context, after training with ``counts`` of each.
+def subtree_chances(keys: np.ndarray, counts: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, pd.DataFrame]:
+    """Chances of the binary choices of each distinct byte in context, by contexts of ROOT bytes and more.
 
-    ``codes`` and ``lengths`` say which binary choices stand for a byte. Where a longer
-    context was never seen in training, the longest seen one decides.
+    ``counts`` says how often training had each byte, ``codes`` and ``lengths`` which choices
+    stand for a byte. Returns a row of chances for each key, NaN where training never had the
+    ROOT nearest bytes, and the nodes at that depth: near (the nearest byte), choice, zeros,
+    ones and weighted (log probability of the subtree). Where a longer context was never seen
+    in training, the longest seen one decides.
     """
     byte = (keys & np.uint64(255)).astype(np.int64)
     code, length = codes[byte], lengths[byte]
@@ -90,7 +108,8 @@ def code_lengths(keys: np.ndarray, counts: np.ndarray, codes: np.ndarray, length
     for depth in range(ROOT, DEPTH + 1):
         context = keys & np.uint64(((1 << 8 * depth) - 1) << 8 * (DEPTH + 1 - depth))
         levels.append((context, np.argsort(context | rank)))
-    total, place = np.zeros(len(keys)), np.zeros(len(keys), dtype=np.int64)
+    chances, roots = np.full((len(keys), int(length.max(initial=0))), np.nan), []
+    place = np.zeros(len(keys), dtype=np.int64)
     for bit in range(int(length.max(initial=0))):
         open_rows = np.flatnonzero(length > bit)
         place[open_rows] = np.arange(len(open_rows))
@@ -118,20 +137,68 @@ def code_lengths(keys: np.ndarray, counts: np.ndarray, codes: np.ndarray, length
                 stop = np.exp(block - np.log(2) - weighted)[node]
                 chance = np.where(seen_below, stop * here + (1 - stop) * chance, here)
             child, seen_below = weighted, (ones + zeros)[node] > 0
-        total[open_rows] += np.log10(chance)
+        chances[open_rows, bit] = np.where(seen_below, chance, np.nan)
+        member = open_rows[member]
+        roots.append(pd.DataFrame({"near": (keys[member] >> np.uint64(8 * DEPTH)).astype(np.int64), "choice": _choice(code[member], bit),
+                                   "zeros": zeros, "ones": ones, "weighted": weighted}))
+    return chances, pd.concat(roots)
+
+
+def _choice(code: np.ndarray, bit: int) -> np.ndarray:
+    """A number for the choice that follows the first ``bit`` bits of a code."""
+    return (code >> np.uint64(63 - bit) >> np.uint64(1)).astype(np.int64) | 1 << bit
+
+
+def _mixed_in(zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log probability of nodes given that of all their children, the share of their own estimates, and these for a 1."""
+    block = _log_block(zeros, ones)
+    weighted = np.logaddexp(block, below) - np.log(2)
+    return weighted, np.exp(block - np.log(2) - weighted), (ones + 0.5) / (zeros + ones + 1)
+
+
+def top_contexts(nodes: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Choices in order, and for each the share and estimate of contexts of one byte (rows 0 to 255) and none (row 256).
+
+    ``nodes`` has near, choice, zeros, ones and weighted, summed over the subtrees of each
+    nearest byte. Contexts that training never had have a share of NaN.
+    """
+    choices, column = np.unique(nodes["choice"].to_numpy(dtype=np.int64), return_inverse=True)
+    sums = np.zeros((3, 257, len(choices)))
+    sums[:, nodes["near"].to_numpy(dtype=np.int64), column] = nodes[["zeros", "ones", "weighted"]].to_numpy(dtype=float).T
+    weighted, share, estimate = _mixed_in(*sums[:, :256])
+    share[sums[0, :256] + sums[1, :256] == 0] = np.nan
+    _, last_share, last_estimate = _mixed_in(sums[0].sum(axis=0), sums[1].sum(axis=0), weighted.sum(axis=0))
+    return choices, np.stack([np.vstack([share, last_share]), np.vstack([estimate, last_estimate])])
+
+
+def code_costs(keys: np.ndarray, chances: np.ndarray, codes: np.ndarray, lengths: np.ndarray, choices: np.ndarray, top: np.ndarray) -> np.ndarray:
+    """log10 probability of each byte in context: ``chances`` mixed with the contexts of one byte and none."""
+    byte, near = (keys & np.uint64(255)).astype(np.int64), (keys >> np.uint64(8 * DEPTH)).astype(np.int64)
+    total = np.zeros(len(keys))
+    for bit in range(chances.shape[1]):
+        rows = np.flatnonzero(lengths[byte] > bit)
+        code, chance = codes[byte[rows]], chances[rows, bit]
+        one = (code >> np.uint64(63 - bit)) & np.uint64(1) == 1
+        column = np.searchsorted(choices, _choice(code, bit))
+        for context in (near[rows], 256):
+            share, estimate = top[:, context, column]
+            here = np.where(one, estimate, 1 - estimate)
+            seen = ~np.isnan(share)
+            chance = np.where(seen, np.where(np.isnan(chance), here, share * here + (1 - share) * chance), np.nan)
+        total[rows] += np.log10(chance)
     return total
 
 
 def _byte_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        owner, keys = _bytes_in_context([w.encode() for w in batch["word"]])
+        owner, keys = _bytes_in_context(batch)
         counts = np.bincount((keys & np.uint64(255)).astype(np.int64), weights=batch["seen"].to_numpy(dtype=float)[owner], minlength=256)
         yield pd.DataFrame({"byte": np.arange(256), "seen": counts.astype(np.int64)})
 
 
 def _training_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        owner, keys = _bytes_in_context([w.encode() for w in batch["word"]])
+        owner, keys = _bytes_in_context(batch)
         yield _summed(keys, batch["seen"].to_numpy()[owner])
 
 
@@ -142,31 +209,50 @@ def _summed(keys: np.ndarray, seen: np.ndarray) -> pd.DataFrame:
 
 def _word_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        owner, keys = _bytes_in_context([w.encode() for w in batch["word"]])
+        owner, keys = _bytes_in_context(batch)
         yield pd.DataFrame({"token": batch["token"].to_numpy()[owner], "key": keys.view(np.int64)})
 
 
 def _coder(codes: np.ndarray, lengths: np.ndarray):
     def code(trees: pd.DataFrame) -> pd.DataFrame:
         trees = _summed(trees["key"].to_numpy().view(np.uint64), trees["seen"].to_numpy())
-        keys = trees["key"].to_numpy().view(np.uint64)
-        return pd.DataFrame({"key": trees["key"], "cost": code_lengths(keys, trees["seen"].to_numpy(dtype=float), codes, lengths)})
+        chances, nodes = subtree_chances(trees["key"].to_numpy().view(np.uint64), trees["seen"].to_numpy(dtype=float), codes, lengths)
+        nodes = nodes.groupby(["near", "choice"], as_index=False).sum()
+        # Nullable integers, since keys do not fit into floats.
+        coded = pd.DataFrame({"key": trees["key"].astype("Int64"), "chances": [row.tobytes() for row in chances]})
+        return pd.concat([coded, nodes.astype({"near": "Int64", "choice": "Int64"})])[["key", "chances", "near", "choice", "zeros", "ones", "weighted"]]
     return code
 
 
+def _coster(codes: np.ndarray, lengths: np.ndarray, choices: np.ndarray, top: np.ndarray):
+    def costs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            # A task pads its rows to its longest code.
+            for _, part in batch.groupby(batch["chances"].map(len)):
+                chances = np.frombuffer(b"".join(part["chances"]), dtype=float).reshape(len(part), -1)
+                keys = part["key"].to_numpy(dtype=np.int64).view(np.uint64)
+                yield pd.DataFrame({"key": part["key"], "cost": code_costs(keys, chances, codes, lengths, choices, top)})
+    return costs
+
+
 def score_words(words: DataFrame) -> DataFrame:
-    """log10 probability of each distinct word (columns word, token, seen): token, seen, cost.
+    """``words`` with cost, the log10 probability of each distinct word after the text before it.
 
-    ``token`` identifies the word, ``seen`` counts it in the training texts and may be 0.
+    ``words`` has word, before, token (identifies both) and seen (how often the training
+    texts have them, may be 0).
     """
     frequent = words.mapInPandas(_byte_counts, "byte int, seen long").groupBy("byte").agg(F.sum("seen")).collect()  # 256 rows
+    codes = binary_codes(dict(map(tuple, frequent)))
     deals = max(1, ceil(words.count() / WORDS))
     deal = F.pmod(F.xxhash64(F.shiftrightunsigned("key", 8 * (DEPTH + 1 - ROOT))), F.lit(deals))
-    coded = (words.select("word", "seen").mapInPandas(_training_bytes, "key long, seen long").groupBy(deal.alias("deal"))
-             .applyInPandas(_coder(*binary_codes(dict(map(tuple, frequent)))), "key long, cost double"))
-    costs = (words.select("word", "token").mapInPandas(_word_bytes, "token long, key long")
+    coded = stored(words.select("word", "before", "seen").mapInPandas(_training_bytes, "key long, seen long").groupBy(deal.alias("deal"))
+                   .applyInPandas(_coder(*codes), "key long, chances binary, near long, choice long, zeros double, ones double, weighted double"), "subtrees")
+    nodes = (coded.where("near is not null").groupBy("near", "choice")
+             .agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "weighted")]).toPandas())  # at most 256 x 255 rows
+    coded = coded.where("key is not null").select("key", "chances").mapInPandas(_coster(*codes, *top_contexts(nodes)), "key long, cost double")
+    costs = (words.select("word", "before", "token").mapInPandas(_word_bytes, "token long, key long")
              .join(coded, "key").groupBy("token").agg(F.sum("cost").alias("cost")))
-    return words.select("token", "seen").join(costs, "token")
+    return words.drop("word", "before").join(costs, "token")
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -181,22 +267,25 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         _tokens(F.col("text")).alias("words"))
-    tokens = texts.select("doc_id", "text_hash", "held_out", F.explode("words").alias("word"))
-    words = stored(tokens.groupBy("word").agg(F.count_if(~F.col("held_out")).alias("seen")).withColumn("token", F.xxhash64("word")), "words")
-    seen, distinct = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0)).first()
-    scored = stored(score_words(words), "scores")
-    frequent = F.broadcast(stored(scored.orderBy(F.col("seen").desc(), "token").limit(FREQUENT), "frequent"))
-    base = F.log10((F.col("seen") + 1) / F.lit(float(seen + distinct + 1)))
+    tokens = _exploded(texts, "doc_id", "text_hash", "held_out")
+    token = F.xxhash64("word", "before").alias("token")
+    words = stored(tokens.groupBy("word", "before").agg(F.count_if(~F.col("held_out")).alias("seen")).select("word", "before", "seen", token), "words")
+    alone = stored(words.groupBy("word").agg(F.sum("seen").alias("word_seen")), "alone")
+    seen, distinct = alone.agg(F.coalesce(F.sum("word_seen"), F.lit(0)), F.count_if(F.col("word_seen") > 0)).first()
+    scored = stored(score_words(words.join(alone, "word")), "scores")
+    frequent = F.broadcast(stored(scored.orderBy(F.col("seen").desc(), "token").limit(FREQUENT).drop("seen"), "frequent"))
+    scored = scored.drop("seen")
+    base = F.log10((F.col("word_seen") + 1) / F.lit(float(seen + distinct + 1)))
     sums = [F.sum(c).alias(c) for c in ("n", "ends", "known", "base", "cost")]
     # Each text becomes one row for all its frequent words, and one for each other word.
-    parts = (tokens.select("doc_id", "text_hash", "held_out", F.xxhash64("word").alias("token"), (F.col("word") == END).cast("long").alias("ends"))
+    parts = (tokens.select("doc_id", "text_hash", "held_out", token, (F.col("word") == END).cast("long").alias("ends"))
              .join(frequent, "token", "left")
              .select("doc_id", "text_hash", "held_out", F.when(F.col("cost").isNull(), F.col("token")).alias("rare"), F.lit(1).alias("n"), "ends",
-                     (F.col("seen") > 0).cast("long").alias("known"), base.alias("base"), "cost")
+                     (F.col("word_seen") > 0).cast("long").alias("known"), base.alias("base"), "cost")
              .groupBy("doc_id", "text_hash", "held_out", "rare").agg(*sums))
     parts = stored(parts, "parts")
     rare = (parts.where("rare is not null").drop("known", "base", "cost").join(scored.withColumnRenamed("token", "rare"), "rare")
-            .select("doc_id", "text_hash", "held_out", "n", "ends", F.when(F.col("seen") > 0, F.col("n")).otherwise(0).alias("known"),
+            .select("doc_id", "text_hash", "held_out", "n", "ends", F.when(F.col("word_seen") > 0, F.col("n")).otherwise(0).alias("known"),
                     (F.col("n") * base).alias("base"), (F.col("n") * F.col("cost")).alias("cost")))
     texts = parts.where("rare is null").drop("rare").unionByName(rare).groupBy("doc_id", "text_hash", "held_out").agg(*sums)
     # A row has one end, so the ends tell how many rows share a doc_id and text.

@@ -174,6 +174,14 @@ def test_known_words_are_likelier(spark):
     assert rows[31].score < rows[30].score < 0
 
 
+def test_shorter_contexts_and_the_preceding_word_count(spark):
+    texts = ["red fox blue owl"] * 20 + ["blue owl red fox"] * 20 + ["red fox", "red owl", "qe", "qz"]
+    docs = table(spark, texts)
+    score = {texts[r.doc_id]: r.score for r in language_model.score_texts(docs, docs["doc_id"] >= 40).collect()}
+    assert score["red fox"] > score["red owl"] + 0.5
+    assert score["qe"] > score["qz"] + 0.5  # no training text has a q, but many have an e
+
+
 def test_nearest_equal_brute_force(spark):
     draw = random.Random(4)
     vectors = [(i, [draw.gauss(0, 1) for _ in range(8)]) for i in range(300)] + [(300, None), (301, [0.0] * 8), (302, [math.nan] * 8)]
