@@ -26,16 +26,16 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def _seed_hashes(df: DataFrame, keys: list[str]) -> DataFrame:
+def _seed_hashes(df: DataFrame, keys: list[str], seeds: tuple[str, ...] = SEEDS) -> DataFrame:
     """The hash of every seed at every place of ``words``: the keys, place and seed.
 
     Each place becomes a row with the words that follow it, so hashing runs on plain columns.
     """
-    reach = range(max(map(len, SEEDS)))
+    reach = range(max(map(len, seeds)))
     shifted = F.arrays_zip(*[F.slice("words", i + 1, F.greatest(F.size("words") - i, F.lit(0))).alias(f"w{i}") for i in reach])
-    places = df.where(F.size("words") >= SHORTEST).select(*keys, F.posexplode(shifted).alias("place", "w"))
-    hashes = [F.when(F.col(f"w.w{len(s) - 1}").isNotNull(), F.xxhash64(F.lit(k), *[f"w.w{j}" for j, c in enumerate(s) if c == "1"]))
-              for k, s in enumerate(SEEDS)]
+    places = df.where(F.size("words") >= min(map(len, seeds))).select(*keys, F.posexplode(shifted).alias("place", "w"))
+    hashes = [F.when(F.col(f"w.w{len(s) - 1}").isNotNull(), F.xxhash64(F.lit(s), *[f"w.w{j}" for j, c in enumerate(s) if c == "1"]))
+              for s in seeds]
     return places.select(*keys, "place", F.explode(F.array(*hashes)).alias("seed")).where("seed is not null")
 
 
@@ -57,25 +57,31 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least: int = 12) -> Dat
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are
     ignored. A row says that the text holds the item, laid with its first word over word
     ``at``, with ``overlap`` more equal words than changed ones in the best stretch. It
-    needs at least ``least``, or all words of a shorter item; items too short for a seed
-    (9 words) are not searched. Case and punctuation do not count. Each document and item
+    needs at least ``least``, or all words of a shorter item. Items too short for a seed
+    (9 words) are looked up by all their words. Case and punctuation do not count. Each document and item
     has one row, for the best place. Null and empty texts hold nothing.
     """
     items = stored(benchmark.select("item_id", _words(F.col("text")).alias("words")).distinct(), "passages")
-    seeds = stored(_seed_hashes(items.withColumn("item", F.xxhash64("words")), ["item_id", "item"]), "seeds")
+    hashed = items.withColumn("item", F.xxhash64("words"))
+    length = F.size("words").alias("length")
+    short = tuple("1" * n for n, in items.select(length).where(F.col("length").between(1, SHORTEST - 1)).distinct().collect())
+    seeds = stored(reduce(DataFrame.union, [_seed_hashes(hashed.where(F.size("words") == len(s)), ["item_id", "item"], (s,)) for s in short],
+                          _seed_hashes(hashed, ["item_id", "item"])), "seeds")
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _words(F.col("text")).alias("words"))
     blocks = max(1, ceil(seeds.count() / BLOCK))
     hits = []
     for block in range(blocks):
         part = seeds.where(F.pmod("seed", F.lit(blocks)) == block).withColumnRenamed("place", "item_place")
-        hits.append(_seed_hashes(words, DOCUMENT).join(F.broadcast(part), "seed")
+        hits.append(_seed_hashes(words, DOCUMENT, SEEDS + short).join(F.broadcast(part), "seed")
                     .select(*DOCUMENT, "item_id", "item", (F.col("place") - F.col("item_place")).alias("at")).distinct())
     laid = stored(reduce(DataFrame.union, hits).distinct(), "hits")
-    passages = items.select("item_id", F.xxhash64("words").alias("item"), F.col("words").alias("passage"))
+    passages = items.select(F.col("item_id").alias("_item_id"), F.xxhash64("words").alias("_item"), F.col("words").alias("passage"))
+    texts = words.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), "words")
     under = F.slice("passage", 1 - F.least("at", F.lit(0)), F.size("passage"))
     over = F.slice("words", F.greatest("at", F.lit(0)) + 1, F.size(under))
     best = F.max(F.struct("overlap", (-F.col("at")).alias("back"))).alias("best")
-    return (laid.join(passages, ["item_id", "item"]).join(words, DOCUMENT)
+    return (laid.join(passages, F.col("item_id").eqNullSafe(F.col("_item_id")) & (F.col("item") == F.col("_item")))
+            .join(texts, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash")))
             .select(*DOCUMENT, "item_id", "at", F.size("passage").alias("length"), _best_stretch(over, under).alias("overlap"))
             .where(F.col("overlap") >= F.least(F.lit(least), F.col("length"))).groupBy(*DOCUMENT, "item_id").agg(best)
             .select(*DOCUMENT, "item_id", F.col("best.overlap").alias("overlap"), (-F.col("best.back")).alias("at")))

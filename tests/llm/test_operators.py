@@ -131,6 +131,15 @@ def test_passages_with_changed_words_are_found(spark):
     assert found == {0: (7, 38, 100), 2: (7, 25, -5)}
 
 
+def test_short_passages_and_rows_without_an_id_are_found(spark):
+    item = words(40, 9)
+    docs = spark.createDataFrame([(None, item), (1, "Well, four short words here!"), (2, "four words")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, item), (8, "four short words")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.overlap, r.at) for r in decontamination.find_passages(docs, benchmark).collect()}
+    assert found == {(None, None, 40, 0), (1, 8, 3, 1)}
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [2]
+
+
 def test_later_runs_of_lines_go(spark):
     run = [words(30, i) for i in range(3)]
     texts = ["\n".join([words(5, 10), *run, words(5, 11)]), "\n".join([words(5, 12), *run, words(5, 13)]), run[0]]
