@@ -1,5 +1,7 @@
 """Licence texts and notices known by name, as published, without copyright lines."""
 
+from pathlib import Path
+
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met:
 
@@ -92,6 +94,19 @@ See the License for the specific language governing permissions and
 limitations under the License.
 """
 
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def _long_texts() -> list[tuple[str, str]]:
+    """The long licences, whole and without the advice on their use that follows the terms."""
+    found = []
+    for path in sorted((Path(__file__).parent / "license_data").glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        found += [(path.stem, text)] + ([(path.stem, terms), (path.stem, terms + end)] if end else [])
+    return found
+
+
 # (licence id, text): whole texts, with and without their usual title, then one-line notices.
 KNOWN_TEXTS = [
     ("MIT", _MIT),
@@ -115,4 +130,5 @@ KNOWN_TEXTS = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("LicenseRef-all-rights-reserved", "All rights reserved."),
+    *_long_texts(),
 ]

@@ -221,3 +221,14 @@ def test_licence_texts_are_known_in_other_dress(spark):
     dressed = "Copyright (c) 2020 Jo Doe\n\n" + text.upper().replace("\n", "\r\n  ")
     found = {r.doc_id: r.license for r in licenses.scan_licenses(table(spark, [dressed, words(50, 1)])).collect()}
     assert found == {0: name, 1: None}
+
+
+def test_long_licences_are_known_whole_and_without_their_appendix(spark):
+    from ordermill.llm.license_texts import KNOWN_TEXTS
+
+    whole = {name: text for name, text in sorted(KNOWN_TEXTS, key=lambda known: len(known[1])) if len(text) > 5000}
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= set(whole)
+    names = sorted(whole)
+    texts = [whole[n].replace("\n", "\r\n ") for n in names] + [whole["Apache-2.0"].split("APPENDIX")[0]]
+    found = {r.doc_id: r.license for r in licenses.scan_licenses(table(spark, texts)).collect()}
+    assert found == dict(enumerate([*names, "Apache-2.0"]))
