@@ -17,10 +17,10 @@ import argparse
 import inspect
 
 from ordermill.operators.integrity import enforce
-from ordermill.plans import basics, generation, integrity, reports, storage, streams
+from ordermill.plans import basics, generation, insights, integrity, reports, storage, streams
 from ordermill.session import build_session
 
-MODULES = [reports, basics, integrity, generation, storage, streams]
+MODULES = [reports, insights, basics, integrity, generation, storage, streams]
 
 
 def jobs() -> dict:

@@ -6,13 +6,13 @@ import os
 
 import pytest
 
-from ordermill.plans import basics, generation, integrity, reports, storage, streams
+from ordermill.plans import basics, generation, insights, integrity, reports, storage, streams
 from ordermill.plans.reference import available, reference_sql
 from ordermill.session import fresh_dir
 from tests.conftest import data_dir
 from tests.helpers import canonical, duck, duck_rows, spark_rows
 
-MODULES = [reports, basics, integrity, generation, storage, streams]
+MODULES = [reports, insights, basics, integrity, generation, storage, streams]
 ALIASES = {"scan_table": basics.scan_orders}
 
 
