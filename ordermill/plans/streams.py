@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.schema import CUSTOMER_FEED, CUSTOMERS, ORDER_ITEMS, ORDER_STATUSES, ORDERS, PRODUCTS, SCHEMAS
+from ordermill.schema import CATEGORIES, CUSTOMER_FEED, CUSTOMERS, ORDER_ITEMS, ORDER_STATUSES, ORDERS, PRODUCTS, SCHEMAS
 from ordermill.session import fresh_dir
+from ordermill.sources.blocks import read_blocks
 from ordermill.sources.tables import scan_table, stream_path
-from ordermill.streaming import boards, signups
+from ordermill.streaming import boards, sales, signups
 
 
 def stream_product_sales(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -25,6 +26,14 @@ def stream_monthly_cancellations(spark: SparkSession, root: str, work: str | Non
     return boards.monthly_cancellations(spark, f"{work}/board")
 
 
+def maintain_monthly_sales(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Monthly sales for each category, corrected by every order and line that has arrived."""
+    work = work or fresh_dir(spark, "monthly-sales")
+    sales.run_monthly_sales(spark, stream_path(root, ORDERS), stream_path(root, ORDER_ITEMS), scan_table(spark, root, PRODUCTS),
+                            f"{work}/sales", f"{work}/checkpoint")
+    return sales.monthly_sales(spark, f"{work}/sales", scan_table(spark, root, CATEGORIES))
+
+
 def ingest_customer_signups(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """New customers from the arriving sign-up feed; rejects go to a quarantine folder."""
     work = work or fresh_dir(spark, "signups")
@@ -37,4 +46,4 @@ def merge_orders_by_id(spark: SparkSession, root: str, work: str | None = None)
     work = work or fresh_dir(spark, "merge-orders")
     target = f"{work}/{ORDERS}"
     signups.merge_stream(spark, stream_path(root, ORDERS), SCHEMAS[ORDERS], target, f"{work}/checkpoint")
-    return spark.read.schema(SCHEMAS[ORDERS]).parquet(target)
+    return read_blocks(spark, target, SCHEMAS[ORDERS]).select(*SCHEMAS[ORDERS].fieldNames())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.keys import assign_ids
 from ordermill.sources import fs
+from ordermill.sources.blocks import BLOCK, IDS_PER_BLOCK, id_block, read_blocks, touched, write_blocks
 
 CHUNK_COLUMN = "load_chunk"
 _SUCCESS = "_SUCCESS"
@@ -55,25 +56,20 @@ def bulk_append(spark: SparkSession, rows: DataFrame, target: str, load_id: str,
     return int(mine.count()), int(table.count())
 
 
-def merge_new_ids(stored: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame:
-    """Rows of ``batch`` whose key is not stored yet, one per key.
-
-    Rows sharing a key are copies, so any one of them stands for the key.
-    """
-    return batch.dropDuplicates([key]).join(stored.select(key), key, "left_anti")
-
-
-def merge_into(spark: SparkSession, batch: DataFrame, target: str, key: str = "id") -> None:
+def merge_into(spark: SparkSession, batch: DataFrame, target: str, key: str = "id",
+               ids_per_block: int = IDS_PER_BLOCK) -> None:
     """Insert the batch's new keys into the table folder ``target``; stored keys stay as they are.
 
-    A rerun of the same batch finds its keys stored and appends nothing.
+    Rows sharing a key are copies, so any one of them stands for the key; rows without one
+    are left out. The table lies in folders by ranges of the key (``sources.blocks``), and
+    only those the batch touches are read. A rerun of the same batch finds its keys stored
+    and appends nothing.
     """
-    if fs.exists(spark, f"{target}/{_SUCCESS}") or fs.list_names(spark, target):
-        stored = spark.read.schema(batch.schema).parquet(target)
-        fresh = merge_new_ids(stored, batch, key)
-    else:
-        fresh = batch.dropDuplicates([key])
-    fresh.write.mode("append").parquet(target)
+    new = batch.where(F.col(key).isNotNull()).dropDuplicates([key]).withColumn(BLOCK, id_block(key, ids_per_block))
+    if fs.list_names(spark, target):
+        stored = read_blocks(spark, target, batch.schema, touched(new))
+        new = new.join(stored.select(key), key, "left_anti").select(*new.columns)
+    write_blocks(new, target, "append")
 
 
 def latest_per_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:

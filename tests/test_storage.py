@@ -11,6 +11,7 @@ from ordermill.operators import integrity
 from ordermill.plans import storage
 from ordermill.schema import ORDER_ITEMS, ORDERS, SCHEMAS, SHOP_TABLES
 from ordermill.sources import layout, loading, snapshot
+from ordermill.sources.blocks import read_blocks
 from ordermill.sources.tables import load_shop, scan_table, table_path
 from tests.conftest import data_dir
 from tests.fixtures import golden_rows, stored
@@ -118,13 +119,26 @@ def test_merge_is_idempotent_and_split_independent(spark, scratch_dir):
         loading.merge_into(spark, batch, t1)
     loading.merge_into(spark, orders, t2)
     loading.merge_into(spark, orders, t2)
-    m1 = spark.read.schema(SCHEMAS[ORDERS]).parquet(t1)
-    m2 = spark.read.schema(SCHEMAS[ORDERS]).parquet(t2)
+    m1, m2 = (spark.read.parquet(t).select(*SCHEMAS[ORDERS].fieldNames()) for t in (t1, t2))
     distinct = orders.distinct()
     assert m1.count() == m2.count() == distinct.count() == orders.select("id").distinct().count()
     assert m1.exceptAll(distinct).count() == 0 and m2.exceptAll(distinct).count() == 0
 
 
+def test_merge_opens_only_the_id_ranges_of_the_batch(spark, scratch_dir):
+    orders = scan_table(spark, ODD, ORDERS)
+    loading.merge_into(spark, orders.where("id < 9000"), scratch_dir, ids_per_block=1000)
+    untouched = f"{scratch_dir}/block=2"
+    for name in os.listdir(untouched):
+        os.remove(os.path.join(untouched, name))
+    with open(os.path.join(untouched, "part-0.parquet"), "w") as unreadable:
+        unreadable.write("not a Parquet file")
+    batch = orders.where("id BETWEEN 8500 AND 9500")
+    loading.merge_into(spark, batch, scratch_dir, ids_per_block=1000)
+    stored = read_blocks(spark, scratch_dir, SCHEMAS[ORDERS], [8, 9])
+    assert stored.where("id >= 8500").count() == batch.select("id").distinct().count()
+
+
 def test_validation_yields_clean_tables(spark, scratch_dir):
     summary = storage.validate_shop_tables(spark, ODD, scratch_dir).collect()
     src = load_shop(spark, ODD)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from ordermill.operators import reports
-from ordermill.schema import CUSTOMER_FEED, CUSTOMERS, ORDER_ITEMS, ORDER_STATUSES, ORDERS, PRODUCTS, SCHEMAS
+from ordermill.schema import CATEGORIES, CUSTOMER_FEED, CUSTOMERS, ORDER_ITEMS, ORDER_STATUSES, ORDERS, PRODUCTS, SCHEMAS
 from ordermill.sources.tables import load_shop, scan_table
-from ordermill.streaming import boards, signups
+from ordermill.streaming import boards, sales, signups
 from tests.conftest import data_dir
 from tests.helpers import canonical
 
@@ -103,3 +104,26 @@ def test_signup_rules(spark, scratch_dir):
     rejected = {r.seq: r.reason for r in spark.read.parquet(f"{scratch_dir}/t/rejected").collect()}
     assert rejected == {2: "bad_created_at", 3: "email_taken", 4: "email_repeated", 5: "missing_field",
                         7: "bad_created_at"}
+
+
+def test_monthly_sales_for_any_split_and_order_of_arrival(spark, scratch_dir):
+    db = load_shop(spark, ODD)
+    orders, lines = db[ORDERS].where("id % 5 = 0"), db[ORDER_ITEMS].where("order_id % 5 = 0")
+    store, checkpoint = f"{scratch_dir}/store", f"{scratch_dir}/checkpoint"
+    parts = {f"{scratch_dir}/orders": orders.randomSplit([0.5, 0.5], seed=1), f"{scratch_dir}/lines": lines.randomSplit([0.3, 0.4, 0.3], seed=2)}
+    for round_number in range(3):  # lines before their orders, then orders of past months
+        for folder, pieces in parts.items():
+            piece = round_number - (folder.endswith("orders"))
+            if 0 <= piece < len(pieces):
+                arrive(pieces[piece], folder)
+            elif not round_number:
+                arrive(pieces[0].limit(0), folder)
+        sales.run_monthly_sales(spark, f"{scratch_dir}/orders", f"{scratch_dir}/lines", db[PRODUCTS], store, checkpoint, 1, 2000)
+    # The same rows delivered again, and the last batch repeated after a stop.
+    last = max(int(n.split("-")[1]) for n in os.listdir(f"{store}/monthly"))
+    for _ in range(2):
+        sales.add_batch(spark, store, orders.limit(700), lines.limit(700), db[PRODUCTS], last + 1, 2000)
+    got = sales.monthly_sales(spark, store, db[CATEGORIES])
+    whole = f"{scratch_dir}/whole"
+    sales.add_batch(spark, whole, orders, lines, db[PRODUCTS], 0)
+    assert last == 2 and canonical(got.collect()) == canonical(sales.monthly_sales(spark, whole, db[CATEGORIES]).collect())
