@@ -35,6 +35,11 @@ def customer_label(name: Column, cid: Column) -> Column:
     return F.concat(name, F.lit(" #"), cid.cast("string"))
 
 
+def stripped(text: Column) -> Column:
+    """Text without surrounding white space of any kind."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def email_key(email: Column) -> Column:
     """An email compared without case or surrounding white space."""
-    return F.lower(F.regexp_replace(email, r"^\s+|\s+$", ""))
+    return F.lower(stripped(email))

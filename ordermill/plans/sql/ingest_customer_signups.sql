@@ -1,7 +1,7 @@
 WITH feed AS (
   SELECT DISTINCT ON (seq) seq, name, email, city, created_at FROM shop_customer_feed ORDER BY seq
 ), p AS (
-  SELECT seq, trim(name) AS name, trim(email) AS email, trim(city) AS city, trim(created_at) AS s,
+  SELECT seq, regexp_replace(name, '^\s+|\s+$', '', 'g') AS name, regexp_replace(email, '^\s+|\s+$', '', 'g') AS email, regexp_replace(city, '^\s+|\s+$', '', 'g') AS city, trim(created_at) AS s,
          regexp_extract(trim(created_at), '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$',
                         ['d', 't', 'f', 'z']) AS m
   FROM feed

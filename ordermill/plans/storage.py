@@ -23,7 +23,7 @@ from ordermill.schema import (CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDER_STATUSES
 from ordermill.session import fresh_dir
 from ordermill.sources import fs, layout, loading, snapshot
 from ordermill.sources.parallel import run_together
-from ordermill.sources.tables import load_shop, scan_table, table_path
+from ordermill.sources.tables import CATALOG, load_shop, scan_table, table_path
 
 LOG = logging.getLogger("ordermill")
 LOOKUP_TABLES = {ORDER_STATUSES: "order_statuses", CATEGORIES: "categories"}
@@ -78,6 +78,11 @@ def restore_shop_snapshot(spark: SparkSession, snapshot_dir: str, source_root: s
     return snapshot.verify_snapshot(spark, snapshot_dir, load_shop(spark, source_root))
 
 
+def load_received_snapshot(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Make a new shop database of the snapshot received under ``root``, checked against its manifest."""
+    return snapshot.load_snapshot(spark, root, target or fresh_dir(spark, "received"))
+
+
 def transfer_shop_snapshot(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     temporary = fresh_dir(spark, "transfer-snapshot")
     return snapshot.transfer(spark, load_shop(spark, root), temporary, target or fresh_dir(spark, "transfer"))
@@ -101,16 +106,28 @@ def load_if_clean(spark: SparkSession, db: dict[str, DataFrame], target: str) ->
 
 # -- layout and statistics ---------------------------------------------------------------
 
-def optimize_layout(spark: SparkSession, root: str, target: str | None = None,
-                    buckets: int | None = None) -> DataFrame:
-    db = load_shop(spark, root, layout.LAYOUT_TABLES)
-    written = layout.optimize_layout(spark, db, target or fresh_dir(spark, "layout"), buckets)
+def optimize_layout(spark: SparkSession, root: str, target: str | None = None, buckets: int | None = None,
+                    database: str = "shop_laid_out") -> DataFrame:
+    """Rewrite the growing tables laid out for access, and offer the whole shop as ``catalog:<database>``.
+
+    Jobs that read by that name join orders with their lines without a shuffle.
+    """
+    written = layout.optimize_layout(spark, load_shop(spark, root, layout.LAYOUT_TABLES), target or fresh_dir(spark, "layout"), buckets, database)
+    layout.register(spark, root, [t for t in SHOP_TABLES if t not in written], database)
     return _rows_df(spark, [(t, n) for t, (_, n) in written.items()], "table_name string, row_count bigint")
 
 
-def analyze_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Exact column statistics; the planner's own statistics are recorded in the catalog too."""
-    layout.register_and_analyze(spark, root, SHOP_TABLES)
+def analyze_tables(spark: SparkSession, root: str, database: str = "shop_analyzed") -> DataFrame:
+    """Exact column statistics; the planner's own statistics are recorded in the catalog too.
+
+    A folder's tables are entered in ``database`` first. Jobs that read ``catalog:<database>``
+    are planned with the recorded figures.
+    """
+    if root.startswith(CATALOG):
+        names = [f"{root.removeprefix(CATALOG)}.{t}" for t in SHOP_TABLES]
+    else:
+        names = layout.register(spark, root, SHOP_TABLES, database)
+    layout.analyze(spark, names)
     db = load_shop(spark, root)
     parts = [layout.column_statistics(db[t], t) for t in SHOP_TABLES]
     out = parts[0]
@@ -211,8 +228,12 @@ def shop_report_suite(spark: SparkSession, root: str, target: str | None = None)
     return _rows_df(spark, list(zip(names, counts)), "report string, row_count bigint")
 
 
+SEEDED = "shop_seeded"  # catalog database of the latest seeded shop
+
+
 def seed_dataset(spark: SparkSession, inputs: dict[str, DataFrame], target: str,
-                 seed: int = gen.SEED, buckets: int | None = None) -> tuple[DataFrame, dict[str, float]]:
+                 seed: int = gen.SEED, buckets: int | None = None,
+                 database: str = SEEDED) -> tuple[DataFrame, dict[str, float]]:
     """Generate, load, lay out, verify and analyse a shop database keyed by the inputs' ids.
 
     Tables are written parents first (lookups and customers, then products and
@@ -224,7 +245,6 @@ def seed_dataset(spark: SparkSession, inputs: dict[str, DataFrame], target: str,
     """
     timings: dict[str, float] = {}
     started = time.perf_counter()
-    suffix = uuid.uuid4().hex[:10]
     counts: dict[str, int] = {}
     customers = gen.generate_customers(inputs[CUSTOMERS].select("id").distinct(), seed)
     products = gen.generate_products(inputs[PRODUCTS].select("id").distinct(), seed)
@@ -233,15 +253,17 @@ def seed_dataset(spark: SparkSession, inputs: dict[str, DataFrame], target: str,
         lambda: snapshot.write_counted(customers, table_path(target, CUSTOMERS)),
     ])
     counts[ORDER_STATUSES], counts[CATEGORIES] = sizes.get("order_statuses", 0), sizes.get("categories", 0)
+    # Orders have three lines on average.
+    buckets = buckets or layout.bucket_count(spark, 3 * inputs[ORDERS].count())
     orders = gen.generate_orders(inputs[ORDERS].select("id").distinct(), scan_table(spark, target, CUSTOMERS, ["id"]),
                                  seed)
     counts[PRODUCTS], counts[ORDERS] = run_together([
-        lambda: layout.save_laid_out(spark, PRODUCTS, products, target, buckets, suffix)[1],
-        lambda: layout.save_laid_out(spark, ORDERS, orders, target, buckets, suffix)[1],
+        lambda: layout.save_laid_out(spark, PRODUCTS, products, target, buckets, database)[1],
+        lambda: layout.save_laid_out(spark, ORDERS, orders, target, buckets, database)[1],
     ])
     lines = gen.generate_order_items(scan_table(spark, target, ORDERS, ["id"]),
                                      scan_table(spark, target, PRODUCTS, ["id", "price"]), seed)
-    _, counts[ORDER_ITEMS] = layout.save_laid_out(spark, ORDER_ITEMS, lines, target, buckets, suffix)
+    _, counts[ORDER_ITEMS] = layout.save_laid_out(spark, ORDER_ITEMS, lines, target, buckets, database)
     timings["generate_load_layout"] = time.perf_counter() - started
 
     t = time.perf_counter()
@@ -251,7 +273,8 @@ def seed_dataset(spark: SparkSession, inputs: dict[str, DataFrame], target: str,
     timings["verify"] = time.perf_counter() - t
 
     t = time.perf_counter()
-    layout.register_and_analyze(spark, target, SHOP_TABLES)
+    plain = layout.register(spark, target, [t for t in SHOP_TABLES if t not in layout.LAYOUT_TABLES], database)
+    layout.analyze(spark, plain + [f"{database}.{t}" for t in layout.LAYOUT_TABLES])
     timings["statistics"] = time.perf_counter() - t
     timings["total"] = time.perf_counter() - started
 
@@ -273,7 +296,7 @@ def literal_lookups(spark: SparkSession) -> dict[str, DataFrame]:
 
 
 def generate_shop_dataset(spark: SparkSession, target: str, scale: float = 1.0, seed: int = gen.SEED,
-                          partitions: int | None = None, buckets: int | None = None
+                          partitions: int | None = None, buckets: int | None = None, database: str = SEEDED
                           ) -> tuple[DataFrame, dict[str, float]]:
     """Generate a complete database of ``scale`` times the standard size into ``target``.
 
@@ -287,11 +310,9 @@ def generate_shop_dataset(spark: SparkSession, target: str, scale: float = 1.0,
     timings: dict[str, float] = {}
     started = time.perf_counter()
     n = {t: max(int(round(c * scale)), 1) for t, c in SCALE_ONE.items()}
-    # About a million orders (three million lines) per generating task, and about
-    # four million lines per bucket file, whatever the scale.
+    # About a million orders (three million lines) per generating task, whatever the scale.
     parts = partitions or max(spark.sparkContext.defaultParallelism, -(-n[ORDERS] // 1_000_000))
-    buckets = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-3 * n[ORDERS] // 4_000_000))
-    suffix = uuid.uuid4().hex[:10]
+    buckets = buckets or layout.bucket_count(spark, 3 * n[ORDERS])
     lookups = literal_lookups(spark)
     ids = {t: spark.range(1, c + 1, numPartitions=parts) for t, c in n.items()}
     orders = gen.generate_orders(ids[ORDERS], None, seed, customer_count=n[CUSTOMERS])
@@ -302,9 +323,9 @@ def generate_shop_dataset(spark: SparkSession, target: str, scale: float = 1.0,
         CUSTOMERS: lambda: snapshot.write_counted(gen.generate_customers(ids[CUSTOMERS], seed),
                                                   table_path(target, CUSTOMERS)),
         PRODUCTS: lambda: layout.save_laid_out(spark, PRODUCTS, gen.generate_products(ids[PRODUCTS], seed),
-                                               target, buckets, suffix)[1],
-        ORDERS: lambda: layout.save_laid_out(spark, ORDERS, orders, target, buckets, suffix)[1],
-        ORDER_ITEMS: lambda: layout.save_laid_out(spark, ORDER_ITEMS, lines, target, buckets, suffix)[1],
+                                               target, buckets, database)[1],
+        ORDERS: lambda: layout.save_laid_out(spark, ORDERS, orders, target, buckets, database)[1],
+        ORDER_ITEMS: lambda: layout.save_laid_out(spark, ORDER_ITEMS, lines, target, buckets, database)[1],
     }
     counts = {}
     for level in ([ORDER_STATUSES, CATEGORIES, CUSTOMERS], [PRODUCTS, ORDERS], [ORDER_ITEMS]):
@@ -317,7 +338,8 @@ def generate_shop_dataset(spark: SparkSession, target: str, scale: float = 1.0,
         raise integrity.IntegrityError(f"{orphans} orphan rows after loading")
     timings["verify"] = time.perf_counter() - t
     t = time.perf_counter()
-    layout.register_and_analyze(spark, target, SHOP_TABLES)
+    plain = layout.register(spark, target, [t for t in SHOP_TABLES if t not in layout.LAYOUT_TABLES], database)
+    layout.analyze(spark, plain + [f"{database}.{t}" for t in layout.LAYOUT_TABLES])
     timings["statistics"] = time.perf_counter() - t
     timings["total"] = time.perf_counter() - started
     order = [ORDER_STATUSES, CATEGORIES, CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS]

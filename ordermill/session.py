@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.cbo.enabled": "true",  # plan with the row counts recorded in the catalog
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

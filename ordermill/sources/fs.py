@@ -36,3 +36,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a new name, which must be free; readers see all of it at once."""
+    fs, p = _fs_path(spark, path)
+    target = _fs_path(spark, new_path)[1]
+    if fs.exists(target):
+        raise FileExistsError(new_path)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(p, target):
+        raise OSError(f"cannot rename {path} to {new_path}")

@@ -12,8 +12,10 @@ Spark tables have one layout each, so access paths map to layouts:
   lookups skip row groups;
 * products are range-partitioned and sorted by category, then id.
 
-Bucketing is catalog metadata, so bucketed tables are saved as external catalog
-tables at an explicit path, under a name unique to the run.
+Buckets and statistics are catalog metadata. They reach the planner only when a job reads
+the table by its catalog name, so tables are registered in a catalog database under their own
+names, and every job takes ``catalog:<database>`` in place of a folder. Registering a table
+again replaces the earlier entry, never its files.
 """
 
 from __future__ import annotations
@@ -31,50 +33,74 @@ from ordermill.sources.tables import table_path
 LAYOUT_TABLES = [PRODUCTS, ORDERS, ORDER_ITEMS]
 
 
-def _bucket_count(spark: SparkSession, buckets: int | None) -> int:
-    return buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+LINES_PER_BUCKET, LINES_PER_TASK = 4_000_000, 50_000
 
 
-def save_laid_out(spark: SparkSession, table: str, df: DataFrame, target: str,
-                  buckets: int | None = None, suffix: str | None = None) -> tuple[str, int]:
+def bucket_count(spark: SparkSession, lines: int) -> int:
+    """Buckets for a database of so many order lines: files stay of one size as it grows.
+
+    Small tables get a bucket for each core, unless they have too few rows for that.
+    """
+    return max(1, -(-lines // LINES_PER_BUCKET), min(spark.sparkContext.defaultParallelism, lines // LINES_PER_TASK))
+
+
+def _free_name(spark: SparkSession, database: str, table: str) -> str:
+    """The catalog name of a table, after removing an earlier entry; its files stay."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    name = f"{database}.{table}"
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a table that owns its files; choose another database")
+        spark.sql(f"DROP TABLE {name}")
+    return name
+
+
+def register(spark: SparkSession, root: str, tables: list[str], database: str) -> list[str]:
+    """Enter stored tables in a catalog database under their own names."""
+    names = [_free_name(spark, database, table) for table in tables]
+    for table, name in zip(tables, names, strict=True):
+        spark.catalog.createTable(name, path=table_path(root, table), source="parquet", schema=SCHEMAS[table])
+    return names
+
+
+def save_laid_out(spark: SparkSession, table: str, df: DataFrame, target: str, buckets: int, database: str) -> tuple[str, int]:
     """Write one of products, orders or lines in its access layout at ``target``.
 
     Returns the catalog name of the written table and its row count, observed
     during the write. Row contents and types are unchanged.
     """
-    n = _bucket_count(spark, buckets)
-    suffix = suffix or uuid.uuid4().hex[:10]
     rows = df.select(*SCHEMAS[table].fieldNames())
     if table == PRODUCTS:
         # (category_id, id) keeps the sort by category but stays splittable: a dozen
         # categories alone could fill only a dozen partitions.
-        rows = rows.repartitionByRange(n, "category_id", "id").sortWithinPartitions("category_id", "id")
+        rows = rows.repartitionByRange(buckets, "category_id", "id").sortWithinPartitions("category_id", "id")
     elif table == ORDERS:
-        rows = rows.repartition(n, "id")
+        rows = rows.repartition(buckets, "id")
     else:
-        rows = rows.repartition(n, "order_id")
-    obs = Observation(f"{table}_{suffix}")
+        rows = rows.repartition(buckets, "order_id")
+    obs = Observation(f"{table}_{uuid.uuid4().hex[:10]}")
     writer = rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format("parquet")
     if table == ORDERS:
-        writer = (writer.partitionBy("status_id").bucketBy(n, "id").sortBy("order_date")
+        writer = (writer.partitionBy("status_id").bucketBy(buckets, "id").sortBy("order_date")
                   .option("parquet.bloom.filter.enabled#customer_id", "true"))
     elif table == ORDER_ITEMS:
-        writer = (writer.bucketBy(n, "order_id").sortBy("order_id")
+        writer = (writer.bucketBy(buckets, "order_id").sortBy("order_id")
                   .option("parquet.bloom.filter.enabled#product_id", "true"))
-    name = f"{table}_laid_out_{suffix}"
+    name = _free_name(spark, database, table)
     writer.option("path", table_path(target, table)).saveAsTable(name)
     return name, int(obs.get["rows"])
 
 
-def optimize_layout(spark: SparkSession, db: dict[str, DataFrame], target: str,
-                    buckets: int | None = None) -> dict[str, tuple[str, int]]:
+def optimize_layout(spark: SparkSession, db: dict[str, DataFrame], target: str, buckets: int | None = None,
+                    database: str = "shop_laid_out") -> dict[str, tuple[str, int]]:
     """Rewrite products, orders and lines laid out for their access paths.
 
-    Orders and lines get the same bucket count, so their join on the order id
-    needs no shuffle. Returns, per table, the catalog name and the row count.
+    Orders and lines get the same bucket count, by default one that follows the number of
+    lines, so their join on the order id needs no shuffle. Returns, per table, the catalog
+    name and the row count.
     """
-    suffix = uuid.uuid4().hex[:10]
-    return {t: save_laid_out(spark, t, db[t], target, buckets, suffix) for t in LAYOUT_TABLES}
+    buckets = buckets or bucket_count(spark, db[ORDER_ITEMS].count())
+    return {t: save_laid_out(spark, t, db[t], target, buckets, database) for t in LAYOUT_TABLES}
 
 
 def _as_text(col: str, dtype: str):
@@ -113,16 +139,10 @@ def column_statistics(df: DataFrame, table: str) -> DataFrame:
                     "distinct_count", "min_value", "max_value"))
 
 
-def register_and_analyze(spark: SparkSession, root: str, tables: list[str]) -> dict[str, str]:
-    """Register stored tables in the catalog and compute the planner's statistics.
+def analyze(spark: SparkSession, names: list[str]) -> None:
+    """Record the planner's statistics of catalog tables.
 
     ``ANALYZE TABLE ... FOR ALL COLUMNS`` stores row counts, sizes, min/max and
     distinct estimates where the optimizer reads them for join planning.
     """
-    suffix = uuid.uuid4().hex[:10]
-    names = {table: f"{table}_stats_{suffix}" for table in tables}
-    for table, name in names.items():
-        spark.catalog.createTable(name, path=table_path(root, table), source="parquet", schema=SCHEMAS[table])
-    run_together([lambda n=n: spark.sql(f"ANALYZE TABLE {n} COMPUTE STATISTICS FOR ALL COLUMNS")
-                  for n in names.values()])
-    return names
+    run_together([lambda n=n: spark.sql(f"ANALYZE TABLE {n} COMPUTE STATISTICS FOR ALL COLUMNS") for n in names])

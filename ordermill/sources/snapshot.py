@@ -7,6 +7,8 @@ pairs. A snapshot without a manifest is incomplete and is refused on restore.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,6 +96,46 @@ def verify_snapshot(spark: SparkSession, snapshot: str, source: dict[str, DataFr
             .orderBy("_pos").drop("_pos"))
 
 
+def _load_table(spark: SparkSession, snapshot: str, table: str, expected: tuple[int, str], loading: str) -> None:
+    """Copy one table of a snapshot to ``loading``; fail unless it is as the manifest says."""
+    source, (rows, columns) = table_path(snapshot, table), expected
+    if not fs.exists(spark, source):
+        raise SnapshotError(f"{snapshot} lacks {table}")
+    found = spark.read.parquet(source)
+    if ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in found.schema.fields) != columns or columns != ddl(table):
+        raise SnapshotError(f"{table} in {snapshot} has other columns than its manifest or this database")
+    if (copied := write_counted(found, table_path(loading, table))) != rows:
+        raise SnapshotError(f"{table} in {snapshot} has {copied} rows, its manifest says {rows}")
+
+
+def load_snapshot(spark: SparkSession, snapshot: str, target: str, tables: list[str] = SHOP_TABLES) -> DataFrame:
+    """Make a new database of a received snapshot, whose source is out of reach.
+
+    The manifest is all there is to check against. Tables are copied to a folder beside
+    ``target`` and checked there. Only when all are whole does that folder get its name, so
+    a database under ``target`` is complete. After a failure nothing is left of the copy. A
+    repeated load finds the database, adds nothing and checks it again. Returns, for each
+    table, the rows expected and those read back.
+    """
+    manifest = {r.table_name: (r.row_count, r.schema) for r in read_manifest(spark, snapshot).collect()}
+    if missing := [t for t in tables if t not in manifest]:
+        raise SnapshotError(f"the manifest of {snapshot} lacks {', '.join(missing)}")
+    folder, name = target.rstrip("/").rsplit("/", 1)
+    if not fs.exists(spark, target):
+        loading = f"{folder}/_loading-{name}-{uuid.uuid4().hex[:12]}"
+        try:
+            run_together([lambda t=t: _load_table(spark, snapshot, t, manifest[t], loading) for t in tables])
+            fs.rename(spark, loading, target)
+        except BaseException:
+            fs.delete_tree(spark, loading)
+            raise
+    loaded = run_together([lambda t=t: scan_table(spark, target, t).count() for t in tables])
+    rows = [(t, int(manifest[t][0]), n) for t, n in zip(tables, loaded, strict=True)]
+    if wrong := [t for t, expected, n in rows if expected != n]:
+        raise SnapshotError(f"{target} holds other rows than {snapshot} in {', '.join(wrong)}")
+    return spark.createDataFrame(rows, "table_name string, expected_rows bigint, loaded_rows bigint")
+
+
 def transfer(spark: SparkSession, source: dict[str, DataFrame], temporary: str, target: str,
              tables: list[str] = SHOP_TABLES) -> DataFrame:
     """Move tables to ``target`` through a snapshot at ``temporary``, verify, remove the snapshot.

@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 from ordermill.schema import SCHEMAS, SHOP_TABLES
 
 
+CATALOG = "catalog:"  # a root "catalog:shop" names the tables of the catalog database shop
+
+
 def table_path(root: str, table: str) -> str:
     """Location of one stored table under a database folder."""
+    if root.startswith(CATALOG):
+        raise ValueError(f"{root} is a catalog database, not a folder")
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
@@ -24,13 +29,19 @@ def scan_table(spark: SparkSession, root: str, table: str,
                columns: Iterable[str] | None = None) -> DataFrame:
     """Read a stored table with its declared schema, whole or by selected columns.
 
+    Where ``root`` names a catalog database, the planner also learns the table's buckets and
+    recorded statistics (``sources.layout``).
+
     The schema is given, never inferred, and columns come back in declared order
     even from a folder partitioned by one of them; folder-derived columns that are
     not part of the table are dropped. The column selection is pushed into the
     Parquet scan, so unselected columns are not read.
     """
     schema = SCHEMAS[table]
-    df = spark.read.schema(schema).parquet(table_path(root, table))
+    if root.startswith(CATALOG):
+        df = spark.table(f"{root.removeprefix(CATALOG)}.{table}")
+    else:
+        df = spark.read.schema(schema).parquet(table_path(root, table))
     return df.select(*(schema.fieldNames() if columns is None else columns))
 
 

@@ -5,35 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.text import stripped
 from ordermill.operators.joins import skew_join
 from ordermill.operators.keys import assign_ids
 from ordermill.operators.signups import conform_signups
-from ordermill.schema import CUSTOMER_FEED, SCHEMAS
+from ordermill.schema import CUSTOMER_FEED, CUSTOMERS, SCHEMAS
 from ordermill.sources import fs
+from ordermill.sources.tables import table_path
 
-ACCEPTED = "accepted"
+ARRIVALS = "arrivals"
 REJECTED = "rejected"
+ORIGIN = "origin"
 CUSTOMER_COLUMNS = ["id", "name", "email", "city", "country", "created_at"]
 
 
-def _earlier(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """Rows written by micro-batches before ``batch_id``; a replayed batch ignores its own output."""
-    if not fs.list_names(spark, folder):
-        return None
-    return spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
-
-
 def screen_signups(feed: DataFrame, known_emails: DataFrame, start_after: int) -> tuple[DataFrame, DataFrame]:
-    """Split a batch of distinct, unseen sign-ups into accepted customers and rejects.
+    """Split distinct sign-ups into accepted customers and rejects.
 
-    Name, email and city are trimmed. A sign-up is rejected when one of them is
+    Name, email and city lose surrounding white space. A sign-up is rejected when one of them is
     null or empty, when created_at is not an accepted instant, when its email is
-    already known, or when a lower seq of this batch that passed the other checks
-    holds the same email. Accepted rows get ids start_after + k in seq order.
+    already known, or when a lower seq that passed the other checks holds the
+    same email. Accepted rows get ids start_after + k in seq order.
     """
     conformed = conform_signups(feed).select(
-        "seq", F.trim("name").alias("name"), F.trim("email").alias("email"), F.trim("city").alias("city"),
-        "country", "created_at")
+        "seq", *[stripped(F.col(c)).alias(c) for c in ("name", "email", "city")], "country", "created_at")
     missing = F.greatest(*[F.coalesce(F.col(c), F.lit("")) == "" for c in ["name", "email", "city"]])
     reason = (F.when(missing, F.lit("missing_field"))
               .when(F.col("created_at").isNull(), F.lit("bad_created_at")))
@@ -57,39 +52,38 @@ def screen_signups(feed: DataFrame, known_emails: DataFrame, start_after: int) -
 
 def ingest(spark: SparkSession, feed_source: str, customers: DataFrame, target: str, checkpoint: str,
            files_per_batch: int | None = None) -> DataFrame:
-    """Ingest every sign-up that has arrived so far and return all accepted customers.
-
-    Each micro-batch drops repeated seqs and seqs seen in earlier batches, assesses
-    the rest against existing and earlier accepted emails, numbers the accepted
-    ones after the highest id so far, and writes accepted and rejected rows to
-    folders named by the batch id. Overwriting its own folders makes a replayed
-    batch store the same rows again, never twice.
+    """Take in every sign-up that has arrived and return all new customers.
+
+    The stream only stores arrivals, each once whatever the restarts. Then all sign-ups so
+    far are screened and numbered together, so ids follow seq however the feed was split
+    and ordered. ``target`` then holds a customer table that other jobs can read, made of
+    the ``customers`` of the first run and the accepted sign-ups, and ``rejected``, the others
+    with a reason. Both are replaced as a whole when
+    more has arrived. Ids are final once no lower seq
+    is to come.
     """
-    accepted_dir, rejected_dir = f"{target}/{ACCEPTED}", f"{target}/{REJECTED}"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        earlier_ok = _earlier(spark, accepted_dir, batch_id)
-        earlier_bad = _earlier(spark, rejected_dir, batch_id)
-        fresh = batch.dropDuplicates(["seq"])
-        known_emails = customers.select("email")
-        highest = customers.agg(F.max("id")).first()[0] or 0
-        for earlier in (earlier_ok, earlier_bad):
-            if earlier is not None:
-                fresh = fresh.join(earlier.select("seq"), "seq", "left_anti")
-        if earlier_ok is not None:
-            known_emails = known_emails.unionByName(earlier_ok.select("email"))
-            highest = max(highest, earlier_ok.agg(F.max("id")).first()[0] or 0)
-        accepted, rejected = screen_signups(fresh, known_emails, int(highest))
-        accepted.write.mode("overwrite").parquet(f"{accepted_dir}/batch_id={batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{rejected_dir}/batch_id={batch_id}")
-
     reader = spark.readStream.schema(SCHEMAS[CUSTOMER_FEED])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    query = (reader.parquet(feed_source).writeStream.foreachBatch(process)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(accepted_dir).select(*CUSTOMER_COLUMNS)
+    (reader.parquet(feed_source).writeStream.format("parquet").option("path", f"{target}/{ARRIVALS}")
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    table = table_path(target, CUSTOMERS)
+    earlier, signed_up = f"{table}/{ORIGIN}=earlier", f"{table}/{ORIGIN}=signup"
+    # The log of stored arrivals has an entry for each delivery; one that is screened leaves a mark.
+    deliveries = [int(n.split(".")[0]) for n in fs.list_names(spark, f"{target}/{ARRIVALS}/_spark_metadata") if n[0].isdigit()]
+    screened = f"{target}/screened/delivery-{max(deliveries, default=-1)}"
+    if fs.exists(spark, screened):
+        return spark.read.schema(SCHEMAS[CUSTOMERS]).parquet(signed_up)
+
+    feed = spark.read.schema(SCHEMAS[CUSTOMER_FEED]).parquet(f"{target}/{ARRIVALS}").dropDuplicates(["seq"])
+    if not fs.exists(spark, f"{earlier}/_SUCCESS"):
+        customers.select(*CUSTOMER_COLUMNS).write.mode("overwrite").parquet(earlier)
+    known = spark.read.schema(SCHEMAS[CUSTOMERS]).parquet(earlier)
+    accepted, rejected = screen_signups(feed, known.select("email"), int(known.agg(F.max("id")).first()[0] or 0))
+    accepted.select(*CUSTOMER_COLUMNS).write.mode("overwrite").parquet(signed_up)
+    rejected.write.mode("overwrite").parquet(f"{target}/{REJECTED}")
+    fs.write_text(spark, screened, "")
+    return spark.read.schema(SCHEMAS[CUSTOMERS]).parquet(signed_up)
 
 
 def merge_stream(spark: SparkSession, source: str, schema, target: str, checkpoint: str,

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.operators import integrity
-from ordermill.plans import storage
+from ordermill.plans import basics, reports, storage
 from ordermill.schema import ORDER_ITEMS, ORDERS, SCHEMAS, SHOP_TABLES
 from ordermill.sources import layout, loading, snapshot
 from ordermill.sources.blocks import read_blocks
 from ordermill.sources.tables import load_shop, scan_table, table_path
 from tests.conftest import data_dir
 from tests.fixtures import golden_rows, stored
+from tests.helpers import canonical
 
 ODD = data_dir("odd")
 
@@ -84,6 +85,66 @@ def test_bucketed_orders_and_lines_join_without_shuffle(spark, scratch_dir):
         assert again.exceptAll(db[t]).count() == 0 and db[t].exceptAll(again).count() == 0
 
 
+def test_jobs_read_the_layout_and_its_statistics_by_name(spark, scratch_dir):
+    storage.optimize_layout(spark, ODD, f"{scratch_dir}/first", database="shop_test")
+    storage.optimize_layout(spark, ODD, f"{scratch_dir}/second", database="shop_test")
+    assert sorted(t.name for t in spark.catalog.listTables("shop_test")) == sorted(SHOP_TABLES)
+    lines = scan_table(spark, ODD, ORDER_ITEMS).count()
+    storage.analyze_tables(spark, "catalog:shop_test")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = basics.join_equi(spark, "catalog:shop_test")
+        execution = joined._jdf.queryExecution()
+        assert "Exchange" not in execution.executedPlan().toString()
+        assert f"{lines:.2e}"[:4] in execution.stringWithStats() and "rowCount=" in execution.stringWithStats()
+        assert canonical(joined.collect()) == canonical(basics.join_equi(spark, ODD).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert reports.category_revenue(spark, "catalog:shop_test").collect() == reports.category_revenue(spark, ODD).collect()
+
+
+def test_buckets_follow_the_number_of_lines(spark):
+    few, many = layout.bucket_count(spark, 1000), layout.bucket_count(spark, 300_000_000_000)
+    assert few == 1 and many == 75_000
+
+
+def damaged(spark, folder, change):
+    """A snapshot of the made-up shop after ``change``, a function of its folder."""
+    storage.export_shop_snapshot(spark, stored(spark, golden_rows(), f"{folder}/source"), f"{folder}/snapshot")
+    change(f"{folder}/snapshot")
+    return f"{folder}/snapshot"
+
+
+def test_a_received_snapshot_becomes_a_database_once(spark, scratch_dir):
+    storage.export_shop_snapshot(spark, ODD, f"{scratch_dir}/snapshot")
+    target = f"{scratch_dir}/new/shop"
+    first = storage.load_received_snapshot(spark, f"{scratch_dir}/snapshot", target).collect()
+    assert first == storage.load_received_snapshot(spark, f"{scratch_dir}/snapshot", target).collect()
+    assert [r.table_name for r in first] == SHOP_TABLES and all(r.expected_rows == r.loaded_rows for r in first)
+    source, loaded = load_shop(spark, ODD), load_shop(spark, target)
+    for t in SHOP_TABLES:
+        difference = snapshot.multiset_difference(source[t], loaded[t]).first()
+        assert difference.copy_rows and not difference.missing_rows and not difference.extra_rows
+
+
+@pytest.mark.parametrize("fault", ["manifest", "table", "rows", "columns"])
+def test_a_damaged_snapshot_leaves_no_database(spark, scratch_dir, fault):
+    def change(folder):
+        orders = table_path(folder, ORDERS)
+        if fault in ("manifest", "table"):
+            os.rename(f"{folder}/manifest" if fault == "manifest" else orders, f"{folder}/lost")
+        elif fault == "rows":
+            spark.createDataFrame(golden_rows()[ORDERS][:1], SCHEMAS[ORDERS]).write.mode("append").parquet(orders)
+        else:
+            spark.range(7).write.mode("overwrite").parquet(orders)
+
+    received = damaged(spark, scratch_dir, change)
+    with pytest.raises(snapshot.SnapshotError):
+        storage.load_received_snapshot(spark, received, f"{scratch_dir}/new/shop")
+    assert not os.path.exists(f"{scratch_dir}/new") or not os.listdir(f"{scratch_dir}/new")
+
+
 def test_bulk_append_resumes_without_doubling(spark, scratch_dir):
     lines = scan_table(spark, ODD, ORDER_ITEMS)
     n = lines.count()

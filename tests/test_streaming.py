@@ -80,10 +80,24 @@ def test_signups_in_two_rounds_equal_one_pass(spark, scratch_dir):
     assert all(r.created_at is not None and r.country == "Estonia" for r in rows)
 
 
+def test_signups_get_the_same_ids_in_any_order_of_arrival(spark, scratch_dir):
+    feed, customers = scan_table(spark, ODD, CUSTOMER_FEED), scan_table(spark, ODD, CUSTOMERS)
+    results = []
+    for name, parts in {"once": [feed], "late": [feed.where("seq % 3 = 1"), feed.where("seq % 3 != 1"), feed.where("seq % 5 = 0")]}.items():
+        for part in parts:
+            arrive(part, f"{scratch_dir}/{name}")
+            result = signups.ingest(spark, f"{scratch_dir}/{name}", customers, f"{scratch_dir}/{name}-out", f"{scratch_dir}/{name}-checkpoint", 1)
+        results.append(canonical(result.collect()))
+    assert results[0] and results[0] == results[1]
+    # The new customers stand in a table that every job can read.
+    table = scan_table(spark, f"{scratch_dir}/late-out", CUSTOMERS)
+    assert table.count() == customers.count() + len(results[0])
+
+
 def test_signup_rules(spark, scratch_dir):
     # Made-up sign-ups covering each rejection reason.
     rows = [
-        (1, 1, " Mari Tamm ", "mari@example.com ", "Tartu", "2026-05-20T10:00:00.000Z"),
+        (1, 1, " Mari Tamm\u000b", "mari@example.com\t", "Tartu", "2026-05-20T10:00:00.000Z"),
         (2, 1, "Jaan Saar", "jaan@example.com", "Tallinn", "n/a"),
         (3, 1, "Kati Kask", "taken@example.com", "Narva", "2026-05-20 11:00:00"),
         (4, 1, "Mari Again", "mari@example.com", "Tartu", "2026-05-21T10:00:00+03:00"),
