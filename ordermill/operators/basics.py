@@ -39,8 +39,10 @@ def units_per_product(db: Db) -> DataFrame:
 
 
 def lines_per_order_with_total(items: DataFrame) -> DataFrame:
-    """Stored lines per order_id, plus one grand-total row whose order_id is null."""
-    return items.rollup("order_id").agg(F.count(F.lit(1)).alias("line_rows"))
+    """Stored lines per order_id, plus one grand-total row whose order_id is null, 0 on an empty table."""
+    lines = F.count(F.lit(1)).alias("line_rows")
+    total = items.agg(lines).select(F.lit(None).cast("long").alias("order_id"), "line_rows")
+    return items.groupBy("order_id").agg(lines).unionByName(total)
 
 
 def cancelled_per_buyer(orders: DataFrame) -> DataFrame:

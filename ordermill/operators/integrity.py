@@ -72,16 +72,18 @@ LOOKUP_PARENTS = {CATEGORIES, ORDER_STATUSES}
 HOT_KEYS = {"customer_id", "product_id"}
 
 
-def match_parent(child: DataFrame, parent_ids: DataFrame, key: str, parent: str, how: str) -> DataFrame:
+def match_parent(child: DataFrame, parent_ids: DataFrame, key: str, parent: str, how: str,
+                 scan: DataFrame | None = None) -> DataFrame:
     """Join child rows to the parent ids on ``key``, choosing the strategy by the parent's kind.
 
     Lookups are broadcast; hot keys (customers, products) are salted; other keys
-    use Spark's own size-based choice.
+    use Spark's own size-based choice. ``scan`` names the stored table that ``child`` was
+    worked out from, where hot keys are sought.
     """
     if parent in LOOKUP_PARENTS:
         return child.join(F.broadcast(parent_ids), key, how)
     if key in HOT_KEYS:
-        return skew_join(child, parent_ids, key, how)
+        return skew_join(child, parent_ids, key, how, scan=scan)
     return child.join(parent_ids, key, how)
 
 

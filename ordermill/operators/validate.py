@@ -40,7 +40,7 @@ def assess(table: str, rows: DataFrame, kept_parent_ids: dict[str, DataFrame]) -
             continue
         # Kept parent ids are unique: a repeated id would have been quarantined.
         parents = kept_parent_ids[parent].select(F.col("id").alias(key)).withColumn(f"_fk{i}", F.lit(True))
-        assessed = match_parent(assessed, parents, key, parent, "left")
+        assessed = match_parent(assessed, parents, key, parent, "left", scan=rows)
         flags.append(F.when(F.col(key).isNotNull() & F.col(f"_fk{i}").isNull(), F.lit(f"foreign_key:{key}")))
     return assessed.select(*cols, COPIES_COLUMN, F.array_compact(F.array(*flags)).alias(RULES_COLUMN))
 

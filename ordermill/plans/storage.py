@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import time
 import uuid
+from decimal import Decimal
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from ordermill.schema import (CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDER_STATUSES
 from ordermill.session import fresh_dir
 from ordermill.sources import fs, layout, loading, snapshot
 from ordermill.sources.parallel import run_together
+from ordermill.sources.scratch import Scratch
 from ordermill.sources.tables import CATALOG, load_shop, scan_table, table_path
 
 LOG = logging.getLogger("ordermill")
@@ -142,16 +144,9 @@ def bulk_load_order_lines(spark: SparkSession, root: str, target: str | None = N
                           load_id: str | None = None, batch_rows: int = 5000) -> DataFrame:
     """Append all stored lines to the line table under ``target`` in committed batches."""
     target = target or fresh_dir(spark, "bulk-load")
-    load_id = load_id or uuid.uuid4().hex[:12]
-    staging = f"{target}/_staging-{load_id}"
-    lines = scan_table(spark, root, ORDER_ITEMS)
-    columns = lines.columns
-    # Storage position orders the rows: unique, stable when a task is recomputed.
-    positioned = lines.select("*", F.col("_metadata.file_path").alias("_file"),
-                              F.col("_metadata.row_index").alias("_pos"))
-    loaded, total = loading.bulk_append(spark, positioned, table_path(target, ORDER_ITEMS), load_id, staging,
-                                        batch_rows, order_by=["_file", "_pos"], columns=columns)
-    return _rows_df(spark, [(loaded, total)], "loaded_rows bigint, total_rows bigint")
+    counts = loading.bulk_append(spark, scan_table(spark, root, ORDER_ITEMS), table_path(target, ORDER_ITEMS),
+                                 load_id or uuid.uuid4().hex[:12], batch_rows)
+    return _rows_df(spark, [counts], "loaded_rows bigint, total_rows bigint")
 
 
 def current_customer_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -180,15 +175,14 @@ VALIDATION_LEVELS = [[CATEGORIES, ORDER_STATUSES, CUSTOMERS], [PRODUCTS, ORDERS]
 
 
 def _assess_and_write(spark: SparkSession, table: str, rows: DataFrame, kept_ids: dict[str, DataFrame],
-                      clean_root: str, quarantine_root: str) -> tuple[str, int, int, int]:
-    assessed = validate.assess(table, rows, kept_ids).persist(StorageLevel.MEMORY_AND_DISK)
+                      clean_root: str, quarantine_root: str, scratch: Scratch) -> tuple[str, int, int, int]:
+    assessed = scratch.keep(validate.assess(table, rows, kept_ids))
     kept_obs = Observation(f"kept_{table}_{uuid.uuid4().hex[:6]}")
     bad_obs = Observation(f"bad_{table}_{uuid.uuid4().hex[:6]}")
     (assessed.where(F.size(validate.RULES_COLUMN) == 0).observe(kept_obs, *_row_and_repeat_counts())
      .select(*SCHEMAS[table].fieldNames()).write.mode("overwrite").parquet(table_path(clean_root, table)))
     (validate.quarantined(assessed, table).observe(bad_obs, *_row_and_repeat_counts())
      .write.mode("overwrite").parquet(table_path(quarantine_root, table)))
-    assessed.unpersist()
     k, b = kept_obs.get, bad_obs.get
     return table, int(k["rows"]), int(b["rows"]), int(k["extra"]) + int(b["extra"])
 
@@ -203,8 +197,9 @@ def validate_tables(spark: SparkSession, db: dict[str, DataFrame], clean_root: s
     results: dict[str, tuple[str, int, int, int]] = {}
     kept_ids: dict[str, DataFrame] = {}
     for level in VALIDATION_LEVELS:
-        done = run_together([lambda t=t: _assess_and_write(spark, t, db[t], kept_ids, clean_root, quarantine_root)
-                             for t in level])
+        with Scratch(spark, "assessed") as scratch:
+            done = run_together([lambda t=t: _assess_and_write(spark, t, db[t], kept_ids, clean_root, quarantine_root, scratch)
+                                 for t in level])
         for row in done:
             results[row[0]] = row
             kept_ids[row[0]] = scan_table(spark, clean_root, row[0], ["id"])
@@ -296,8 +291,8 @@ def literal_lookups(spark: SparkSession) -> dict[str, DataFrame]:
 
 
 def generate_shop_dataset(spark: SparkSession, target: str, scale: float = 1.0, seed: int = gen.SEED,
-                          partitions: int | None = None, buckets: int | None = None, database: str = SEEDED
-                          ) -> tuple[DataFrame, dict[str, float]]:
+                          partitions: int | None = None, buckets: int | None = None, database: str = SEEDED,
+                          lookups: dict[str, DataFrame] | None = None) -> tuple[DataFrame, dict[str, float]]:
     """Generate a complete database of ``scale`` times the standard size into ``target``.
 
     Ids are dense ranges from ``spark.range``, already split into ascending
@@ -305,15 +300,16 @@ def generate_shop_dataset(spark: SparkSession, target: str, scale: float = 1.0,
     lines are numbered without one, and their product prices are recomputed from
     the products' own draws instead of joined. Parents are written before the tables
     that refer to them, the growing ones in their access layout; then foreign
-    keys are checked on the written tables and statistics computed.
+    keys are checked on the written tables and statistics computed. ``lookups`` gives the
+    order statuses and categories, by default the fixed lists.
     """
     timings: dict[str, float] = {}
     started = time.perf_counter()
-    n = {t: max(int(round(c * scale)), 1) for t, c in SCALE_ONE.items()}
+    n = {t: max(math.floor(Decimal(str(scale)) * c + Decimal("0.5")), 1) for t, c in SCALE_ONE.items()}  # rounded half up
     # About a million orders (three million lines) per generating task, whatever the scale.
     parts = partitions or max(spark.sparkContext.defaultParallelism, -(-n[ORDERS] // 1_000_000))
     buckets = buckets or layout.bucket_count(spark, 3 * n[ORDERS])
-    lookups = literal_lookups(spark)
+    lookups = lookups or literal_lookups(spark)
     ids = {t: spark.range(1, c + 1, numPartitions=parts) for t, c in n.items()}
     orders = gen.generate_orders(ids[ORDERS], None, seed, customer_count=n[CUSTOMERS])
     lines = gen.generate_dense_order_items(ids[ORDERS].select(F.col("id").alias("order_id")), n[PRODUCTS], seed)
@@ -346,6 +342,27 @@ def generate_shop_dataset(spark: SparkSession, target: str, scale: float = 1.0,
     return _rows_df(spark, [(tb, counts[tb]) for tb in order], "table_name string, row_count bigint"), timings
 
 
+def _report(spark: SparkSession, target: str, result: DataFrame, timings: dict[str, float]) -> None:
+    """Log the row counts and the seconds of each phase, and store them beside the tables."""
+    report = {"row_counts": {r.table_name: r.row_count for r in result.collect()},
+              "seconds": {k: round(v, 3) for k, v in timings.items()}}
+    fs.write_text(spark, f"{target}/_load_report.json", json.dumps(report, indent=2))
+    LOG.info("seeded %s: %s", target, json.dumps(report))
+
+
+def seed_new_shop(spark: SparkSession, root: str, target: str | None = None, scale: float = 1.0, seed: int = gen.SEED) -> DataFrame:
+    """Seed a whole shop of any size when there are only the two lookups under ``root``.
+
+    Returns the rows of each table, parents first, named without the shop's prefix.
+    """
+    lookups = load_shop(spark, root, [ORDER_STATUSES, CATEGORIES])
+    check_statuses(lookups[ORDER_STATUSES])
+    target = target or fresh_dir(spark, "new-shop")
+    result, timings = generate_shop_dataset(spark, target, scale, seed, lookups=lookups)
+    _report(spark, target, result, timings)
+    return _rows_df(spark, [(r.table_name.removeprefix("shop_"), r.row_count) for r in result.collect()], "table_name string, row_count bigint")
+
+
 def seed_shop_dataset(spark: SparkSession, root: str, target: str | None = None,
                       seed: int = gen.SEED) -> DataFrame:
     """Seed a synthetic database keyed by the stored tables' ids.
@@ -356,8 +373,5 @@ def seed_shop_dataset(spark: SparkSession, root: str, target: str | None = None,
     inputs = load_shop(spark, root, [ORDER_STATUSES, CATEGORIES, CUSTOMERS, PRODUCTS, ORDERS])
     target = target or fresh_dir(spark, "seeded")
     result, timings = seed_dataset(spark, inputs, target, seed)
-    report = {"row_counts": {r.table_name: r.row_count for r in result.collect()},
-              "seconds": {k: round(v, 3) for k, v in timings.items()}}
-    fs.write_text(spark, f"{target}/_load_report.json", json.dumps(report, indent=2))
-    LOG.info("seeded %s: %s", target, json.dumps(report))
+    _report(spark, target, result, timings)
     return result

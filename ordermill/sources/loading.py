@@ -2,58 +2,55 @@
 
 from __future__ import annotations
 
-import math
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators.keys import assign_ids
 from ordermill.sources import fs
 from ordermill.sources.blocks import BLOCK, IDS_PER_BLOCK, id_block, read_blocks, touched, write_blocks
 
 CHUNK_COLUMN = "load_chunk"
-_SUCCESS = "_SUCCESS"
 
 
-def bulk_append(spark: SparkSession, rows: DataFrame, target: str, load_id: str, staging: str,
-                batch_rows: int = 5000, commit_batches: int = 2000, order_by: list[str] | None = None,
-                columns: list[str] | None = None) -> tuple[int, int]:
+def bulk_append(spark: SparkSession, rows: DataFrame, target: str, load_id: str, batch_rows: int = 5000,
+                commit_batches: int = 2000) -> tuple[int, int]:
     """Append ``rows`` to the table folder ``target`` in whole batches of ``batch_rows``.
 
-    Rows are numbered densely in ``order_by`` order (by default all columns, so
-    identical rows are interchangeable and the numbering is repeatable) and staged
-    once; row k belongs to batch (k - 1) div ``batch_rows``. A unique ``order_by``
-    such as the storage position also lets the range partitioning split a row
-    that is stored a huge number of times. ``columns`` are the ones appended. Always ``commit_batches``
-    consecutive batches are committed together, as one Spark write into their own
-    sub-folder ``load_chunk=<load_id>-<n>``; a commit is complete when its
-    ``_SUCCESS`` marker exists. A rerun with the same ``load_id`` skips complete
-    commits and rewrites (overwrites) an incomplete one, so no batch is appended
-    twice and none is half-stored.
+    ``rows`` is the scan of a stored table. A row's number follows from its place in
+    storage: its position in its file and the rows of the files before it. So no row is
+    sorted or moved to be numbered, and a restart numbers alike. Always ``commit_batches``
+    consecutive batches are committed together, as one Spark write. It goes to a folder
+    whose name starts with an underscore, which readers pass over, and gets the name
+    ``load_chunk=<load_id>-<n>`` when it is complete. A rerun with the same ``load_id`` skips
+    what is committed, so no batch is appended twice and none is ever half there.
 
     Returns (rows appended by this load over all its runs, rows now in the target).
     Readers of the target select the table's own columns; the sub-folder name is
     not part of the rows.
     """
-    cols = columns or rows.columns
-    if not fs.exists(spark, f"{staging}/{_SUCCESS}"):
-        numbered = assign_ids(rows, order_by or cols, "_row")
-        numbered = numbered.withColumn("_batch", F.call_function("div", F.col("_row") - 1, F.lit(batch_rows)))
-        numbered.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    total = int(staged.agg(F.max("_row")).first()[0] or 0)
-    batches = math.ceil(total / batch_rows)
-    for commit in range(math.ceil(batches / commit_batches)):
-        folder = f"{target}/{CHUNK_COLUMN}={load_id}-{commit:05d}"
-        if fs.exists(spark, f"{folder}/{_SUCCESS}"):
+    columns, per_commit = rows.columns, batch_rows * commit_batches
+    placed = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    # One row for each file, on the driver: where its rows start in the whole table.
+    sizes = placed.groupBy("_file").agg(F.max("_place") + 1).orderBy("_file").collect()
+    ends = list(accumulate((n for _, n in sizes), initial=0))
+    files = [(name, start, end) for (name, _), start, end in zip(sizes, ends, ends[1:], strict=False)]
+    for commit, low in enumerate(range(0, ends[-1], per_commit)):
+        name = f"{load_id}-{commit:05d}"
+        folder = f"{target}/{CHUNK_COLUMN}={name}"
+        if fs.exists(spark, folder):
             continue
-        lo, hi = commit * commit_batches, (commit + 1) * commit_batches
-        (staged.where((F.col("_batch") >= lo) & (F.col("_batch") < hi))
-         .sortWithinPartitions("_row").select(*cols)
-         .write.mode("overwrite").parquet(folder))
+        inside = [(f, start) for f, start, end in files if start < low + per_commit and end > low]
+        starts = F.broadcast(spark.createDataFrame(inside, "_file string, _start long"))
+        number = F.col("_start") + F.col("_place")
+        (placed.where(F.col("_file").isin([f for f, _ in inside])).join(starts, "_file")
+         .where((number >= low) & (number < low + per_commit)).select(*columns)
+         .write.mode("overwrite").parquet(f"{target}/_loading-{name}"))
+        fs.rename(spark, f"{target}/_loading-{name}", folder)
+    if not fs.list_names(spark, target):
+        return 0, 0
     table = spark.read.parquet(target)
-    mine = table.where(F.col(CHUNK_COLUMN).startswith(f"{load_id}-"))
-    return int(mine.count()), int(table.count())
+    return int(table.where(F.col(CHUNK_COLUMN).startswith(f"{load_id}-")).count()), int(table.count())
 
 
 def merge_into(spark: SparkSession, batch: DataFrame, target: str, key: str = "id",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.session import fresh_dir
@@ -16,12 +18,11 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession, label: str) -> None:
-        self.spark, self.folder, self.tables = spark, fresh_dir(spark, label), 0
+        self.spark, self.folder, self.names = spark, fresh_dir(spark, label), count(1)
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Write ``df`` and read it back."""
-        self.tables += 1
-        path = f"{self.folder}/{self.tables}"
+        path = f"{self.folder}/{next(self.names)}"
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 

@@ -58,9 +58,8 @@ def ingest(spark: SparkSession, feed_source: str, customers: DataFrame, target:
     far are screened and numbered together, so ids follow seq however the feed was split
     and ordered. ``target`` then holds a customer table that other jobs can read, made of
     the ``customers`` of the first run and the accepted sign-ups, and ``rejected``, the others
-    with a reason. Both are replaced as a whole when
-    more has arrived. Ids are final once no lower seq
-    is to come.
+    with a reason. Both are replaced as a whole when more has arrived. Ids are final once no
+    lower seq is to come.
     """
     reader = spark.readStream.schema(SCHEMAS[CUSTOMER_FEED])
     if files_per_batch:

@@ -1,4 +1,4 @@
-"""Five reports worked out in plain Python, row by row, for the tests to compare with."""
+"""Reports worked out in plain Python, row by row, for the tests to compare with."""
 
 from __future__ import annotations
 
@@ -79,3 +79,31 @@ def loyal_customers(root: str, min_orders: int = 10, n: int = 20) -> list[tuple]
     found = [(*who, len({x["order_id"] for x in bought}), _money(bought)) for who, bought in groups.items()]
     found = [r for r in found if r[4] >= min_orders]
     return sorted(found, key=lambda r: (_last(r[5]), [(v is not None, v) for v in r[:4]]))[:n]
+
+
+def _hundredths(part: Decimal | int, whole: int) -> Decimal:
+    return (Decimal(part) / whole).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+
+def monthly_cancellation_rate(root: str) -> list[tuple]:
+    names, months = _by(_rows(root, ORDER_STATUSES), "id"), defaultdict(list)
+    for order in _rows(root, ORDERS):
+        day = order["order_date"]
+        months[day and f"{day.year}-{day.month:02d}"] += [s["name"] == "cancelled" for s in names[order["status_id"]]]
+    found = [(month, len(flags), sum(flags), _hundredths(100 * sum(flags), len(flags))) for month, flags in months.items() if flags]
+    return sorted(found, key=lambda r: r[0] or "")
+
+
+def country_order_value(root: str) -> list[tuple]:
+    """Buyers live in the country of each stored row of theirs; a row stored twice weighs twice in the mean."""
+    lines, orders = _by(_rows(root, ORDER_ITEMS), "order_id"), _by(_rows(root, ORDERS), "customer_id")
+    buyers, numbers, totals = defaultdict(set), defaultdict(set), defaultdict(list)
+    for customer in _rows(root, CUSTOMERS):
+        for order in orders[customer["id"]]:
+            if lines[order["id"]]:
+                buyers[customer["country"]].add(customer["id"])
+                numbers[customer["country"]].add(order["id"])
+                totals[customer["country"]].append(_money(lines[order["id"]]))
+    known = {country: [t for t in found if t is not None] for country, found in totals.items()}
+    found = [(c, len(buyers[c]), len(numbers[c]), _hundredths(sum(known[c]), len(known[c])) if known[c] else None) for c in buyers]
+    return sorted(found, key=lambda r: (-r[2], (r[0] or "").encode()))

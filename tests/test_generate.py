@@ -11,9 +11,10 @@ from ordermill.functions.vocab import HOME_TOWNS
 from ordermill.operators import generate as gen
 from ordermill.operators.integrity import check_foreign_keys
 from ordermill.plans import generation, storage
-from ordermill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
-from ordermill.sources.tables import load_shop, scan_table
+from ordermill.schema import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDER_STATUSES, ORDERS, PRODUCTS
+from ordermill.sources.tables import load_shop, scan_table, table_path
 from tests.conftest import data_dir
+from tests.fixtures import golden_rows, stored
 
 
 def within(share, p, n):
@@ -136,3 +137,17 @@ def test_generated_database_at_a_scale(spark, scratch_dir):
     again = load_shop(spark, f"{scratch_dir}/b")
     for t in (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS):
         assert again[t].exceptAll(db[t]).count() == 0 and db[t].exceptAll(again[t]).count() == 0
+
+
+def test_a_new_shop_needs_only_the_lookups(spark, scratch_dir):
+    root = stored(spark, {t: r for t, r in golden_rows().items() if t in (ORDER_STATUSES, CATEGORIES)}, f"{scratch_dir}/lookups")
+    lookups = scan_table(spark, data_dir("sf0.001"), CATEGORIES)
+    lookups.write.mode("overwrite").parquet(table_path(root, CATEGORIES))
+    # 1.5 products and 131.25 orders at this scale: halves go up.
+    counts = [tuple(r) for r in storage.seed_new_shop(spark, root, f"{scratch_dir}/new", scale=0.0001875).collect()]
+    assert counts[:5] == [("order_statuses", 5), ("categories", 14), ("customers", 28), ("products", 2), ("orders", 131)]
+    db = load_shop(spark, f"{scratch_dir}/new")
+    assert counts[5] == ("order_items", db[ORDER_ITEMS].count()) and check_foreign_keys(db).count() == 0
+    assert sorted(r.id for r in db[ORDERS].collect()) == list(range(1, 132))
+    generated = gen.generate_customers(spark.range(1, 29))
+    assert db[CUSTOMERS].exceptAll(generated).count() == 0 and generated.exceptAll(db[CUSTOMERS]).count() == 0

@@ -35,8 +35,7 @@ def job(name):
 
 
 # Jobs whose row order is part of the result.
-ORDERED = {"monthly_cancellation_rate", "country_order_value", "table_row_counts", "sort_rows", "union_all",
-           "top_k", "stream_monthly_cancellations"}
+ORDERED = {"table_row_counts", "sort_rows", "union_all", "top_k"}
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -56,7 +55,7 @@ def test_matches_reference_sql(spark, name, folder):
 
 
 @pytest.mark.parametrize("name", ["iso_timestamp", "timestamp_to_date", "month_key", "conform_schema",
-                                  "analyze_tables", "monthly_cancellation_rate", "ingest_customer_signups",
+                                  "analyze_tables", "customer_cohort_retention", "ingest_customer_signups",
                                   "current_customer_profile"])
 def test_time_results_ignore_session_zone(spark, name):
     root = data_dir("odd")

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from ordermill.plans import reports
+from ordermill.operators.basics import lines_per_order_with_total
+from ordermill.plans import reports, streams
+from ordermill.schema import ORDER_ITEMS, SCHEMAS
 from tests import expected_reports
 from tests.conftest import data_dir
 
-REPORTS = ["pending_orders", "category_revenue", "top_products", "best_sellers", "loyal_customers"]
+REPORTS = ["pending_orders", "category_revenue", "top_products", "best_sellers", "loyal_customers", "monthly_cancellation_rate",
+           "country_order_value"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -22,6 +25,26 @@ def test_report(spark, name, folder):
     assert got == want
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_months_of_streamed_orders(spark, folder):
+    found = streams.stream_monthly_cancellations(spark, data_dir(folder)).collect()
+    assert [tuple(r) for r in found] == expected_reports.monthly_cancellation_rate(data_dir(folder))
+
+
+def test_months_ignore_the_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        found = reports.monthly_cancellation_rate(spark, data_dir("odd")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [tuple(r) for r in found] == expected_reports.monthly_cancellation_rate(data_dir("odd"))
+
+
+def test_an_empty_table_counts_no_lines(spark):
+    assert [tuple(r) for r in lines_per_order_with_total(spark.createDataFrame([], SCHEMAS[ORDER_ITEMS])).collect()] == [(None, 0)]
+
+
 def test_rows_are_numbered_once_each(spark):
     """Payload columns make separate evaluations of a range partitioning draw different bounds."""
     from pyspark.sql import functions as F

@@ -149,27 +149,27 @@ def test_bulk_append_resumes_without_doubling(spark, scratch_dir):
     lines = scan_table(spark, ODD, ORDER_ITEMS)
     n = lines.count()
     target = f"{scratch_dir}/lines"
-    loaded, total = loading.bulk_append(spark, lines, target, "load1", f"{scratch_dir}/stage1", 500, 8)
-    assert (loaded, total) == (n, n)
+    assert loading.bulk_append(spark, lines, target, "load1", 500, 8) == (n, n)
     chunks = sorted(p for p in os.listdir(target) if p.startswith("load_chunk="))
     assert len(chunks) == -(-n // (500 * 8)) > 1
-    # A stop before the last commit finished: its folder holds no completion marker.
-    os.remove(os.path.join(target, chunks[-1], "_SUCCESS"))
-    loaded, total = loading.bulk_append(spark, lines, target, "load1", f"{scratch_dir}/stage1", 500, 8)
-    assert (loaded, total) == (n, n)
+    # A stop before the last commit got its name: readers do not see it.
+    os.rename(os.path.join(target, chunks[-1]), os.path.join(target, chunks[-1].replace("load_chunk=", "_loading-")))
+    assert spark.read.parquet(target).count() == 500 * 8 * (len(chunks) - 1)
+    assert loading.bulk_append(spark, lines, target, "load1", 500, 8) == (n, n)
     # A second load appends on top of the first.
-    loaded, total = loading.bulk_append(spark, lines, target, "load2", f"{scratch_dir}/stage2", 500, 8)
-    assert (loaded, total) == (n, 2 * n)
+    assert loading.bulk_append(spark, lines, target, "load2", 500, 8) == (n, 2 * n)
     back = spark.read.schema(SCHEMAS[ORDER_ITEMS]).parquet(target).select(*SCHEMAS[ORDER_ITEMS].fieldNames())
     assert back.exceptAll(lines.unionAll(lines)).count() == 0
 
 
 def test_batches_of_one_load_are_whole(spark, scratch_dir):
-    lines = scan_table(spark, ODD, ORDER_ITEMS)
-    staging = f"{scratch_dir}/stage"
-    loading.bulk_append(spark, lines, f"{scratch_dir}/t", "x", staging, 5000, 64)
-    sizes = [r["count"] for r in spark.read.parquet(staging).groupBy("_batch").count().orderBy("_batch").collect()]
-    assert all(s == 5000 for s in sizes[:-1]) and 0 < sizes[-1] <= 5000
+    scan_table(spark, ODD, ORDER_ITEMS).repartition(7).write.parquet(table_path(f"{scratch_dir}/parts", ORDER_ITEMS))
+    lines = scan_table(spark, f"{scratch_dir}/parts", ORDER_ITEMS)
+    loading.bulk_append(spark, lines, f"{scratch_dir}/t", "x", 5000, 1)
+    stored_lines = spark.read.parquet(f"{scratch_dir}/t")
+    sizes = [r["count"] for r in stored_lines.groupBy("load_chunk").count().orderBy("load_chunk").collect()]
+    assert all(s == 5000 for s in sizes[:-1]) and 0 < sizes[-1] <= 5000 and sum(sizes) == lines.count()
+    assert loading.bulk_append(spark, lines.limit(0), f"{scratch_dir}/none", "x") == (0, 0)
 
 
 def test_merge_is_idempotent_and_split_independent(spark, scratch_dir):
