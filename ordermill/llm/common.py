@@ -28,3 +28,10 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def uniform(seed: int, *keys: Column) -> Column:
     """A repeatable number from 0 up to, not including, 1 for each row key."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / F.lit(float(1 << 53))
+
+
+def free_name(name: str, taken: list[str]) -> str:
+    """``name``, or with underscores added until no column in ``taken`` has it, case aside."""
+    while name.lower() in {t.lower() for t in taken}:
+        name += "_"
+    return name

@@ -18,6 +18,7 @@ from ordermill.llm.common import read_table, stored
 
 SEEDS = ("1101100101", "111000111")  # six hashed words each
 SHORTEST = min(map(len, SEEDS))
+WITHIN = 3  # words that an item needs to be sought within longer texts
 BLOCK = 1_000_000  # benchmark hashes that are broadcast at once
 DOCUMENT = ["doc_id", "text_hash"]
 
@@ -58,7 +59,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least: int = 12) -> Dat
     ignored. A row says that the text holds the item, laid with its first word over word
     ``at``, with ``overlap`` more equal words than changed ones in the best stretch. It
     needs at least ``least``, or all words of a shorter item. Items too short for a seed
-    (9 words) are looked up by all their words. Case and punctuation do not count. Each document and item
+    (9 words) are looked up by all their words, and those of one or two words, which any text may
+    hold by chance, match only a text that has no other words. Case and punctuation do not count. Each document and item
     has one row, for the best place. Null and empty texts hold nothing.
     """
     items = stored(benchmark.select("item_id", _words(F.col("text")).alias("words")).distinct(), "passages")
@@ -69,10 +71,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least: int = 12) -> Dat
                           _seed_hashes(hashed, ["item_id", "item"])), "seeds")
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _words(F.col("text")).alias("words"))
     blocks = max(1, ceil(seeds.count() / BLOCK))
+    whole = [_seed_hashes(words.where(F.size("words") == len(s)), DOCUMENT, (s,)) for s in short if len(s) < WITHIN]
+    placed = reduce(DataFrame.union, whole, _seed_hashes(words, DOCUMENT, SEEDS + tuple(s for s in short if len(s) >= WITHIN)))
     hits = []
     for block in range(blocks):
         part = seeds.where(F.pmod("seed", F.lit(blocks)) == block).withColumnRenamed("place", "item_place")
-        hits.append(_seed_hashes(words, DOCUMENT, SEEDS + short).join(F.broadcast(part), "seed")
+        hits.append(placed.join(F.broadcast(part), "seed")
                     .select(*DOCUMENT, "item_id", "item", (F.col("place") - F.col("item_place")).alias("at")).distinct())
     laid = stored(reduce(DataFrame.union, hits).distinct(), "hits")
     passages = items.select(F.col("item_id").alias("_item_id"), F.xxhash64("words").alias("_item"), F.col("words").alias("passage"))
@@ -90,7 +94,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least: int = 12) -> Dat
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage."""
     found = find_passages(docs, benchmark).select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    return rows.join(found, F.col("row.doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("row.text") == F.col("_hash")), "left_anti").select("row.*")
 
 
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:

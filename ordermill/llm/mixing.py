@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermill.llm.common import WORD, read_table, stored, uniform
+from ordermill.llm.common import WORD, free_name, read_table, stored, uniform
 
 ONE = 1 << 40  # a probability of 1, in whole steps, so that sums are exact
 BLOCK = 4096  # documents that meet in one block, about
@@ -121,7 +121,7 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     whole = docs.select(F.struct(*docs.columns).alias("_whole"), F.col("doc_id").alias("_d"), F.col("source").alias("_s"), F.xxhash64("text").alias("_h"))
     same = F.col("_d").eqNullSafe(F.col("_doc")) & F.col("_s").eqNullSafe(F.col("_source")) & (F.col("_h") == F.col("_hash"))
     return (whole.join(mixed, same).dropDuplicates(keys)
-            .select("_whole.*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy")))
+            .select("_whole.*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias(free_name("copy", docs.columns))))
 
 
 def mixed_words(spark: SparkSession, root: str) -> DataFrame:

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermill.llm.common import WORD, read_table, stored
+from ordermill.llm.common import WORD, free_name, read_table, stored
 
 _LINE = "\r\n|\r|\n"
+_ENDS = r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$"
 
 
 def _windows(lines: DataFrame, words: int) -> DataFrame:
@@ -35,11 +36,12 @@ def repeated_line_spans(docs: DataFrame, words: int = 50) -> DataFrame:
     ``docs`` has doc_id and text. A run counts when it has at least ``words`` words and the
     same lines, white space at their ends aside, stand at an earlier place: in a document
     that comes first by doc_id, or further up in the same one. Lines without words are
-    passed over. Spans may overlap.
+    passed over. Spans may overlap. Where a run overlaps its own first place, as in a line
+    repeated many times, that place stays whole.
     """
     size = F.regexp_count("line", F.lit(WORD)).cast("long")
     lines = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", _LINE)).alias("at", "line"))
-             .select("doc_id", "text_hash", F.col("at").alias("line"), size.alias("words"), F.xxhash64(F.trim("line")).alias("hash"))
+             .select("doc_id", "text_hash", F.col("at").alias("line"), size.alias("words"), F.xxhash64(F.regexp_replace("line", _ENDS, "")).alias("hash"))
              .where("words > 0").distinct())
     total = F.sum("words").over(Window.partitionBy("doc_id", "text_hash").orderBy("line").rowsBetween(Window.unboundedPreceding, 0))
     lines = lines.withColumn("after", total).withColumn("before", F.col("after") - F.col("words"))
@@ -47,27 +49,33 @@ def repeated_line_spans(docs: DataFrame, words: int = 50) -> DataFrame:
     place = F.struct("doc_id", "text_hash", "first")
     marks = windows.groupBy("mark").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("mark")
     shared = windows.join(marks, "mark", "left_semi")
-    origins = shared.groupBy("mark", "run").agg(F.min(place).alias("origin"), F.max(place).alias("latest")).where("origin != latest")
-    return (shared.join(origins.drop("latest"), ["mark", "run"])
-            .where(place != F.col("origin")).select("doc_id", "text_hash", "first", "last").distinct())
+    origins = shared.groupBy("mark", "run").agg(F.min(F.struct("doc_id", "text_hash", "first", "last")).alias("origin"), F.max(place).alias("latest"))
+    origins = origins.where(F.struct("origin.doc_id", "origin.text_hash", "origin.first") != F.col("latest")).drop("latest")
+    same = F.struct("doc_id", "text_hash") == F.struct("origin.doc_id", "origin.text_hash")
+    first = F.when(same, F.greatest("first", F.col("origin.last") + 1)).otherwise(F.col("first"))
+    return (shared.join(origins, ["mark", "run"])
+            .where(place != F.struct("origin.doc_id", "origin.text_hash", "origin.first"))
+            .select("doc_id", "text_hash", first.alias("first"), "last").where("first <= last").distinct())
 
 
 def drop_repeated_lines(docs: DataFrame, words: int = 50) -> DataFrame:
     """``docs`` with later repeats of runs of lines taken out of ``text``.
 
-    All columns stay, and ``lines_removed`` is added. Texts that lose nothing stay as they
+    All columns stay, and ``lines_removed`` is added last, with an underscore where the name is taken. Texts that lose nothing stay as they
     are, byte for byte; null and empty texts too. A text that repeats as a whole becomes
     empty. Rows that repeat under one doc_id count as one and are treated alike.
     """
     spans = repeated_line_spans(docs, words)
     drops = (spans.select("doc_id", "text_hash", F.explode(F.sequence("first", "last")).alias("line"))
-             .groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).agg(F.collect_set("line").alias("_drop")))
-    lines = F.split("text", _LINE)
-    kept = F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_drop")), lambda i: F.get(F.col("_lines"), i)), "\n")
-    joined = docs.join(drops, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    text = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(kept)
-    return (joined.withColumn("_lines", F.when(F.col("_drop").isNotNull(), lines)).withColumn("text", text)
-            .select(*docs.columns, F.coalesce(F.size("_drop"), F.lit(0)).alias("lines_removed")))
+             .groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_hash")).agg(F.collect_set("line").alias("drop")))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), F.col("text").alias("words"))
+    lines = F.split("words", _LINE)
+    kept = F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("drop")), lambda i: F.get(F.col("lines"), i)), "\n")
+    joined = rows.join(drops, F.col("id").eqNullSafe(F.col("of")) & (F.xxhash64("words") == F.col("of_hash")), "left")
+    text = F.when(F.col("drop").isNull(), F.col("words")).otherwise(kept).alias("text")
+    return (joined.withColumn("lines", F.when(F.col("drop").isNotNull(), lines))
+            .select(*[text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns],
+                    F.coalesce(F.size("drop"), F.lit(0)).alias(free_name("lines_removed", docs.columns))))
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:

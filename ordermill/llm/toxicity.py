@@ -98,11 +98,11 @@ def text_features(docs: DataFrame, learned: dict[str, float]) -> DataFrame:
     return docs.mapInPandas(score, ", ".join([*(f"`{c}` {types[c]}" for c in kept), "features array<double>"]))
 
 
-def learn_lexicon(labelled: DataFrame, least: int = 8, most: int = 5000) -> dict[str, float]:
+def learn_lexicon(labelled: DataFrame, least: int = 8) -> dict[str, float]:
     """Words and word beginnings that mark toxic texts, with their log odds.
 
     ``labelled`` has text and toxic. An entry occurs in at least ``least`` toxic texts and
-    at least e times as often there as elsewhere; the ``most`` frequent are kept.
+    at least e times as often there as elsewhere.
     """
     words = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: F.length(w) > 2)
     stems = F.transform(F.filter(words, lambda w: F.length(w) >= STEM), lambda w: F.concat(F.substring(w, 1, STEM), F.lit("*")))
@@ -111,7 +111,7 @@ def learn_lexicon(labelled: DataFrame, least: int = 8, most: int = 5000) -> dict
     odds = F.log((F.col("bad") + 0.5) / (toxic + 1.0)) - F.log((F.col("good") + 0.5) / (clean + 1.0))
     rows = (seen.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good"))
             .where(F.col("bad") >= least).withColumn("odds", odds).where(F.col("odds") > 1)
-            .orderBy(F.col("bad").desc(), "word").limit(most).collect())
+            .collect())
     return {r["word"]: r["odds"] for r in rows}
 
 
@@ -161,7 +161,7 @@ def fit_toxicity(labelled: DataFrame, most_rows: int = 20_000, seed: int = 5) ->
     drawn = labelled.withColumn("part", (draw % 5).cast("int")).where(draw / 5 < 10**6 * min(1.0, most_rows / max(1, rows)))
     drawn = stored(drawn, "labelled")
     toxic, clean = drawn.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
-    share = (toxic + 0.5) / (toxic + clean + 1)
+    share = (toxic + 0.49) / (toxic + clean + 1)
     learned = learn_lexicon(drawn.where("part < 2"))
     points = stored(text_features(drawn.where("part >= 2"), learned).select(
         "part", F.col("toxic").cast("double").alias("label"), "features"), "features")
@@ -186,7 +186,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Rows whose crc32(doc_id) leaves 0 over 5 are held out of all learning. Returns a row
     for each row of ``docs``: doc_id, held_out, score, predicted. Null and empty texts are
     scored as texts without words. Without labels of both classes, every score is the
-    share of toxic labels (0.5 when there are none). A null doc_id is not held out.
+    share of toxic labels (just under 0.5 when there are none). A null doc_id is not held out.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     docs = docs.select("doc_id", "text", held_out.alias("held_out"))

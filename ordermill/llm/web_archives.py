@@ -64,7 +64,7 @@ def _writer(folder: str, date: str):
                     name = f"pages-{uuid.uuid4().hex}.warc.gz"
                     stream, size = gzip.GzipFile(fileobj=(raw := system.open_output_stream(f"{base}/{name}.part")), mode="wb", compresslevel=1, mtime=0), 0
                 payload = (row.html or "").encode()
-                refers_to = None if pd.isna(row.refers_to) else int(row.refers_to)
+                refers_to = None if pd.isna(row.refers_to) else row.refers_to
                 stream.write(_record(row.page_id, row.url, b"" if refers_to is not None else payload, row.payload_bytes, row.payload_digest, refers_to, date))
                 size += len(payload)
                 if size >= ARCHIVE_BYTES:
@@ -157,8 +157,9 @@ def _fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _records(rows: list[tuple]) -> pd.DataFrame:
-    out = pd.DataFrame(rows, columns=[c.split()[0] for c in RECORDS.split(", ")])
-    return out.astype({"refers_to": "Int64"})
+    columns = [c.split()[0] for c in RECORDS.split(", ")]
+    out = pd.DataFrame(rows, columns=columns, dtype=object)  # as floats, large ids would lose digits
+    return out.assign(refers_to=pd.array(out["refers_to"].tolist(), dtype="Int64"))
 
 
 def read_archives(index: DataFrame) -> DataFrame:
@@ -184,7 +185,7 @@ def write_pages(pages: DataFrame, date: str = "2000-01-01T00:00:00Z") -> DataFra
     sized = pages.select("page_id", "url", "html", F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha2(payload, 256).alias("payload_digest"))
     first = (sized.where(F.col("payload_bytes") >= LEAST_SHARED).groupBy("payload_digest")
              .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1").drop("copies"))
-    marked = sized.join(first, "payload_digest", "left").withColumn("refers_to", F.when(F.col("page_id") != F.col("first"), F.col("first"))).drop("first")
+    marked = sized.join(first, "payload_digest", "left").withColumn("refers_to", F.when(F.col("page_id") != F.col("first"), F.col("first").cast("string"))).drop("first")
     folder = fresh_dir(pages.sparkSession, "archives")
     written = stored(marked.mapInPandas(_writer(f"{folder}/streams", date), "path string"), "written")
     return normalise_archives(written, f"{folder}/records")
