@@ -24,7 +24,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def line_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without runs of lines that an earlier one holds; those left without a word go."""
     kept = drop_repeated_lines(docs)
-    emptied = (kept["lines_removed"] > 0) & ~kept["text"].rlike(r"[^\x20\x09-\x0D]")
+    emptied = (kept[kept.columns[-1]] > 0) & ~kept["text"].rlike(r"[^\x20\x09-\x0D]")
     return kept.where(~emptied | kept["text"].isNull()).select(*docs.columns)
 
 

@@ -149,16 +149,19 @@ def bulk_load_order_lines(spark: SparkSession, root: str, target: str | None = N
     return _rows_df(spark, [counts], "loaded_rows bigint, total_rows bigint")
 
 
-def current_customer_profile(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per customer id: stored rows are corrections in arrival order, the last wins.
+def current_customer_profile(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Bring the profile table under ``target`` up to date with the stored customer rows and return it.
 
-    Arrival order is the storage order: file modification time, file path, row
-    position in the file.
+    Stored rows are corrections in arrival order: file modification time, file path, row
+    position in the file. The last one of an id is its current row. A table that holds
+    profiles already keeps those of other ids, so later corrections can be stored on their own.
     """
+    target = target or fresh_dir(spark, "profiles")
     rows = scan_table(spark, root, CUSTOMERS).select(
         "*", F.col("_metadata.file_modification_time").alias("_t"),
         F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_r"))
-    return loading.latest_per_key(rows, "id", ["_t", "_f", "_r"])
+    loading.upsert_latest(spark, rows, table_path(target, CUSTOMERS), "id", ["_t", "_f", "_r"])
+    return scan_table(spark, target, CUSTOMERS)
 
 
 # -- validation ------------------------------------------------------------------------

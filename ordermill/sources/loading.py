@@ -6,6 +6,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermill.sources import fs
 from ordermill.sources.blocks import BLOCK, IDS_PER_BLOCK, id_block, read_blocks, touched, write_blocks
@@ -79,3 +80,19 @@ def latest_per_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     picked = rows.groupBy(key).agg(
         F.max_by(F.struct(*value_cols), F.struct(*order)).alias("_latest"))
     return picked.select(key, *[F.col("_latest").getField(c).alias(c) for c in value_cols])
+
+
+def upsert_latest(spark: SparkSession, corrections: DataFrame, target: str, key: str, order: list[str],
+                  ids_per_block: int = IDS_PER_BLOCK) -> None:
+    """Keep one current row for each key in the table folder ``target``.
+
+    The latest correction of a key, by ``order``, takes the place of its stored row. Rows
+    without a key are left out. Only the id ranges that hold corrected keys are read and
+    written again; each is replaced as a whole, so a repeated run leaves the same rows.
+    """
+    schema = T.StructType([f for f in corrections.schema.fields if f.name not in order])
+    latest = latest_per_key(corrections.where(F.col(key).isNotNull()), key, order).select(*schema.fieldNames(), id_block(key, ids_per_block).alias(BLOCK))
+    if fs.list_names(spark, target):
+        stored = read_blocks(spark, target, schema, touched(latest))
+        latest = latest.unionByName(stored.join(latest.select(key), key, "left_anti").select(*latest.columns))
+    latest.hint("rebalance", BLOCK).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BLOCK).parquet(target)

@@ -200,6 +200,15 @@ def test_merge_opens_only_the_id_ranges_of_the_batch(spark, scratch_dir):
     assert stored.where("id >= 8500").count() == batch.select("id").distinct().count()
 
 
+def test_corrections_replace_only_their_own_profiles(spark, scratch_dir):
+    columns = "id long, city string, at int"
+    first = spark.createDataFrame([(1, "Tartu", 1), (1, "Narva", 2), (2, "Võru", 1), (25, "Elva", 1), (None, "Nowhere", 1)], columns)
+    second = spark.createDataFrame([(2, "Pärnu", 1), (3, "Valga", 5), (3, "Keila", 4)], columns)
+    for corrections in (first, second, second):
+        loading.upsert_latest(spark, corrections, scratch_dir, "id", ["at"], ids_per_block=10)
+    assert {r.id: r.city for r in spark.read.parquet(scratch_dir).collect()} == {1: "Narva", 2: "Pärnu", 3: "Valga", 25: "Elva"}
+
+
 def test_validation_yields_clean_tables(spark, scratch_dir):
     summary = storage.validate_shop_tables(spark, ODD, scratch_dir).collect()
     src = load_shop(spark, ODD)
