@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.common import read_table, stored
@@ -28,9 +28,7 @@ from ordermill.llm.hashing import U, mixed, pieces, word_hashes
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 3  # a pair at similarity 0.8 misses every band once in 100,000 times
-SKETCH = 512  # bits; two texts at similarity 0.8 differ in a tenth of them
-APART = 85  # differing bits from which a pair is not compared whole; at 0.8 that many come once in 100,000 times
-STRETCH = 1 + 1 / SIMILARITY + 1e-9  # largest sum of the stretches of two similar texts
+RARE = 64  # texts that a rare shingle is in at most
 
 
 def shingle_hashes(texts: list[bytes], width: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -154,39 +152,59 @@ def _shingle_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"node": batch["node"].to_numpy()[first + owner], "key": keys.view(np.int64)})
 
 
-def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One bit of each coordinate of a long signature, as an array of 64-bit values."""
-    for batch in batches:
-        for first, texts in pieces(t.lower().encode() for t in batch["text"]):
-            bits = mixed(_signatures(texts, SKETCH)[1]) >> U(63)
-            words = np.packbits(bits.astype(np.uint8), axis=1).view(np.int64)
-            yield pd.DataFrame({"digest": batch["digest"].to_numpy()[first:first + len(texts)], "sketch": list(words)})
-
-
 def _divided(rows: DataFrame) -> DataFrame:
     """Rows of those buckets that hold texts of more than one component."""
     buckets = rows.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select("bucket")
     return rows.join(buckets, "bucket")
 
 
-def _possible(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """Rows whose text can still be like one of another component in its bucket, with the column stretch.
+def _rare_shingles(texts: DataFrame) -> DataFrame:
+    """Sets of texts (nodes, sorted) with the number of shingles that just these hold, for sets of up to RARE texts."""
+    keys = texts.select(F.xxhash64("digest").alias("node"), "text").mapInPandas(_shingle_keys, "node long, key long")
+    # One text more than RARE is enough to tell a common shingle, so no shingle gathers all its texts.
+    place = F.row_number().over(Window.partitionBy("key").orderBy("node"))
+    holders = keys.withColumn("place", place).where(F.col("place") <= RARE + 1).groupBy("key").agg(F.array_sort(F.collect_list("node")).alias("nodes"))
+    return holders.where(F.size("nodes") <= RARE).groupBy("nodes").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _overlap(shared: Column) -> Column:
+    """Whether two texts that share this many shingles, or fewer, can be similar."""
+    return shared * (1 + 1 / SIMILARITY) >= F.col("shingles") + F.col("leader_shingles") - 1e-6
+
+
+def _candidates(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (digest, leader) of texts of different components that can still be similar.
 
-    Shingles that no other remaining text holds cannot be shared. If a text is ``stretch``
-    times as large as the rest of its shingles, the similarity of two texts is at most
-    1 / (stretch of one + stretch of the other - 1). So edits of one original that have each
-    changed much are told apart by one count of shingles, without meeting in pairs.
+    ``rows`` has bucket, digest, shingles and root. Shingles are rare, held by at most RARE
+    of these texts, or common. Pairs that share rare ones are found from these, and stay if
+    the rare ones they share and the common ones they could share suffice. All others must
+    be similar by common shingles alone. Edits of one original that have each changed much
+    have too few of these, so they do not meet, however many they are.
     """
-    node = F.xxhash64("digest").alias("node")
-    keys = texts.join(rows.select("digest").distinct(), "digest").select(node, "text").mapInPandas(_shingle_keys, "node long, key long")
-    own = (keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node")).where("n = 1")
-           .groupBy("node").agg(F.count(F.lit(1)).alias("own")))
-    shared = F.col("shingles") - F.coalesce("own", F.lit(0))
-    rows = (rows.withColumn("node", node).join(own, "node", "left").where(shared > 0)
-            .withColumn("stretch", F.col("shingles") / shared).drop("node", "own"))
-    rows = stored(rows, "buckets")
-    least = rows.groupBy("bucket").agg(F.min("stretch").alias("least"))
-    return _divided(rows.join(least, "bucket").where(F.col("stretch") + F.col("least") <= STRETCH).drop("least"))
+    classes = stored(_rare_shingles(texts.join(rows.select("digest").distinct(), "digest")), "classes")
+    rare = classes.select(F.explode("nodes").alias("node"), "n").groupBy("node").agg(F.sum("n").alias("rare"))
+    rows = rows.withColumn("node", F.xxhash64("digest")).join(rare, "node", "left")
+    rows = stored(rows.withColumn("common", F.col("shingles") - F.coalesce("rare", F.lit(0))).drop("rare"), "buckets")
+    partner = [F.col(c).alias(f"leader_{c}") for c in ("node", "root", "shingles", "common")] + [F.col("digest").alias("leader")]
+    other = F.col("root") != F.col("leader_root")
+    both_common = F.least("common", "leader_common")
+
+    members = rows.select("node", "digest", "root", "shingles", "common").distinct()
+    pairs = (classes.where(F.size("nodes") > 1).select("n", "nodes", F.posexplode("nodes").alias("place", "node"))
+             .select("n", "node", F.explode(F.expr("slice(nodes, place + 2, size(nodes))")).alias("leader_node"))
+             .groupBy("node", "leader_node").agg(F.sum("n").alias("n")))
+    by_rare = (pairs.join(members, "node").join(members.select(*partner), "leader_node")
+               .where(other & _overlap(F.col("n") + both_common)).select("digest", "leader"))
+
+    # A text similar by common shingles alone has at least SIMILARITY of its own among them.
+    rows = _divided(rows.where(F.col("common") >= SIMILARITY * F.col("shingles") - 1e-6))
+    largest = (rows.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("size"))
+               .groupBy("bucket").agg(F.max_by("root", F.struct("size", "root")).alias("largest")))
+    rows = rows.join(largest, "bucket").withColumn("outside", F.col("root") != F.col("largest")).drop("largest")
+    once = ~F.col("leader_outside") | (F.col("digest") > F.col("leader"))
+    by_common = (rows.where("outside").join(rows.select("bucket", *partner, F.col("outside").alias("leader_outside")), "bucket")
+                 .where(other & once & _overlap(both_common)).select("digest", "leader"))
+    return by_rare.union(by_common)
 
 
 def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -196,9 +214,8 @@ def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     its leader, the text with the most company over all its buckets: among edits of one
     original that is the original or the one nearest to it. Most large groups are connected
     then. A linked text can still be what connects another to the group, so it stays; only
-    pairs that are connected already need no comparison. In each bucket, the texts outside
-    its largest component then meet all texts of other components. Sketches, longer
-    signatures of one bit a coordinate, leave only likely pairs to compare whole.
+    pairs that are connected already need no comparison. Of the texts in buckets that still
+    hold several components, those that share enough shingles are compared next.
     """
     buckets = nodes.select("digest", "shingles", F.posexplode("bands").alias("band", "value"))
     buckets = buckets.select("digest", "shingles", F.xxhash64("band", "value").alias("bucket"))
@@ -220,17 +237,7 @@ def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     # Each leader has met its whole bucket.
     rows = (buckets.drop("size").join(leaders.select("bucket", F.col("leader").alias("digest")), ["bucket", "digest"], "left_anti")
             .join(components(links).withColumnRenamed("node", "digest"), "digest", "left").withColumn("root", F.coalesce("root", "digest")))
-    rows = stored(_possible(stored(_divided(rows), "buckets"), texts), "buckets")
-    sketches = texts.join(rows.select("digest").distinct(), "digest").select("digest", "text").mapInPandas(_sketched, "digest string, sketch array<bigint>")
-    rows = stored(rows.join(sketches, "digest"), "buckets")
-    largest = (rows.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("size"))
-               .groupBy("bucket").agg(F.max_by("root", F.struct("size", "root")).alias("largest")))
-    rows = rows.join(largest, "bucket").withColumn("outside", F.col("root") != F.col("largest")).drop("largest")
-    partners = rows.select("bucket", *[F.col(c).alias(f"leader_{c}") for c in ("root", "shingles", "stretch", "sketch", "outside")], F.col("digest").alias("leader"))
-    apart = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("leader_sketch")[i])) for i in range(SKETCH // 64))
-    once = ~F.col("leader_outside") | (F.col("digest") > F.col("leader"))
-    return links.union(alike(rows.where("outside").join(partners, "bucket").where(
-        (F.col("root") != F.col("leader_root")) & once & near & (F.col("stretch") + F.col("leader_stretch") <= STRETCH) & (apart < APART))))
+    return links.union(alike(_candidates(stored(_divided(rows), "buckets"), texts)))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
