@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import fits_broadcast, hot_keys, skew_join
+from ordermill.operators.joins import deal_by_key, fits_broadcast, hot_keys, skew_join
 from ordermill.schema import (CATEGORIES, CUSTOMERS, DEFAULT_COUNTRY, FOREIGN_KEYS, ORDER_ITEMS,
                               ORDER_STATUSES, ORDERS, PRODUCTS, SCHEMAS, SHOP_TABLES, unique_checks)
 
@@ -152,7 +152,7 @@ def cascade_delete(db: Db, condition: Callable[[DataFrame], Column] | None = Non
     doomed_ids = customers.where(cond(customers)).select(F.col("id").alias("customer_id"))
     hot = [] if fits_broadcast(doomed_ids) else hot_keys(orders, "customer_id")
     removed_orders = skew_join(orders, doomed_ids, "customer_id", "left_semi", hot=hot)
-    removed_order_ids = removed_orders.select(F.col("id").alias("order_id"))
+    items, removed_order_ids = deal_by_key(items, (items, "order_id"), (removed_orders.select(F.col("id").alias("order_id")), "order_id"))
     removed_lines = items.join(removed_order_ids, "order_id", "left_semi")
     removed = _stack([
         customers.where(cond(customers)).select(F.lit(CUSTOMERS).alias("table_name"), F.col("id").alias("row_id")),
@@ -171,7 +171,7 @@ def cascade_delete_orders(db: Db, condition: Callable[[DataFrame], Column]) -> t
 
     An order is chosen by its id: if any of its stored rows matches, all of them go.
     """
-    orders, items = db[ORDERS], db[ORDER_ITEMS]
+    orders, items = deal_by_key(db[ORDER_ITEMS], (db[ORDERS], "id"), (db[ORDER_ITEMS], "order_id"))
     chosen = orders.where(condition(orders)).select("id").distinct()
     removed_orders = orders.join(chosen, "id", "left_semi")
     removed_ids = chosen.withColumnRenamed("id", "order_id")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SALT = "_salt"
+ROWS_PER_TASK = 1_000_000
 _UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
 
 
@@ -60,6 +61,22 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01, sample_rows: int = 20
     return [r[key] for r in rows]
 
 
+def deal_by_key(scan: DataFrame, *sides: tuple) -> list[DataFrame]:
+    """Partition each side, given as (rows, key column, ...), with about ``ROWS_PER_TASK`` rows of ``scan`` in a partition.
+
+    Spark sizes partitions by their compressed bytes. Of rows with a few numbers, these hold
+    many millions, which one task then has to sort and group. Here the number of partitions
+    follows the rows of ``scan``, the stored table behind the largest side; counting it only
+    reads file footers. Joins and groupings on the keys need no further shuffle. Where
+    ``scan`` fits one partition, the sides are left to Spark.
+    """
+    parts = -(-scan.count() // ROWS_PER_TASK)
+    if parts < 2:
+        return [rows for rows, *_ in sides]
+    parts = max(parts, scan.sparkSession.sparkContext.defaultParallelism)
+    return [rows.repartition(parts, *keys) for rows, *keys in sides]
+
+
 def skew_join(large: DataFrame, small: DataFrame, key: str, how: str = "inner", buckets: int = 32,
               share: float = 0.01, hot: list | None = None, scan: DataFrame | None = None) -> DataFrame:
     """Join ``large`` to ``small`` on the column ``key`` (present in both), salting hot keys.

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.operators import integrity, joins
 from ordermill.operators.joins import hot_keys, skew_join
+from ordermill.schema import ORDER_ITEMS, ORDERS, PRODUCTS, SCHEMAS
 from tests.helpers import canonical
 
 
@@ -55,3 +57,18 @@ def test_empty_large_side_has_no_hot_keys(spark):
     empty = spark.createDataFrame([], "row long, k long").unionByName(
         spark.createDataFrame([(1, None)], "row long, k long"))
     assert hot_keys(empty, "k") == []
+
+
+@pytest.fixture()
+def many_lines(spark, monkeypatch):
+    """400 orders with 1,200 lines, where a task may have 50 lines."""
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+    return {ORDERS: spark.range(400).selectExpr("id", "id % 9 AS customer_id", "id % 5 + 1 AS status_id", "DATE'2024-01-01' AS order_date"),
+            ORDER_ITEMS: spark.range(1200).selectExpr("id", "id % 400 AS order_id", "id DIV 400 AS product_id", "1 AS quantity", "CAST(2 AS DECIMAL(12, 2)) AS unit_price"),
+            PRODUCTS: spark.createDataFrame([(i, f"p{i}", 1, None) for i in range(3)], SCHEMAS[PRODUCTS])}
+
+
+def test_deleting_orders_bounds_the_rows_of_a_task(many_lines):
+    removed, remaining = integrity.cascade_delete_orders(many_lines, lambda orders: orders["status_id"] == 2)
+    assert (removed.count(), remaining[ORDER_ITEMS].count()) == (80 + 240, 960)
+    assert remaining[ORDER_ITEMS].rdd.getNumPartitions() == 24
