@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.money import line_cents, mean_money, money_from_cents, percentage
 from ordermill.functions.timefmt import month_key
-from ordermill.operators.joins import skew_join
+from ordermill.operators.joins import deal_by_key, skew_join
 from ordermill.schema import (CANCELLED, CATEGORIES, CUSTOMERS, GROWING_TABLES, ORDER_ITEMS,
                               ORDER_STATUSES, ORDERS, PRODUCTS, SHOP_TABLES)
 
@@ -42,6 +42,12 @@ def order_totals(items: DataFrame) -> DataFrame:
     )
 
 
+def join_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """``orders``, which have an order_id, joined to the totals of their lines."""
+    orders, items = deal_by_key(items, (orders, "order_id"), (items, "order_id"))
+    return orders.join(order_totals(items), "order_id")
+
+
 def pending_orders(db: Db, status: str = "new") -> DataFrame:
     """Orders in one status with the buyer's contact details, oldest first, then by id."""
     statuses = _lookup(db[ORDER_STATUSES].where(F.col("name") == status)
@@ -156,8 +162,7 @@ def country_order_value(db: Db) -> DataFrame:
     customer id, so distinct orders add up across customer ids; a customer row
     stored k times for one country weighs the id's order totals k times in the mean.
     """
-    per_customer = (db[ORDERS].select(F.col("id").alias("order_id"), "customer_id")
-                    .join(order_totals(db[ORDER_ITEMS]).select("order_id", "order_cents"), "order_id")
+    per_customer = (join_totals(db[ORDERS].select(F.col("id").alias("order_id"), "customer_id"), db[ORDER_ITEMS])
                     .groupBy("customer_id")
                     .agg(F.count_distinct("order_id").alias("orders"),
                          F.sum("order_cents").alias("total"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.operators import integrity, joins
+from ordermill.operators import integrity, joins, reports
 from ordermill.operators.joins import hot_keys, skew_join
 from ordermill.schema import ORDER_ITEMS, ORDERS, PRODUCTS, SCHEMAS
 from tests.helpers import canonical
@@ -72,3 +72,9 @@ def test_deleting_orders_bounds_the_rows_of_a_task(many_lines):
     removed, remaining = integrity.cascade_delete_orders(many_lines, lambda orders: orders["status_id"] == 2)
     assert (removed.count(), remaining[ORDER_ITEMS].count()) == (80 + 240, 960)
     assert remaining[ORDER_ITEMS].rdd.getNumPartitions() == 24
+
+
+def test_order_totals_bound_the_rows_of_a_task(many_lines):
+    totals = reports.join_totals(many_lines[ORDERS].select(F.col("id").alias("order_id")), many_lines[ORDER_ITEMS])
+    assert {(r.line_count, r.order_cents) for r in totals.collect()} == {(3, 600)}
+    assert totals.rdd.getNumPartitions() == 24
