@@ -124,10 +124,9 @@ def loyal_customers(db: Db, min_orders: int = 10, n: int = 20) -> DataFrame:
     # One row per (order id, customer id) with its stored copies: distinct orders
     # per customer become a plain count, and the grouping on the order id already
     # places rows for the join with the per-order totals.
-    orders = (db[ORDERS].join(kept, "status_id")
-              .groupBy(F.col("id").alias("order_id"), "customer_id")
-              .agg(F.count(F.lit(1)).alias("order_copies")))
-    per_customer = (orders.join(order_totals(db[ORDER_ITEMS]), "order_id")
+    orders, items = deal_by_key(db[ORDER_ITEMS], (db[ORDERS].join(kept, "status_id"), "id"), (db[ORDER_ITEMS], "order_id"))
+    orders = orders.groupBy(F.col("id").alias("order_id"), "customer_id").agg(F.count(F.lit(1)).alias("order_copies"))
+    per_customer = (orders.join(order_totals(items), "order_id")
                     .groupBy("customer_id")
                     .agg(F.count(F.lit(1)).alias("total_orders"),
                          F.sum(F.col("order_cents") * F.col("order_copies")).alias("spent"))
