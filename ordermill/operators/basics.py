@@ -11,7 +11,7 @@ from ordermill.functions.money import cents, line_amount_sum, line_cents, mean_m
 from ordermill.functions.text import customer_label, email_key
 from ordermill.functions.timefmt import iso_timestamp, month_key, utc_date
 from ordermill.operators.joins import skew_join
-from ordermill.operators.reports import growing_table_counts, order_totals
+from ordermill.operators.reports import growing_table_counts, join_totals
 from ordermill.schema import (CANCELLED_STATUS_ID, CATEGORIES, ORDER_ITEMS,
                               ORDER_STATUSES, ORDERS, PRODUCTS)
 
@@ -66,9 +66,8 @@ def order_sums(items: DataFrame) -> DataFrame:
 
 def mean_order_value_per_status(db: Db) -> DataFrame:
     """Per status_id: distinct orders with lines and the mean of their order totals."""
-    totals = order_totals(db[ORDER_ITEMS]).select("order_id", "order_cents")
     orders = db[ORDERS].select(F.col("id").alias("order_id"), "status_id")
-    return (orders.join(totals, "order_id").groupBy("status_id")
+    return (join_totals(orders, db[ORDER_ITEMS]).groupBy("status_id")
             .agg(F.count_distinct("order_id").alias("orders"),
                  mean_money(F.sum("order_cents"), F.count("order_cents")).alias("avg_order_value")))
 
@@ -166,7 +165,7 @@ def lines_with_product_and_category(db: Db) -> DataFrame:
 def orders_with_totals(db: Db) -> DataFrame:
     """Orders with their line count and exact total, through an aggregated subquery."""
     orders = db[ORDERS].select(F.col("id").alias("order_id"), "customer_id")
-    return (orders.join(order_totals(db[ORDER_ITEMS]), "order_id")
+    return (join_totals(orders, db[ORDER_ITEMS])
             .select("order_id", "customer_id", "line_count",
                     money_from_cents(F.col("order_cents")).alias("order_total")))
 
