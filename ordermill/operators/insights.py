@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.money import cents, line_cents, money_from_cents, percentage
 from ordermill.functions.timefmt import month_key, utc_date
-from ordermill.operators.joins import fits_broadcast, skew_join
+from ordermill.operators.joins import deal_by_key, fits_broadcast, skew_join
 from ordermill.operators.keys import assign_ids
 from ordermill.schema import CANCELLED, CUSTOMERS, MONEY, ORDER_ITEMS, ORDER_STATUSES, ORDERS, PRODUCTS
 from ordermill.session import work_root
@@ -25,26 +25,30 @@ BASKET_PART = 64  # products of a basket that are paired in one place, about
 def baskets(db: Db) -> DataFrame:
     """The distinct products of each order that the catalogue holds: order_id, product_id."""
     known = db[PRODUCTS].select(F.col("id").alias("product_id")).distinct()
-    return skew_join(db[ORDER_ITEMS].select("order_id", "product_id"), known, "product_id", "left_semi").distinct()
+    held = skew_join(db[ORDER_ITEMS].select("order_id", "product_id"), known, "product_id", "left_semi")
+    return deal_by_key(db[ORDER_ITEMS], (held, "order_id"))[0].distinct()
 
 
-def basket_pairs(held: DataFrame, part: int = BASKET_PART) -> DataFrame:
+def basket_pairs(held: DataFrame, part: int = BASKET_PART, scan: DataFrame | None = None) -> DataFrame:
     """In how many baskets each pair of products stands: product_a < product_b, orders_together.
 
     A basket of more than ``part`` products is cut into parts, and each two parts are
     paired in a place of their own, so the pairs of one large basket come from many tasks.
+    ``scan`` names the stored table that ``held`` was worked out from, whose rows are counted.
     """
     large = (held.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / part).alias("parts")).where("parts > 1"))
     dealt = (held.join(large, "order_id", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
              .withColumn("part", F.pmod(F.xxhash64("product_id"), "parts")))
     meets = dealt.select("order_id", "product_id", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
     place = ["order_id", "low", "high"]
-    met = (meets.select("order_id", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "product_id")
-           .repartition(*place).groupBy(*place).agg(F.collect_list(F.struct("product_id", "part")).alias("members")))
+    scan = held if scan is None else scan
+    meets = meets.select("order_id", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "product_id")
+    met = deal_by_key(scan, (meets.repartition(*place), *place))[0].groupBy(*place).agg(F.collect_list(F.struct("product_id", "part")).alias("members"))
     paired = (met.select("low", "high", "members", F.explode("members").alias("one"))
               .select("one.product_id", F.explode(F.filter("members", lambda m: (m["product_id"] > F.col("one.product_id")) & (
                   (F.col("low") == F.col("high")) | (m["part"] != F.col("one.part"))))).alias("two")))
-    return (paired.groupBy(F.col("product_id").alias("product_a"), F.col("two.product_id").alias("product_b"))
+    paired = paired.select(F.col("product_id").alias("product_a"), F.col("two.product_id").alias("product_b"))
+    return (deal_by_key(scan, (paired, "product_a", "product_b"))[0].groupBy("product_a", "product_b")
             .agg(F.count(F.lit(1)).alias("orders_together")))
 
 
@@ -60,7 +64,7 @@ def products_bought_together(db: Db, min_orders: int = 2) -> DataFrame:
     alone = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
     if fits_broadcast(db[PRODUCTS].select("id", F.col("id").alias("orders"))):  # one row for each product at most
         alone = F.broadcast(alone)
-    pairs = basket_pairs(held.join(alone, "product_id", "left_semi")).where(F.col("orders_together") >= min_orders)
+    pairs = basket_pairs(held.join(alone, "product_id", "left_semi"), scan=db[ORDER_ITEMS]).where(F.col("orders_together") >= min_orders)
     for side in ("a", "b"):
         pairs = pairs.join(alone.select(F.col("product_id").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")), f"product_{side}")
     lift = F.col("orders_together").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))

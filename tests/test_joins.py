@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.operators import integrity, joins, reports
+from ordermill.operators import insights, integrity, joins, reports
 from ordermill.operators.joins import hot_keys, skew_join
 from ordermill.schema import ORDER_ITEMS, ORDERS, PRODUCTS, SCHEMAS
 from tests.helpers import canonical
@@ -78,3 +78,9 @@ def test_order_totals_bound_the_rows_of_a_task(many_lines):
     totals = reports.join_totals(many_lines[ORDERS].select(F.col("id").alias("order_id")), many_lines[ORDER_ITEMS])
     assert {(r.line_count, r.order_cents) for r in totals.collect()} == {(3, 600)}
     assert totals.rdd.getNumPartitions() == 24
+
+
+def test_baskets_bound_the_rows_of_a_task(many_lines):
+    held = insights.baskets(many_lines)
+    assert held.count() == 1200 and held.rdd.getNumPartitions() == 24
+    assert {(r.product_a, r.product_b, r.orders_together) for r in insights.basket_pairs(held).collect()} == {(0, 1, 400), (0, 2, 400), (1, 2, 400)}
