@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.money import line_cents, money_from_cents
 from ordermill.functions.timefmt import month_key
-from ordermill.operators.joins import skew_join
+from ordermill.operators.joins import deal_by_key, skew_join
 from ordermill.schema import ORDER_ITEMS, ORDERS, SCHEMAS
 from ordermill.sources import fs
 from ordermill.sources.blocks import BATCH, BLOCK, IDS_PER_BLOCK, id_block, read_blocks, touched, write_blocks
@@ -71,9 +71,10 @@ def add_batch(spark: SparkSession, store: str, orders: DataFrame, lines: DataFra
         write_blocks(rows, f"{store}/{table}/{BATCH}={batch}", "overwrite")
     new = {t: read_blocks(spark, f"{store}/{t}", SCHEMAS[t], batches=True).where(F.col(BATCH) == batch) for t in arrived}
     blocks = touched(*new.values())
-    ids = new[ORDERS].select(F.col("id").alias("touched_id")).unionByName(new[ORDER_ITEMS].select(F.col("order_id").alias("touched_id"))).distinct()
+    ids = new[ORDERS].select(F.col("id").alias("touched_id")).unionByName(new[ORDER_ITEMS].select(F.col("order_id").alias("touched_id")))
     all_rows = {t: read_blocks(spark, f"{store}/{t}", SCHEMAS[t], blocks, batches=True).where(F.col(BATCH) <= batch) for t in arrived}
-    stored = {t: rows.join(ids, F.col(keys[t]) == F.col("touched_id"), "left_semi") for t, rows in all_rows.items()}
+    *dealt, ids = deal_by_key(all_rows[ORDER_ITEMS], *[(rows, keys[t]) for t, rows in all_rows.items()], (ids, "touched_id"))
+    stored = {t: rows.join(ids.distinct(), F.col(keys[t]) == F.col("touched_id"), "left_semi") for t, rows in zip(all_rows, dealt, strict=True)}
     changes = corrections(stored[ORDERS], stored[ORDER_ITEMS], products, batch)
     earlier = [v for v in _versions(spark, store) if v < batch]
     if earlier:

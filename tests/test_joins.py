@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.operators import insights, integrity, joins, reports
 from ordermill.operators.joins import hot_keys, skew_join
 from ordermill.schema import ORDER_ITEMS, ORDERS, PRODUCTS, SCHEMAS
+from ordermill.streaming import sales
 from tests.helpers import canonical
 
 
@@ -84,3 +85,19 @@ def test_baskets_bound_the_rows_of_a_task(many_lines):
     held = insights.baskets(many_lines)
     assert held.count() == 1200 and held.rdd.getNumPartitions() == 24
     assert {(r.product_a, r.product_b, r.orders_together) for r in insights.basket_pairs(held).collect()} == {(0, 1, 400), (0, 2, 400), (1, 2, 400)}
+
+
+def test_monthly_sales_bound_the_rows_of_a_task(spark, many_lines, monkeypatch, tmp_path):
+    sizes = []
+
+    def dealt(scan, *sides):
+        found = joins.deal_by_key(scan, *sides)
+        sizes.extend(rows.rdd.getNumPartitions() for rows in found)
+        return found
+
+    monkeypatch.setattr(sales, "deal_by_key", dealt)
+    products = many_lines[PRODUCTS].select("id", "name", F.lit(1).cast("long").alias("category_id"), "price")
+    sales.add_batch(spark, str(tmp_path), many_lines[ORDERS], many_lines[ORDER_ITEMS], products, 0)
+    month = spark.read.parquet(f"{tmp_path}/monthly/version-0").first()
+    assert (month.month, month.orders_count, month.units, month.cents) == ("2024-01", 400, 1200, 240000)
+    assert sizes == [24, 24, 24]
