@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.operators.joins import deal_by_key
 from ordermill.schema import SCHEMAS, SHOP_TABLES, ddl
 from ordermill.sources import fs
 from ordermill.sources.parallel import run_together
@@ -65,7 +66,7 @@ def multiset_difference(source: DataFrame, copy: DataFrame) -> DataFrame:
     cols = source.columns
     stacked = (source.select(*cols, F.lit(1).alias("_w"))
                .unionByName(copy.select(*cols, F.lit(-1).alias("_w"))))
-    per_row = stacked.groupBy(*cols).agg(F.sum("_w").alias("_d"), F.count_if(F.col("_w") < 0).alias("_c"))
+    per_row = deal_by_key(source, (stacked, *cols))[0].groupBy(*cols).agg(F.sum("_w").alias("_d"), F.count_if(F.col("_w") < 0).alias("_c"))
     return per_row.agg(
         F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("copy_rows"),
         F.coalesce(F.sum(F.when(F.col("_d") > 0, F.col("_d"))), F.lit(0)).cast("long").alias("missing_rows"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.operators import insights, integrity, joins, reports
 from ordermill.operators.joins import hot_keys, skew_join
 from ordermill.schema import ORDER_ITEMS, ORDERS, PRODUCTS, SCHEMAS
+from ordermill.sources import snapshot
 from ordermill.streaming import sales
 from tests.helpers import canonical
 
@@ -101,3 +102,11 @@ def test_monthly_sales_bound_the_rows_of_a_task(spark, many_lines, monkeypatch,
     month = spark.read.parquet(f"{tmp_path}/monthly/version-0").first()
     assert (month.month, month.orders_count, month.units, month.cents) == ("2024-01", 400, 1200, 240000)
     assert sizes == [24, 24, 24]
+
+
+def test_comparing_tables_bounds_the_rows_of_a_task(many_lines):
+    lines = many_lines[ORDER_ITEMS]
+    copy = lines.where("id > 0").unionByName(lines.where("id = 5"))
+    difference = snapshot.multiset_difference(lines, copy)
+    assert tuple(difference.first()) == (1200, 1, 1)
+    assert "RepartitionByExpression" in difference._jdf.queryExecution().optimizedPlan().toString()
