@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import insights, integrity, joins, reports
 from ordermill.operators.joins import hot_keys, skew_join
-from ordermill.schema import ORDER_ITEMS, ORDERS, PRODUCTS, SCHEMAS
+from ordermill.schema import ORDER_ITEMS, ORDERS, PRODUCTS, SCHEMAS, SHOP_TABLES
 from ordermill.sources import snapshot
 from ordermill.streaming import sales
 from tests.helpers import canonical
@@ -110,3 +110,18 @@ def test_comparing_tables_bounds_the_rows_of_a_task(many_lines):
     difference = snapshot.multiset_difference(lines, copy)
     assert tuple(difference.first()) == (1200, 1, 1)
     assert "RepartitionByExpression" in difference._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_transfers_bound_the_rows_of_a_task(spark, many_lines, monkeypatch, tmp_path):
+    sizes = []
+
+    def dealt(scan, *sides):
+        found = joins.deal_by_key(scan, *sides)
+        sizes.extend(rows.rdd.getNumPartitions() for rows in found)
+        return found
+
+    monkeypatch.setattr(snapshot, "deal_by_key", dealt)
+    db = {t: many_lines[t] if t in many_lines else spark.createDataFrame([], SCHEMAS[t]) for t in SHOP_TABLES}
+    moved = {r.table_name: tuple(r)[1:] for r in snapshot.transfer(spark, db, f"{tmp_path}/temporary", f"{tmp_path}/target").collect()}
+    assert moved[ORDERS] == (400, 400, True) and moved[ORDER_ITEMS] == (1200, 1200, True)
+    assert all(ok for *_, ok in moved.values()) and max(sizes) == 24
