@@ -179,7 +179,7 @@ VALIDATION_LEVELS = [[CATEGORIES, ORDER_STATUSES, CUSTOMERS], [PRODUCTS, ORDERS]
 
 def _assess_and_write(spark: SparkSession, table: str, rows: DataFrame, kept_ids: dict[str, DataFrame],
                       clean_root: str, quarantine_root: str, scratch: Scratch) -> tuple[str, int, int, int]:
-    assessed = scratch.keep(validate.assess(table, rows, kept_ids))
+    assessed = validate.assess(table, rows, kept_ids, scratch.keep)
     kept_obs = Observation(f"kept_{table}_{uuid.uuid4().hex[:6]}")
     bad_obs = Observation(f"bad_{table}_{uuid.uuid4().hex[:6]}")
     (assessed.where(F.size(validate.RULES_COLUMN) == 0).observe(kept_obs, *_row_and_repeat_counts())

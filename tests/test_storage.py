@@ -7,11 +7,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.operators import integrity
+from ordermill.operators import integrity, validate
 from ordermill.plans import basics, reports, storage
 from ordermill.schema import ORDER_ITEMS, ORDERS, SCHEMAS, SHOP_TABLES
 from ordermill.sources import layout, loading, snapshot
 from ordermill.sources.blocks import read_blocks
+from ordermill.sources.scratch import Scratch
 from ordermill.sources.tables import load_shop, scan_table, table_path
 from tests.conftest import data_dir
 from tests.fixtures import golden_rows, stored
@@ -223,6 +224,15 @@ def test_validation_yields_clean_tables(spark, scratch_dir):
     assert by_table[ORDER_ITEMS].quarantined_rows > 0 and by_table[ORDER_ITEMS].repeats_dropped > 0
 
 
+def test_validation_leaves_whole_rows_where_they_are(spark):
+    db = load_shop(spark, ODD)
+    with Scratch(spark, "assessed") as scratch:
+        assessed = validate.assess(ORDER_ITEMS, db[ORDER_ITEMS], db, scratch.keep)
+        assert "hashpartitioning" not in assessed._jdf.queryExecution().executedPlan().toString()
+        copies = assessed.agg(F.sum(validate.COPIES_COLUMN), F.max(validate.COPIES_COLUMN)).first()
+        assert copies[0] == db[ORDER_ITEMS].count() and copies[1] > 1
+
+
 def test_analyze_matches_direct_counts(spark):
     stats = {(r.table_name, r.column_name): r for r in storage.analyze_tables(spark, ODD).collect()}
     orders = scan_table(spark, ODD, ORDERS)
