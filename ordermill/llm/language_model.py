@@ -6,63 +6,51 @@ a context: the bytes before it in the text, nearest first. At every depth of con
 Krichevsky-Trofimov estimate gives the odds of a 1. Context-tree weighting mixes the depths
 by how well each has coded the training texts.
 
-A word costs the same wherever the same few bytes stand before it. The tree is therefore
-built from, and asked for, distinct words with the bytes before them, and texts are joined
-with the codes of these. Subtrees of different nearest bytes are independent, so Spark deals
-them out to tasks; the shortest contexts above them are small tables, mixed in afterwards.
+A byte costs the same wherever the same few bytes stand before it. Texts are handled in large
+parts, and each part asks once for the cost of every distinct byte in context, in packed
+arrays. Subtrees of different nearest bytes are independent, so Spark deals them out to
+tasks, which answer all parts; the shortest contexts above them are small tables. Word
+counts are asked for in the same way.
 """
 
 from __future__ import annotations
 
 import heapq
+import zlib
 from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.common import read_table, stored
+from ordermill.llm.hashing import mixed, pieces, word_hashes
 
-DEPTH = 7  # bytes of context
+DEPTH = 7  # bytes of context; with the byte itself they fill a 64-bit key
 ROOT = 2  # nearest bytes that choose a subtree
-END = "\n"  # stands for the end of a text; no word holds it
-WORDS = 100_000  # distinct words whose bytes make up a task, about
-FREQUENT = 50_000  # words whose codes are broadcast; all others are joined
+END = b"\n"  # stands for the end of a text; no word holds it
+PART = 1 << 26  # bytes of text in a part at most: larger parts ask less often for the same
+DEAL = 1 << 22  # bytes of text whose subtrees make up a task, about
+MERGED = 1 << 21  # keys gathered before equal ones are merged
 
 
-def _tokens(text: Column) -> Column:
-    """Words in lower case (A to Z only), then the end."""
-    lower = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.array_append(F.array_remove(F.split(lower, r"[\x20\x09-\x0D]+"), ""), F.lit(END))
+def _stream(text: str | None) -> bytes:
+    """The words in lower case (A to Z only), each closed by a space."""
+    return b" ".join([*(text or "").encode().lower().split(), b""])
 
 
-def _in_context(words: Column) -> Column:
-    """Rows of a word and the text before it, as far as the context reaches past the space between them."""
-    shifted = [F.concat(F.array_repeat(F.lit(""), i), words).alias(f"w{i}") for i in range(DEPTH // 2 + 1)]
-    return F.explode(F.arrays_zip(*shifted))
-
-
-def _exploded(texts: DataFrame, *columns: str) -> DataFrame:
-    """The columns, word and before for each word of ``words``."""
-    before = F.right(F.concat_ws(" ", F.lit(""), *[F.col(f"w.w{i}") for i in range(DEPTH // 2, 0, -1)]), F.lit(DEPTH - 1))
-    return (texts.select(*columns, _in_context(F.col("words")).alias("w")).where("w.w0 is not null")
-            .select(*columns, F.col("w.w0").alias("word"), before.alias("before")))
-
-
-def _bytes_in_context(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte to code, the index of its word, and a key: DEPTH bytes of context, nearest first, and the byte."""
-    words = [w.encode() for w in batch["word"]]
-    before = [(b" " * DEPTH + b.encode() + b" ")[-DEPTH:] for b in batch["before"]]
-    data = np.frombuffer(b"".join(b + w + (b"" if w == END.encode() else b" ") for b, w in zip(before, words, strict=True)), dtype=np.uint8).astype(np.uint64)
-    lengths = np.array([len(w) + (w != END.encode()) for w in words])
-    owner = np.repeat(np.arange(len(words)), lengths)
-    at = np.arange(len(owner)) + DEPTH * (owner + 1)
-    key = data[at]
-    for i in range(1, DEPTH + 1):
-        key |= data[at - i] << np.uint64(8 * (DEPTH + 1 - i))
-    return owner, key
+def _bytes_in_context(streams: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte to code, the index of its text, and a key: DEPTH bytes of context, nearest first, and the byte."""
+    before = b" " * DEPTH
+    data = before + (END + before).join(streams) + END
+    runs = np.ndarray(len(data) - DEPTH, "<u8", data, strides=(1,))  # the eight bytes from each place on
+    owner = np.repeat(np.arange(len(streams)), [len(s) + 1 for s in streams])
+    runs = runs[np.arange(len(owner)) + DEPTH * owner]
+    return owner, runs << np.uint64(8) | runs >> np.uint64(8 * DEPTH)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -189,70 +177,156 @@ def code_costs(keys: np.ndarray, chances: np.ndarray, codes: np.ndarray, lengths
     return total
 
 
-def _byte_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        owner, keys = _bytes_in_context(batch)
-        counts = np.bincount((keys & np.uint64(255)).astype(np.int64), weights=batch["seen"].to_numpy(dtype=float)[owner], minlength=256)
-        yield pd.DataFrame({"byte": np.arange(256), "seen": counts.astype(np.int64)})
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte of their width: sorted or small ones take little room."""
+    return zlib.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def _training_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        owner, keys = _bytes_in_context(batch)
-        yield _summed(keys, batch["seen"].to_numpy()[owner])
+def _merge(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the sum of the counts of each. Empties ``found``, which saves memory."""
+    keys, seen = (np.concatenate(x) for x in zip(*found, strict=True))
+    found.clear()
+    seen = seen[np.argsort(keys, kind="stable")]
+    keys.sort()
+    first = np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), dtype=bool), keys[1:] != keys[:-1])))
+    return keys[first], np.add.reduceat(seen, first, dtype=seen.dtype) if len(first) else seen
 
 
-def _summed(keys: np.ndarray, seen: np.ndarray) -> pd.DataFrame:
-    distinct, at = np.unique(keys, return_inverse=True)
-    return pd.DataFrame({"key": distinct.view(np.int64), "seen": np.bincount(at, weights=seen).astype(np.int64)})
+class _Counts:
+    """Distinct keys of many texts, with how often the training texts have each."""
 
+    def __init__(self) -> None:
+        self.found, self.fresh = [], 0
 
-def _word_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        owner, keys = _bytes_in_context(batch)
-        yield pd.DataFrame({"token": batch["token"].to_numpy()[owner], "key": keys.view(np.int64)})
+    def add(self, keys: np.ndarray, held_out: np.ndarray) -> None:
+        for kept, weight in ((~held_out, 1), (held_out, 0)):
+            distinct, seen = np.unique(keys[kept], return_counts=True)  # without counts, it does not sort and is slower
+            self.found.append((distinct, seen.astype(np.uint32) * np.uint32(weight)))
+            self.fresh += len(distinct)
+        if self.fresh > MERGED:
+            self.found, self.fresh = [_merge(self.found)], 0
 
+    def dealt(self, part: int, words: bool, deals: int) -> Iterator[pd.DataFrame]:
+        """The keys packed for each task that answers: those of a subtree, or of words whose hashes begin alike, stay together."""
+        keys, seen = _merge(self.found)
+        deal = (mixed(np.arange(1 << 8 * ROOT, dtype=np.uint64)) % np.uint64(deals)).astype(np.int32)
+        deal = deal[keys.view(np.uint16)[3::4]]  # by the highest two bytes
+        order = np.argsort(deal, kind="stable")
+        borders = np.flatnonzero(np.diff(deal[order])) + 1
+        for at in np.split(order, borders) if len(order) else []:  # one by one, since all together are large
+            yield pd.DataFrame({"part": [part], "words": words, "deal": deal[at[0]], "keys": [_pack(keys[at])], "seen": [_pack(seen[at])],
+                                "doc_id": None, "held_out": None, "texts": None, "bytes": None})
 
-def _coder(codes: np.ndarray, lengths: np.ndarray):
-    def code(trees: pd.DataFrame) -> pd.DataFrame:
-        trees = _summed(trees["key"].to_numpy().view(np.uint64), trees["seen"].to_numpy())
-        chances, nodes = subtree_chances(trees["key"].to_numpy().view(np.uint64), trees["seen"].to_numpy(dtype=float), codes, lengths)
-        nodes = nodes.groupby(["near", "choice"], as_index=False).sum()
-        # Nullable integers, since keys do not fit into floats.
-        coded = pd.DataFrame({"key": trees["key"].astype("Int64"), "chances": [row.tobytes() for row in chances]})
-        return pd.concat([coded, nodes.astype({"near": "Int64", "choice": "Int64"})])[["key", "chances", "near", "choice", "zeros", "ones", "weighted"]]
-    return code
 
+_PARTS = ("part long, words boolean, deal long, keys binary, seen binary, "
+          "doc_id array<string>, held_out array<boolean>, texts binary, bytes array<bigint>")
 
-def _coster(codes: np.ndarray, lengths: np.ndarray, choices: np.ndarray, top: np.ndarray):
-    def costs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _parted(deals: int):
+    """Rows of two kinds: texts of a part with their training bytes counted, and its distinct keys."""
+    def parted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, size, contexts, words = TaskContext.get().partitionId() << 32, 0, _Counts(), _Counts()
         for batch in batches:
-            # A task pads its rows to its longest code.
-            for _, part in batch.groupby(batch["chances"].map(len)):
-                chances = np.frombuffer(b"".join(part["chances"]), dtype=float).reshape(len(part), -1)
-                keys = part["key"].to_numpy(dtype=np.int64).view(np.uint64)
-                yield pd.DataFrame({"key": part["key"], "cost": code_costs(keys, chances, codes, lengths, choices, top)})
+            for first, streams in pieces(map(_stream, batch["text"])):
+                rows = batch.iloc[first:first + len(streams)]
+                held_out = rows["held_out"].to_numpy(dtype=bool)
+                owner, keys = _bytes_in_context(streams)
+                contexts.add(keys, held_out[owner])
+                counts = np.bincount((keys[~held_out[owner]] & np.uint64(255)).astype(np.int64), minlength=256)
+                owner, hashes = word_hashes(streams)
+                words.add(hashes, held_out[owner])
+                yield pd.DataFrame({"part": [part], "words": None, "deal": None, "keys": None, "seen": None, "doc_id": [list(rows["doc_id"])],
+                                    "held_out": [held_out], "texts": [zlib.compress(END.join(streams), 1)], "bytes": [counts]})
+                size += sum(map(len, streams))
+                if size >= PART:
+                    yield from contexts.dealt(part, False, deals)
+                    yield from words.dealt(part, True, deals)
+                    part, size, contexts, words = part + 1, 0, _Counts(), _Counts()
+        if contexts.found:
+            yield from contexts.dealt(part, False, deals)
+            yield from words.dealt(part, True, deals)
+    return parted
+
+
+def _asked(rows: pd.DataFrame) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The keys of each row, all distinct keys, and how often the training texts have these."""
+    asked = [_unpack(k, np.uint64) for k in rows["keys"]]
+    return asked, *_merge([(k, _unpack(s, np.uint32).astype(np.int64)) for k, s in zip(asked, rows["seen"], strict=True)])
+
+
+def _answered(rows: pd.DataFrame, asked: list[np.ndarray], keys: np.ndarray, values: np.ndarray) -> pd.DataFrame:
+    return rows[["part", "words", "keys"]].assign(n=[len(k) for k in asked], answers=[_pack(values[np.searchsorted(keys, k)]) for k in asked])
+
+
+def _count_words(rows: pd.DataFrame) -> pd.DataFrame:
+    """Training counts of the words; the first row also tells how many words have one, and their sum."""
+    asked, keys, seen = _asked(rows)
+    first = np.arange(len(rows)) == 0
+    return _answered(rows, asked, keys, seen).assign(known=first * np.count_nonzero(seen), seen=first * seen.sum())
+
+
+def _subtree_nodes(codes: np.ndarray, lengths: np.ndarray):
+    def nodes(rows: pd.DataFrame) -> pd.DataFrame:
+        _, keys, seen = _asked(rows)
+        return subtree_chances(keys, seen.astype(float), codes, lengths)[1].groupby(["near", "choice"], as_index=False).sum()
+    return nodes
+
+
+def _subtree_costs(codes: np.ndarray, lengths: np.ndarray, choices: np.ndarray, top: np.ndarray):
+    def costs(rows: pd.DataFrame) -> pd.DataFrame:
+        asked, keys, seen = _asked(rows)
+        chances, _ = subtree_chances(keys, seen.astype(float), codes, lengths)
+        # Single precision: seven digits of the cost of a byte.
+        return _answered(rows, asked, keys, code_costs(keys, chances, codes, lengths, choices, top).astype(np.float32))
     return costs
 
 
-def score_words(words: DataFrame) -> DataFrame:
-    """``words`` with cost, the log10 probability of each distinct word after the text before it.
-
-    ``words`` has word, before, token (identifies both) and seen (how often the training
-    texts have them, may be 0).
-    """
-    frequent = words.mapInPandas(_byte_counts, "byte int, seen long").groupBy("byte").agg(F.sum("seen")).collect()  # 256 rows
-    codes = binary_codes(dict(map(tuple, frequent)))
-    deals = max(1, ceil(words.count() / WORDS))
-    deal = F.pmod(F.xxhash64(F.shiftrightunsigned("key", 8 * (DEPTH + 1 - ROOT))), F.lit(deals))
-    coded = stored(words.select("word", "before", "seen").mapInPandas(_training_bytes, "key long, seen long").groupBy(deal.alias("deal"))
-                   .applyInPandas(_coder(*codes), "key long, chances binary, near long, choice long, zeros double, ones double, weighted double"), "subtrees")
-    nodes = (coded.where("near is not null").groupBy("near", "choice")
-             .agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "weighted")]).toPandas())  # at most 256 x 255 rows
-    coded = coded.where("key is not null").select("key", "chances").mapInPandas(_coster(*codes, *top_contexts(nodes)), "key long, cost double")
-    costs = (words.select("word", "before", "token").mapInPandas(_word_bytes, "token long, key long")
-             .join(coded, "key").groupBy("token").agg(F.sum("cost").alias("cost")))
-    return words.drop("word", "before").join(costs, "token")
+_SCORES = pa.schema({"doc_id": pa.string(), "held_out": pa.bool_(), "n_tokens": pa.int64(), "n_known": pa.int64(),
+                     "train_tokens": pa.int64(), "base_score": pa.float64(), "score": pa.float64()})
+
+
+def _lookup(rows: pa.Table, words: bool, kind: type):
+    """A function that gives the answer to each key."""
+    at = np.flatnonzero(rows["words"].to_numpy() == words).tolist()
+    sizes = rows["n"].to_numpy()[at]
+    keys, answers, end = np.empty(sizes.sum(), dtype=np.uint64), np.empty(sizes.sum(), dtype=kind), np.cumsum(sizes)
+    for first, last, i in zip(end - sizes, end, at, strict=True):
+        keys[first:last] = _unpack(rows["keys"][i].as_buffer(), np.uint64)
+        answers[first:last] = _unpack(rows["answers"][i].as_buffer(), kind)
+    answers = answers[np.argsort(keys)]
+    keys.sort()  # in place, since a part has millions of keys
+
+    def find(wanted: np.ndarray) -> np.ndarray:
+        order = np.argsort(wanted)  # neighbours in order are found near each other
+        found = np.empty(len(wanted), dtype=kind)
+        found[order] = answers[np.searchsorted(keys, wanted[order])]
+        return found
+    return find
+
+
+def _scorer(ends: int, seen: int, known: int):
+    """Scores of the texts of a part; ``ends``, ``seen`` and ``known`` count training texts, tokens and distinct tokens."""
+    def scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        cost_of, count_of = _lookup(answers, False, np.float32), _lookup(answers, True, np.int64)
+        parts = []
+        for at in range(len(texts)):
+            row = texts.slice(at, 1).to_pylist()[0]
+            streams = zlib.decompress(row["texts"]).split(END)
+            n = len(streams)
+            owner, keys = _bytes_in_context(streams)
+            score = np.bincount(owner, weights=cost_of(keys), minlength=n)
+            owner, hashes = word_hashes(streams)
+            counts, n_words = count_of(hashes), np.bincount(owner, minlength=n)
+            base = np.bincount(owner, weights=np.log10(counts + 1), minlength=n) + np.log10(ends + 1) - (n_words + 1) * np.log10(seen + known + 1)
+            known_words = np.bincount(owner[counts > 0], minlength=n) + (ends > 0)
+            parts.append(pa.table([row["doc_id"], row["held_out"], n_words + 1, known_words, np.full(n, seen), base, score], schema=_SCORES))
+        return pa.concat_tables(parts)
+    return scored
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -265,34 +339,29 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     probability by the byte model). A null text counts as empty: an end alone. Without
     training texts, the byte model gives 0.5 to every binary choice.
     """
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
-                        _tokens(F.col("text")).alias("words"))
-    tokens = _exploded(texts, "doc_id", "text_hash", "held_out")
-    token = F.xxhash64("word", "before").alias("token")
-    words = stored(tokens.groupBy("word", "before").agg(F.count_if(~F.col("held_out")).alias("seen")).select("word", "before", "seen", token), "words")
-    alone = stored(words.groupBy("word").agg(F.sum("seen").alias("word_seen")), "alone")
-    seen, distinct = alone.agg(F.coalesce(F.sum("word_seen"), F.lit(0)), F.count_if(F.col("word_seen") > 0)).first()
-    scored = stored(score_words(words.join(alone, "word")), "scores")
-    frequent = F.broadcast(stored(scored.orderBy(F.col("seen").desc(), "token").limit(FREQUENT).drop("seen"), "frequent"))
-    scored = scored.drop("seen")
-    base = F.log10((F.col("word_seen") + 1) / F.lit(float(seen + distinct + 1)))
-    sums = [F.sum(c).alias(c) for c in ("n", "ends", "known", "base", "cost")]
-    # Each text becomes one row for all its frequent words, and one for each other word.
-    parts = (tokens.select("doc_id", "text_hash", "held_out", token, (F.col("word") == END).cast("long").alias("ends"))
-             .join(frequent, "token", "left")
-             .select("doc_id", "text_hash", "held_out", F.when(F.col("cost").isNull(), F.col("token")).alias("rare"), F.lit(1).alias("n"), "ends",
-                     (F.col("word_seen") > 0).cast("long").alias("known"), base.alias("base"), "cost")
-             .groupBy("doc_id", "text_hash", "held_out", "rare").agg(*sums))
-    parts = stored(parts, "parts")
-    rare = (parts.where("rare is not null").drop("known", "base", "cost").join(scored.withColumnRenamed("token", "rare"), "rare")
-            .select("doc_id", "text_hash", "held_out", "n", "ends", F.when(F.col("word_seen") > 0, F.col("n")).otherwise(0).alias("known"),
-                    (F.col("n") * base).alias("base"), (F.col("n") * F.col("cost")).alias("cost")))
-    texts = parts.where("rare is null").drop("rare").unionByName(rare).groupBy("doc_id", "text_hash", "held_out").agg(*sums)
-    # A row has one end, so the ends tell how many rows share a doc_id and text.
-    return (texts.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "ends")))
-            .select("doc_id", "held_out", F.expr("n div ends").alias("n_tokens"), F.expr("known div ends").alias("n_known"),
-                    F.lit(seen).cast("long").alias("train_tokens"), (F.col("base") / F.col("ends")).alias("base_score"),
-                    (F.col("cost") / F.col("ends")).alias("score")))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+    # Tasks take somewhat less than a part, so that few parts are left small.
+    parts = stored(texts.coalesce(ceil((size + 1) / (PART * 3 / 4))).mapInPandas(_parted(ceil((size + 1) / DEAL)), _PARTS), "parts")
+    frequent = parts.select(F.posexplode("bytes").alias("byte", "seen")).groupBy("byte").agg(F.sum("seen")).collect()  # 256 rows
+    frequent = dict(map(tuple, frequent))
+    codes = binary_codes(frequent)
+
+    asked = parts.where("keys is not null").select("part", "words", "deal", "keys", "seen")
+    answers = "part long, words boolean, keys binary, n long, answers binary"
+    counts = stored(asked.where("words").groupBy("deal").applyInPandas(_count_words, f"{answers}, known long, seen long"), "counts")
+    known, seen = counts.agg(F.coalesce(F.sum("known"), F.lit(0)), F.coalesce(F.sum("seen"), F.lit(0))).first()
+    ends = frequent.get(ord(END), 0)
+
+    subtrees = asked.where("not words").groupBy("deal")
+    nodes = (subtrees.applyInPandas(_subtree_nodes(*codes), "near long, choice long, zeros double, ones double, weighted double").groupBy("near", "choice")
+             .agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "weighted")]).toPandas())  # at most 256 x 255 rows
+    costs = subtrees.applyInPandas(_subtree_costs(*codes, *top_contexts(nodes)), answers)
+    scored = (parts.where("texts is not null").select("part", "doc_id", "held_out", "texts").groupBy("part")
+              .cogroup(costs.union(counts.drop("known", "seen")).groupBy("part"))
+              .applyInArrow(_scorer(ends, seen + ends, known + (ends > 0)), "doc_id string, held_out boolean, n_tokens long, n_known long, "
+                             "train_tokens long, base_score double, score double"))
+    return scored.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:

@@ -191,6 +191,27 @@ def test_shorter_contexts_and_the_preceding_word_count(spark):
     assert score["qe"] > score["qz"] + 0.5  # no training text has a q, but many have an e
 
 
+def test_scores_do_not_depend_on_how_texts_are_dealt(spark, monkeypatch):
+    docs = table(spark, [*ODD, *(words(50, i) for i in range(20))])
+    whole = {r.doc_id: r for r in language_model.score_texts(docs, docs["doc_id"] % 3 == 0).collect()}
+    monkeypatch.setattr(language_model, "PART", 2000)
+    monkeypatch.setattr(language_model, "DEAL", 10_000)
+    for row in language_model.score_texts(docs, docs["doc_id"] % 3 == 0).collect():
+        assert row[:5] == whole[row.doc_id][:5] and row[5:] == pytest.approx(whole[row.doc_id][5:])
+
+
+def test_scoring_stores_little_more_than_the_texts(spark, monkeypatch, tmp_path):
+    def kept(df, label):
+        df.write.parquet(f"{tmp_path}/{label}")
+        return spark.read.schema(df.schema).parquet(f"{tmp_path}/{label}")
+
+    monkeypatch.setattr(language_model, "stored", kept)
+    texts = [words(3000, i) for i in range(40)]
+    docs = table(spark, texts)
+    assert language_model.score_texts(docs, docs["doc_id"] % 3 == 0).count() == 40
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet") if f.is_file()) < 4 * sum(map(len, texts))
+
+
 def test_nearest_equal_brute_force(spark):
     draw = random.Random(4)
     vectors = [(i, [draw.gauss(0, 1) for _ in range(8)]) for i in range(300)] + [(300, None), (301, [0.0] * 8), (302, [math.nan] * 8)]
