@@ -35,7 +35,9 @@ ROOT = 2  # nearest bytes that choose a subtree
 END = b"\n"  # stands for the end of a text; no word holds it
 PART = 1 << 26  # bytes of text in a part at most: larger parts ask less often for the same
 DEAL = 1 << 22  # bytes of text whose subtrees make up a task, about
-MERGED = 1 << 21  # keys gathered before equal ones are merged
+RAW = 1 << 21  # keys gathered before equal ones are counted
+MERGED = 1 << 21  # distinct keys gathered before they are merged
+NEAR = 1 << 12  # keys looked up at once
 
 
 def _stream(text: str | None) -> bytes:
@@ -201,18 +203,30 @@ class _Counts:
     """Distinct keys of many texts, with how often the training texts have each."""
 
     def __init__(self) -> None:
-        self.found, self.fresh = [], 0
+        self.raw, self.found, self.size, self.fresh = {True: [], False: []}, [], 0, 0
 
     def add(self, keys: np.ndarray, held_out: np.ndarray) -> None:
-        for kept, weight in ((~held_out, 1), (held_out, 0)):
-            distinct, seen = np.unique(keys[kept], return_counts=True)  # without counts, it does not sort and is slower
-            self.found.append((distinct, seen.astype(np.uint32) * np.uint32(weight)))
-            self.fresh += len(distinct)
+        for out in (True, False):
+            self.raw[out].append(keys[held_out == out])
+        self.size += len(keys)
+        if self.size > RAW:
+            self._distinct()
         if self.fresh > MERGED:
             self.found, self.fresh = [_merge(self.found)], 0
 
+    def _distinct(self) -> None:
+        """Sorting many keys at once leaves fewer to merge, which takes longer."""
+        for out, keys in self.raw.items():
+            distinct, seen = np.unique(np.concatenate(keys), return_counts=True)  # without counts, it does not sort and is slower
+            self.found.append((distinct, seen.astype(np.uint32) * np.uint32(not out)))
+            self.fresh += len(distinct)
+            keys.clear()
+        self.size = 0
+
     def dealt(self, part: int, words: bool, deals: int) -> Iterator[pd.DataFrame]:
         """The keys packed for each task that answers: those of a subtree, or of words whose hashes begin alike, stay together."""
+        if self.size:
+            self._distinct()
         keys, seen = _merge(self.found)
         deal = (mixed(np.arange(1 << 8 * ROOT, dtype=np.uint64)) % np.uint64(deals)).astype(np.int32)
         deal = deal[keys.view(np.uint16)[3::4]]  # by the highest two bytes
@@ -247,7 +261,7 @@ def _parted(deals: int):
                     yield from contexts.dealt(part, False, deals)
                     yield from words.dealt(part, True, deals)
                     part, size, contexts, words = part + 1, 0, _Counts(), _Counts()
-        if contexts.found:
+        if size:
             yield from contexts.dealt(part, False, deals)
             yield from words.dealt(part, True, deals)
     return parted
@@ -260,7 +274,7 @@ def _asked(rows: pd.DataFrame) -> tuple[list[np.ndarray], np.ndarray, np.ndarray
 
 
 def _answered(rows: pd.DataFrame, asked: list[np.ndarray], keys: np.ndarray, values: np.ndarray) -> pd.DataFrame:
-    return rows[["part", "words", "keys"]].assign(n=[len(k) for k in asked], answers=[_pack(values[np.searchsorted(keys, k)]) for k in asked])
+    return rows[["part", "words", "keys"]].assign(answers=[_pack(values[np.searchsorted(keys, k)]) for k in asked])
 
 
 def _count_words(rows: pd.DataFrame) -> pd.DataFrame:
@@ -290,21 +304,43 @@ _SCORES = pa.schema({"doc_id": pa.string(), "held_out": pa.bool_(), "n_tokens":
                      "train_tokens": pa.int64(), "base_score": pa.float64(), "score": pa.float64()})
 
 
+def _runs(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, and for each run of them with the same highest two bytes these bytes, its start and its length."""
+    keys = _unpack(packed, np.uint64)
+    high = keys.view(np.uint16)[3::4]
+    first = np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), dtype=bool), high[1:] != high[:-1])))
+    return keys, high[first], first, np.diff(first, append=len(keys))
+
+
 def _lookup(rows: pa.Table, words: bool, kind: type):
     """A function that gives the answer to each key."""
     at = np.flatnonzero(rows["words"].to_numpy() == words).tolist()
-    sizes = rows["n"].to_numpy()[at]
-    keys, answers, end = np.empty(sizes.sum(), dtype=np.uint64), np.empty(sizes.sum(), dtype=kind), np.cumsum(sizes)
-    for first, last, i in zip(end - sizes, end, at, strict=True):
-        keys[first:last] = _unpack(rows["keys"][i].as_buffer(), np.uint64)
-        answers[first:last] = _unpack(rows["answers"][i].as_buffer(), kind)
-    answers = answers[np.argsort(keys)]
-    keys.sort()  # in place, since a part has millions of keys
+    # Keys with the same highest two bytes stand together in one row, in order. Rows are
+    # unpacked one by one and such runs put in their place, since a part has millions of keys.
+    size = np.zeros(1 << 16, dtype=np.int64)
+    for i in at:
+        _, high, _, length = _runs(rows["keys"][i].as_buffer())
+        size[high] = length
+    start = np.cumsum(size) - size
+    keys, answers = np.empty(size.sum(), dtype=np.uint64), np.empty(size.sum(), dtype=kind)
+    for i in at:
+        some, high, first, length = _runs(rows["keys"][i].as_buffer())
+        place = np.arange(len(some)) + np.repeat(start[high] - first, length)
+        keys[place], answers[place] = some, _unpack(rows["answers"][i].as_buffer(), kind)
 
     def find(wanted: np.ndarray) -> np.ndarray:
-        order = np.argsort(wanted)  # neighbours in order are found near each other
+        # Neighbours in order are found near each other. A rough order will do, so places stand in the lowest bits.
+        low = np.uint64((1 << len(wanted).bit_length()) - 1)
+        order = (np.sort(wanted & ~low | np.arange(len(wanted), dtype=np.uint64)) & low).view(np.int64)
+        wanted = wanted[order]
+        first = np.flatnonzero(np.concatenate((np.ones(min(1, len(wanted)), dtype=bool), wanted[1:] != wanted[:-1])))
+        distinct, answer = wanted[first], np.empty(len(first), dtype=kind)
+        for i in range(0, len(first), NEAR):  # a few at a time, whose keys fit the processor's cache
+            some = distinct[i:i + NEAR]
+            least, most = np.searchsorted(keys, np.array([some[0] & ~low, some[-1] | low]))
+            answer[i:i + NEAR] = answers[least:most + 1][np.searchsorted(keys[least:most + 1], some)]
         found = np.empty(len(wanted), dtype=kind)
-        found[order] = answers[np.searchsorted(keys, wanted[order])]
+        found[order] = np.repeat(answer, np.diff(first, append=len(wanted)))
         return found
     return find
 
@@ -348,7 +384,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     codes = binary_codes(frequent)
 
     asked = parts.where("keys is not null").select("part", "words", "deal", "keys", "seen")
-    answers = "part long, words boolean, keys binary, n long, answers binary"
+    answers = "part long, words boolean, keys binary, answers binary"
     counts = stored(asked.where("words").groupBy("deal").applyInPandas(_count_words, f"{answers}, known long, seen long"), "counts")
     known, seen = counts.agg(F.coalesce(F.sum("known"), F.lit(0)), F.coalesce(F.sum("seen"), F.lit(0))).first()
     ends = frequent.get(ord(END), 0)

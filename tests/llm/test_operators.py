@@ -7,6 +7,9 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from ordermill.llm import (
@@ -200,6 +203,20 @@ def test_scores_do_not_depend_on_how_texts_are_dealt(spark, monkeypatch):
         assert row[:5] == whole[row.doc_id][:5] and row[5:] == pytest.approx(whole[row.doc_id][5:])
 
 
+def test_each_key_finds_its_answer():
+    rng = np.random.default_rng(3)
+    keys = rng.integers(0, 2**64, 30_000, dtype=np.uint64)
+    counts = language_model._Counts()
+    counts.add(keys, np.zeros(len(keys), dtype=bool))
+    rows = pd.concat(counts.dealt(0, True, 7))
+    asked = [language_model._unpack(k, np.uint64) for k in rows["keys"]]
+    answers = pa.table({"words": [True] * len(rows), "keys": list(rows["keys"]),
+                        "answers": [language_model._pack((k >> np.uint64(1)).astype(np.int64)) for k in asked]})
+    wanted = rng.choice(keys, 50_000)
+    assert (language_model._lookup(answers, True, np.int64)(wanted) == (wanted >> np.uint64(1)).astype(np.int64)).all()
+    assert len(language_model._lookup(answers, False, np.int64)(wanted[:0])) == 0
+
+
 def test_scoring_stores_little_more_than_the_texts(spark, monkeypatch, tmp_path):
     def kept(df, label):
         df.write.parquet(f"{tmp_path}/{label}")
