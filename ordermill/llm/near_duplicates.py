@@ -29,6 +29,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 3  # a pair at similarity 0.8 misses every band once in 100,000 times
 RARE = 64  # texts that a rare shingle is in at most
+PARITIES = 16  # 64-bit numbers that hold the parities of a text
 
 
 def shingle_hashes(texts: list[bytes], width: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -152,6 +153,17 @@ def _shingle_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"node": batch["node"].to_numpy()[first + owner], "key": keys.view(np.int64)})
 
 
+def _parities(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Shingles dealt out to a fixed number of bits by their hash; each bit tells whether it got an odd number of them."""
+    for batch in batches:
+        for first, texts in pieces(t.encode() for t in batch["text"]):
+            part = batch.iloc[first:first + len(texts)]
+            owner, _, keys = _numbered(list(part["text"]))
+            bits = np.zeros((len(part), 64 * PARITIES), dtype=np.uint8)
+            np.bitwise_xor.at(bits, (owner, (keys % U(64 * PARITIES)).astype(np.int64)), 1)
+            yield pd.DataFrame({"digest": part["digest"].to_numpy(), "parities": list(np.packbits(bits, axis=1).view(np.int64))})
+
+
 def _divided(rows: DataFrame) -> DataFrame:
     """Rows of those buckets that hold texts of more than one component."""
     buckets = rows.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select("bucket")
@@ -172,6 +184,12 @@ def _overlap(shared: Column) -> Column:
     return shared * (1 + 1 / SIMILARITY) >= F.col("shingles") + F.col("leader_shingles") - 1e-6
 
 
+def _alike_parities() -> Column:
+    """Whether two texts can be similar by their parities. Of the shingles that only one of them has, each changes one bit."""
+    differ = F.expr(" + ".join(f"bit_count(parities[{i}] ^ leader_parities[{i}])" for i in range(PARITIES)))
+    return differ * (1 + SIMILARITY) <= (F.col("shingles") + F.col("leader_shingles")) * (1 - SIMILARITY) + 1e-6
+
+
 def _candidates(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (digest, leader) of texts of different components that can still be similar.
 
@@ -179,22 +197,25 @@ def _candidates(rows: DataFrame, texts: DataFrame) -> DataFrame:
     of these texts, or common. Pairs that share rare ones are found from these, and stay if
     the rare ones they share and the common ones they could share suffice. All others must
     be similar by common shingles alone. Edits of one original that have each changed much
-    have too few of these, so they do not meet, however many they are.
+    have too few of these, so they do not meet, however many they are. Of edits that have
+    changed less, those whose parities differ too much are no pair either.
     """
-    classes = stored(_rare_shingles(texts.join(rows.select("digest").distinct(), "digest")), "classes")
+    texts = texts.join(rows.select("digest").distinct(), "digest")
+    classes = stored(_rare_shingles(texts), "classes")
+    rows = rows.join(texts.select("digest", "text").mapInPandas(_parities, "digest string, parities array<bigint>"), "digest")
     rare = classes.select(F.explode("nodes").alias("node"), "n").groupBy("node").agg(F.sum("n").alias("rare"))
     rows = rows.withColumn("node", F.xxhash64("digest")).join(rare, "node", "left")
     rows = stored(rows.withColumn("common", F.col("shingles") - F.coalesce("rare", F.lit(0))).drop("rare"), "buckets")
-    partner = [F.col(c).alias(f"leader_{c}") for c in ("node", "root", "shingles", "common")] + [F.col("digest").alias("leader")]
+    partner = [F.col(c).alias(f"leader_{c}") for c in ("node", "root", "shingles", "common", "parities")] + [F.col("digest").alias("leader")]
     other = F.col("root") != F.col("leader_root")
     both_common = F.least("common", "leader_common")
 
-    members = rows.select("node", "digest", "root", "shingles", "common").distinct()
+    members = rows.select("node", "digest", "root", "shingles", "common", "parities").distinct()
     pairs = (classes.where(F.size("nodes") > 1).select("n", "nodes", F.posexplode("nodes").alias("place", "node"))
              .select("n", "node", F.explode(F.expr("slice(nodes, place + 2, size(nodes))")).alias("leader_node"))
              .groupBy("node", "leader_node").agg(F.sum("n").alias("n")))
     by_rare = (pairs.join(members, "node").join(members.select(*partner), "leader_node")
-               .where(other & _overlap(F.col("n") + both_common)).select("digest", "leader"))
+               .where(other & _overlap(F.col("n") + both_common) & _alike_parities()).select("digest", "leader"))
 
     # A text similar by common shingles alone has at least SIMILARITY of its own among them.
     rows = _divided(rows.where(F.col("common") >= SIMILARITY * F.col("shingles") - 1e-6))
@@ -203,7 +224,7 @@ def _candidates(rows: DataFrame, texts: DataFrame) -> DataFrame:
     rows = rows.join(largest, "bucket").withColumn("outside", F.col("root") != F.col("largest")).drop("largest")
     once = ~F.col("leader_outside") | (F.col("digest") > F.col("leader"))
     by_common = (rows.where("outside").join(rows.select("bucket", *partner, F.col("outside").alias("leader_outside")), "bucket")
-                 .where(other & once & _overlap(both_common)).select("digest", "leader"))
+                 .where(other & once & _overlap(both_common) & _alike_parities()).select("digest", "leader"))
     return by_rare.union(by_common)
 
 

@@ -99,6 +99,23 @@ def test_groups_of_edited_edits_equal_all_pairs(spark):
     assert {r.doc_id: r.group_id for r in found} == dict(enumerate(group))
 
 
+def test_edits_of_one_original_meet_only_where_they_can_be_similar(spark):
+    rng, texts = random.Random(5), []
+    for i in range(120):
+        words = [f"w{at}" for at in range(150)]
+        for at in rng.sample(range(5, 145), 3):
+            words[at] = f"edit{i}-{at}"
+        texts.append(" ".join(words))
+    texts += [t.replace("w0 ", "first ") for t in texts[:10]]
+    rows = spark.createDataFrame([(1, str(i), 146, str(i)) for i in range(len(texts))], "bucket long, digest string, shingles long, root string")
+    found = near_duplicates._candidates(rows, spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "digest string, text string"))
+    found = {tuple(sorted(map(int, r))) for r in found.collect()}
+    pairs = [(i, j) for j in range(len(texts)) for i in range(j)]
+    alike = near_duplicates.weighted_jaccard([texts[i] for i, _ in pairs], [texts[j] for _, j in pairs]) >= near_duplicates.SIMILARITY
+    similar = {p for p, near in zip(pairs, alike, strict=True) if near}
+    assert len(similar) >= 10 and similar <= found and len(found) < 3 * len(similar)
+
+
 def test_similarity_equals_brute_force():
     draw = random.Random(1)
     left, right = ([" ".join(draw.choice("ab") for _ in range(draw.randint(0, 30))) for _ in range(200)] for _ in range(2))
